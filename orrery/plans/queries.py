@@ -8,11 +8,19 @@ warehouse (see :mod:`orrery.plans.warehouse`) and report what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orrery.operators import reports
+from orrery.operators import analytics, money, profiling, quality, regions, reports
+from orrery.operators import dimensions as dims
+from orrery.operators.facts import RAW_SALES_COLUMNS, outcome
 from orrery.plans.star import Conformed
-from orrery.sources.tables import Sources
+from orrery.plans.warehouse import Warehouse
+from orrery.session import scratch_dir
+from orrery.sources import files
+from orrery.sources.tables import Sources, read_table
 
 
 def _star(spark: SparkSession, source_dir: str) -> Conformed:
@@ -94,3 +102,364 @@ def kpi_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four-panel KPI dashboard as one long table."""
     s = _star(spark, source_dir)
     return reports.dashboard_panels(s.facts, s.products, s.customers, reports.KPI_DASHBOARD, top_n=5)
+
+
+# ---------------------------------------------------------------- shared helpers
+
+def _scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A new, empty warehouse in its own folder under the shared checkpoint folder."""
+    return Warehouse(spark, scratch_dir(spark, label))
+
+
+def _load_ts() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _incremental(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+    wh = _scratch_warehouse(spark, label)
+    wh.incremental_load(Sources.from_folder(spark, source_dir), _load_ts())
+    return wh
+
+
+# ---------------------------------------------------------------- analyses
+
+def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month revenue change."""
+    return analytics.monthly_revenue_growth(_star(spark, source_dir).facts)
+
+
+def category_product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sold product ranked within its category by revenue."""
+    s = _star(spark, source_dir)
+    return analytics.category_product_rank(s.facts, s.products)
+
+
+def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-customer lines, revenue, first and last order and active months."""
+    return analytics.customer_lifetime_summary(_star(spark, source_dir).facts)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by first-purchase month and how many buy again in later months."""
+    return analytics.customer_cohort_retention(_star(spark, source_dir).facts)
+
+
+def approx_monthly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct buying customers per month."""
+    return analytics.approx_monthly_unique_customers(_star(spark, source_dir).facts)
+
+
+def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line totals per category."""
+    s = _star(spark, source_dir)
+    return analytics.approx_line_total_quantiles(s.facts, s.products)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Straight-line forecast of the next three months of revenue."""
+    return analytics.monthly_revenue_forecast(_star(spark, source_dir).facts)
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and revenue."""
+    return analytics.customer_value_clusters(_star(spark, source_dir).facts)
+
+
+def hot_key_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per region and month with the largest account apart."""
+    return analytics.hot_key_revenue_split(_star(spark, source_dir).facts)
+
+
+def net_sales_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and net amount of every stored sale."""
+    return money.net_sales_amount(_star(spark, source_dir).facts)
+
+
+def net_revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue headline figures beside the gross ones."""
+    return money.net_revenue_kpis(_star(spark, source_dir).facts)
+
+
+def star_join_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact with the attributes of its product, date, customer and region."""
+    s = _star(spark, source_dir)
+    return money.star_join(s.facts, s.products, s.customers, s.regions, s.dates)
+
+
+def customer_region_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer with the region of its country, 'Other' when unknown."""
+    s = _star(spark, source_dir)
+    return money.customer_region_lookup(s.customers, s.sources.regions)
+
+
+# ---------------------------------------------------------------- load outcomes
+
+def normalize_region_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct raw region label with its canonical region."""
+    s = _star(spark, source_dir)
+    return regions.normalize_region_labels(s.sources.sales, s.aliases)
+
+
+def load_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per load outcome: loaded or the first broken rule."""
+    ev = _star(spark, source_dir).evaluated(keep=())
+    return ev.groupBy(outcome(ev).alias("outcome")).agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file: lines received, loaded and rejected, and loaded revenue."""
+    ev = _star(spark, source_dir).evaluated(keep=("arrived_at",))
+    ok = F.col("reject_reason").isNull()
+    total = F.bround(F.col("_qty").cast("decimal(10,0)") * F.col("_price"), 2)
+    return ev.groupBy("load_file").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(ok).alias("loaded"),
+        F.count_if(~ok).alias("rejected"),
+        F.coalesce(F.sum(F.when(ok, total)), F.lit(0)).cast("decimal(22,2)").alias("loaded_revenue"),
+    )
+
+
+def sale_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales sent with differing contents and the file whose version was stored."""
+    s = _star(spark, source_dir)
+    return profiling.sale_version_conflicts(s.sources.sales, s.facts)
+
+
+def arrival_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per day of lag between order date and file arrival."""
+    return profiling.arrival_lag_profile(Sources.from_folder(spark, source_dir).sales)
+
+
+# ---------------------------------------------------------------- quality
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing required values among rows about to be loaded."""
+    s = _star(spark, source_dir)
+    return quality.check_not_null(s.sources.sales, s.products, s.customers, s.sources.regions)
+
+
+def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the warehouse's allowed ranges."""
+    s = _star(spark, source_dir)
+    return quality.check_ranges(s.sources.sales, s.products)
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys occurring more than once in the sources."""
+    src = Sources.from_folder(spark, source_dir)
+    return quality.check_unique_keys(src.sales, src.customers, src.products, src.regions)
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product, customer and region references that match no dimension member."""
+    s = _star(spark, source_dir)
+    return quality.check_foreign_keys(s.sources.sales, s.lookups.product_ids, s.lookups.customer_ids, s.aliases)
+
+
+def check_types_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source values that do not fit their warehouse column."""
+    src = Sources.from_folder(spark, source_dir)
+    return quality.check_types_lengths(src.sales, src.customers, src.products)
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All data-quality checks in one report."""
+    return quality.data_quality_report(
+        check_not_null(spark, source_dir), check_ranges(spark, source_dir),
+        check_types_lengths(spark, source_dir), check_unique_keys(spark, source_dir),
+        check_foreign_keys(spark, source_dir))
+
+
+# ---------------------------------------------------------------- source profiles
+
+def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each source."""
+    src = Sources.from_folder(spark, source_dir)
+    return profiling.source_row_counts(src.sales, src.customers, src.products, src.regions)
+
+
+def source_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals on the raw sales feed."""
+    return profiling.source_sales_summary(Sources.from_folder(spark, source_dir).sales)
+
+
+def products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per catalog category."""
+    return profiling.products_per_category(_star(spark, source_dir).products)
+
+
+def customers_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer records per segment."""
+    return profiling.customers_per_segment(Sources.from_folder(spark, source_dir).customers)
+
+
+def distinct_source_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw values of the matched-on columns."""
+    src = Sources.from_folder(spark, source_dir)
+    return profiling.distinct_source_values(src.sales, src.products)
+
+
+def source_data_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts, control totals and breakdowns of the raw sources in one report."""
+    return profiling.source_data_summary(
+        source_row_counts(spark, source_dir), source_sales_summary(spark, source_dir),
+        products_per_category(spark, source_dir), customers_per_segment(spark, source_dir))
+
+
+# ---------------------------------------------------------------- loads into a warehouse
+
+def _dimension_job(spark: SparkSession, source_dir: str, spec: dims.DimensionSpec) -> DataFrame:
+    wh = _scratch_warehouse(spark, spec.name)
+    wh.load_dimensions(_star(spark, source_dir), _load_ts(), only=(spec.name,))
+    return wh.table(spec.name).select(*spec.columns)
+
+
+def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the product dimension into a new warehouse and return its members."""
+    return _dimension_job(spark, source_dir, dims.PRODUCT)
+
+
+def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the customer dimension into a new warehouse and return its members."""
+    return _dimension_job(spark, source_dir, dims.CUSTOMER)
+
+
+def load_dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the region dimension into a new warehouse and return its members."""
+    return _dimension_job(spark, source_dir, dims.REGION)
+
+
+def build_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the date dimension into a new warehouse and return its rows."""
+    return _dimension_job(spark, source_dir, dims.DATE)
+
+
+def _full(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+    wh = _scratch_warehouse(spark, label)
+    wh.full_load(Sources.from_folder(spark, source_dir), _load_ts())
+    return wh
+
+
+def warehouse_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load into a new warehouse; one row per written table with its row count."""
+    wh = _full(spark, source_dir, "full-load")
+    names = ("dim_product", "dim_customer", "dim_region", "dim_date", "fact_sales", "sales_rejects", "monthly_sales")
+    parts = [wh.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load; the stored facts with their natural ids."""
+    return _full(spark, source_dir, "fact-load").fact_rows()
+
+
+def split_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load; the stored rejects with their reasons."""
+    wh = _full(spark, source_dir, "rejects")
+    return wh.table("sales_rejects").select(*RAW_SALES_COLUMNS, "reject_reason")
+
+
+def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load of the landed files in arrival order; the stored facts."""
+    return _incremental(spark, source_dir, "incremental").fact_rows()
+
+
+def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load; the stored monthly summary, read by name."""
+    return _incremental(spark, source_dir, "monthly").table("monthly_sales")
+
+
+def cluster_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-cluster the stored facts by month, customer and product; per-month figures of the new table."""
+    wh = _incremental(spark, source_dir, "cluster")
+    before = wh.table("fact_sales").groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("fact_count"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue")).collect()
+    wh.cluster_facts()
+    after = wh.table("fact_sales").groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("fact_count"), F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
+    if sorted(map(tuple, before)) != sorted(map(tuple, after.collect())):
+        raise RuntimeError("re-clustering changed the fact table's per-month figures")
+    return after
+
+
+def analyze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collect catalog statistics on the stored tables; per table and column figures."""
+    wh = _incremental(spark, source_dir, "analyze")
+    wh.analyze()
+    tables = {
+        "dim_product": wh.table("dim_product").select(*dims.PRODUCT.columns),
+        "dim_customer": wh.table("dim_customer").select(*dims.CUSTOMER.columns),
+        "dim_region": wh.table("dim_region").select(*dims.REGION.columns),
+        "dim_date": wh.table("dim_date").select(*dims.DATE.columns),
+        "fact_sales": wh.fact_rows(),
+    }
+    return table_profiles(tables)
+
+
+def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls (exact) and distinct values (HyperLogLog, 1% error)."""
+    parts = []
+    for name, df in tables.items():
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for c in df.columns:
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.approx_count_distinct(c, 0.01).alias(f"d_{c}")]
+        row = df.agg(*aggs)
+        cols = [F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("long").alias("null_count"),
+                         F.col(f"d_{c}").cast("double").alias("distinct_count")) for c in df.columns]
+        parts.append(row.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"),
+                                F.explode(F.array(*cols)).alias("_c"))
+                     .select("table_name", "_c.column_name", "row_count", "_c.null_count", "_c.distinct_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _dimension_update(spark: SparkSession, source_dir: str, spec: dims.DimensionSpec, updates: str) -> DataFrame:
+    wh = _scratch_warehouse(spark, f"{spec.name}-update")
+    wh.load_dimensions(_star(spark, source_dir), _load_ts(), only=(spec.name,))
+    changes = read_table(spark, source_dir, updates)
+    updated = wh.update_dimension(spec, changes, _load_ts())
+    return updated.select(*spec.columns, "changed")
+
+
+def product_dimension_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the product attribute changes to the stored product dimension."""
+    return _dimension_update(spark, source_dir, dims.PRODUCT, "product_updates")
+
+
+def customer_dimension_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the customer attribute changes to the stored customer dimension."""
+    return _dimension_update(spark, source_dir, dims.CUSTOMER, "customer_updates")
+
+
+def add_dimension_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add a landed-file dimension and its key on the facts, backfilled for stored facts."""
+    wh = _incremental(spark, source_dir, "add-dimension")
+    wh.add_load_file_dimension(Sources.from_folder(spark, source_dir).sales)
+    f = wh.table("fact_sales")
+    return f.groupBy("load_file_key").agg(F.count(F.lit(1)).alias("fact_count")).join(
+        wh.table("dim_load_file").select("load_file_key", "load_file", "arrived_at"), "load_file_key", "left")
+
+
+# ---------------------------------------------------------------- exports
+
+def export_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the stored facts as header CSV files and read them back as text."""
+    facts = _star(spark, source_dir).facts
+    out = scratch_dir(spark, "sales-csv")
+    files.write_facts_csv(facts, out)
+    return files.read_csv_text(spark, out)
+
+
+def export_customers_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer dimension as JSON records keeping nulls and read them back."""
+    rows = _star(spark, source_dir).dimension_rows(dims.CUSTOMER)
+    out = scratch_dir(spark, "customers-json")
+    files.write_json_records(rows, out)
+    return files.read_customer_json(spark, out)

@@ -22,7 +22,8 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "orrery") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "orrery",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the warehouse jobs expect.
 
     On a cluster, pass the cluster's master and a shuffle partition count
@@ -33,6 +34,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     return builder.getOrCreate()
 
