@@ -1,0 +1,273 @@
+"""Reference SQL (DuckDB dialect) for the load rules and the reports.
+
+Each constant states, in plain SQL over the source tables registered as
+views (``sales_feed``, ``customer_feed``, ``product_feed``, ``region_sheet``),
+what the Spark job of the same name returns. The tests run both and compare
+them; the SQL is an independent statement of the rules, not a second engine.
+"""
+
+from __future__ import annotations
+
+# Outer white space: the Unicode White_Space characters.
+_WS = r"[\s\x{0b}\x{85}\p{Z}]"
+
+STAR_CTES = rf"""
+WITH base_alias(key, value, prio) AS (VALUES
+  ('europe central', 'Europe Central', 1), ('east', 'Europe East', 2), ('west', 'Europe West', 3),
+  ('north', 'North America', 4), ('south', 'South America', 5), ('asia', 'Asia Pacific', 6),
+  ('emea', 'Europe Middle East Africa', 7), ('europe', 'Europe Central', 8), ('america', 'North America', 9),
+  ('apj', 'Asia Pacific', 10), ('north america', 'North America', 11), ('south america', 'South America', 12),
+  ('europe west', 'Europe West', 13), ('europe east', 'Europe East', 14), ('asia pacific', 'Asia Pacific', 15),
+  ('europe middle east africa', 'Europe Middle East Africa', 16)),
+sheet_names AS (
+  SELECT name, min(row_no) AS first_row FROM (
+    SELECT regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS name, row_no FROM region_sheet)
+  WHERE name IS NOT NULL AND name <> '' GROUP BY name),
+sheet_keys AS (
+  SELECT lower(name) AS key, arg_max(name, first_row) AS value, min(first_row) AS first_row
+  FROM sheet_names GROUP BY lower(name)),
+alias AS (
+  SELECT coalesce(b.key, n.key) AS key, coalesce(n.value, b.value) AS value,
+         coalesce(b.prio, 1000 + n.first_row) AS prio
+  FROM base_alias b FULL OUTER JOIN sheet_keys n ON b.key = n.key),
+labels AS (
+  SELECT DISTINCT region AS raw, lower(regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g')) AS s
+  FROM sales_feed WHERE region IS NOT NULL AND region <> ''),
+exact_match AS (SELECT l.raw, a.value FROM labels l JOIN alias a ON a.key = l.s),
+partial_match AS (
+  SELECT l.raw, arg_min(a.value, a.prio) AS value FROM labels l
+  JOIN alias a ON contains(a.key, l.s) OR contains(l.s, a.key) GROUP BY l.raw),
+resolved AS (
+  SELECT l.raw, l.s, coalesce(e.value, p.value) AS region_name,
+         CASE WHEN e.value IS NOT NULL THEN 'exact' WHEN p.value IS NOT NULL THEN 'partial' ELSE 'none' END AS match_kind
+  FROM labels l LEFT JOIN exact_match e ON e.raw = l.raw LEFT JOIN partial_match p ON p.raw = l.raw),
+dim_product AS (
+  SELECT product_id, arg_min(product_name, (load_file, record_no)) AS product_name,
+         arg_min(category, (load_file, record_no)) AS category,
+         arg_min(subcategory, (load_file, record_no)) AS subcategory
+  FROM product_feed GROUP BY product_id),
+dim_customer AS (
+  SELECT customer_id, arg_min(customer_name, (load_file, record_no)) AS customer_name,
+         arg_min(segment, (load_file, record_no)) AS segment, arg_min(country, (load_file, record_no)) AS country
+  FROM customer_feed GROUP BY customer_id),
+parsed AS (
+  SELECT s.*,
+    CASE WHEN regexp_full_match(order_date, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(order_date, '\d{{4}}-\d{{2}}-\d{{2}}[ T]\d{{2}}:\d{{2}}:\d{{2}}')
+           THEN try_strptime(replace(order_date, 'T', ' '), '%Y-%m-%d %H:%M:%S')::DATE END AS d,
+    CASE WHEN try_cast(quantity AS DOUBLE) = floor(try_cast(quantity AS DOUBLE))
+          AND abs(try_cast(quantity AS DOUBLE)) <= 2147483647 THEN try_cast(quantity AS DOUBLE)::INTEGER END AS q,
+    try_cast(unit_price AS DECIMAL(18,6)) AS p,
+    CASE WHEN discount IS NULL OR discount = '' THEN 0::DECIMAL(18,6) ELSE try_cast(discount AS DECIMAL(18,6)) END AS disc,
+    r.region_name AS resolved_region,
+    s.product_id IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL) AS known_product,
+    s.customer_id IN (SELECT customer_id FROM customer_feed) AS known_customer
+  FROM sales_feed s LEFT JOIN resolved r ON r.raw = s.region),
+evaluated AS (
+  SELECT *, CASE
+    WHEN d IS NULL THEN 'bad_date'
+    WHEN NOT coalesce(known_product, false) THEN 'unknown_product'
+    WHEN NOT coalesce(known_customer, false) THEN 'unknown_customer'
+    WHEN resolved_region IS NULL OR resolved_region NOT IN (SELECT name FROM sheet_names) THEN 'unknown_region'
+    WHEN q IS NULL OR q <= 0 THEN 'bad_quantity'
+    WHEN p IS NULL OR p < 0 OR abs(round_even(p, 2)) >= 100000000 THEN 'bad_price'
+    WHEN disc IS NULL OR disc < 0 OR disc > 1 THEN 'bad_discount'
+    WHEN abs(round_even(q * p, 2)) >= 10000000000 THEN 'bad_total'
+  END AS reject_reason
+  FROM parsed),
+facts_full AS (
+  SELECT sale_id AS order_id, d AS order_date, product_id, customer_id, resolved_region AS region_name,
+         q AS quantity, round_even(p, 2)::DECIMAL(10,2) AS unit_price, round_even(disc, 2)::DECIMAL(4,2) AS discount,
+         round_even(q * p, 2)::DECIMAL(12,2) AS total_amount, load_file, arrived_at
+  FROM evaluated WHERE reject_reason IS NULL),
+facts AS (
+  SELECT * EXCLUDE (arrived_at) FROM facts_full
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, load_file, order_date, product_id,
+    customer_id, region_name, quantity, unit_price, discount, total_amount) = 1)
+"""
+
+REVENUE_BY_CATEGORY = STAR_CTES + """
+SELECT p.category, sum(f.total_amount)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS order_count
+FROM facts f JOIN dim_product p USING (product_id) GROUP BY p.category
+"""
+
+MONTHLY_SALES_TREND = STAR_CTES + """
+SELECT year, month, sum(total_amount)::DECIMAL(22,2) AS revenue,
+       count(DISTINCT customer_id)::BIGINT AS unique_customers, printf('%d-%02d', year, month) AS year_month
+FROM (SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month, total_amount, customer_id FROM facts)
+GROUP BY year, month
+"""
+
+SALES_BY_REGION = STAR_CTES + """
+SELECT region_name, sum(total_amount)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS orders
+FROM facts GROUP BY region_name
+"""
+
+CUSTOMER_SEGMENTS = STAR_CTES + """
+SELECT c.segment, count(DISTINCT f.customer_id)::BIGINT AS customer_count,
+       sum(f.total_amount)::DECIMAL(22,2) AS total_revenue
+FROM facts f JOIN dim_customer c USING (customer_id) GROUP BY c.segment
+"""
+
+QUARTERLY_PERFORMANCE = STAR_CTES + """
+SELECT year, quarter, sum(total_amount)::DECIMAL(22,2) AS revenue, printf('%d-Q%d', year, quarter) AS year_quarter
+FROM (SELECT year(order_date)::INTEGER AS year, quarter(order_date)::INTEGER AS quarter, total_amount FROM facts)
+GROUP BY year, quarter
+"""
+
+REVENUE_KPIS = STAR_CTES + """
+SELECT coalesce(sum(total_amount), 0)::DECIMAL(22,2) AS total_revenue,
+       count(DISTINCT (year(order_date), month(order_date)))::BIGINT AS months_with_sales,
+       CASE WHEN count(*) > 0 THEN sum(total_amount)::DOUBLE
+            / count(DISTINCT (year(order_date), month(order_date))) END AS avg_monthly_revenue
+FROM facts
+"""
+
+TOP_PRODUCTS = STAR_CTES + """
+SELECT row_number() OVER (ORDER BY revenue DESC, product_name)::INTEGER AS position, product_name, revenue, units_sold
+FROM (SELECT p.product_name, sum(f.total_amount)::DECIMAL(22,2) AS revenue, sum(f.quantity)::BIGINT AS units_sold
+      FROM facts f JOIN dim_product p USING (product_id) GROUP BY p.product_name)
+ORDER BY revenue DESC, product_name LIMIT 10
+"""
+
+TOP_CUSTOMERS = STAR_CTES + """
+SELECT row_number() OVER (ORDER BY lifetime_value DESC, customer_name)::INTEGER AS position, customer_name, lifetime_value
+FROM (SELECT c.customer_name, sum(f.total_amount)::DECIMAL(22,2) AS lifetime_value
+      FROM facts f JOIN dim_customer c USING (customer_id) GROUP BY c.customer_name)
+ORDER BY lifetime_value DESC, customer_name LIMIT 10
+"""
+
+SALES_SUMMARY_VIEW = STAR_CTES + """
+SELECT year(f.order_date)::INTEGER AS year, month(f.order_date)::INTEGER AS month, f.region_name, p.category, c.segment,
+       count(*)::BIGINT AS total_orders, sum(f.quantity)::BIGINT AS total_quantity,
+       sum(f.total_amount)::DECIMAL(22,2) AS total_revenue,
+       sum(f.total_amount)::DOUBLE / count(DISTINCT f.customer_id) AS avg_revenue_per_customer
+FROM facts f JOIN dim_product p USING (product_id) JOIN dim_customer c USING (customer_id)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+MONTHLY_SALES_SUMMARY = STAR_CTES + """
+SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
+       sum(total_amount)::DECIMAL(22,2) AS monthly_revenue, count(DISTINCT customer_id)::BIGINT AS unique_customers,
+       count(*)::BIGINT AS total_orders
+FROM facts GROUP BY 1, 2
+"""
+
+WAREHOUSE_INCREMENTAL_LOAD = STAR_CTES + """
+SELECT order_id, order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount, load_file
+FROM facts
+"""
+
+LOAD_FACT_SALES = STAR_CTES + """
+SELECT order_id, order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount, load_file
+FROM facts_full
+"""
+
+SPLIT_REJECTED_SALES = STAR_CTES + """
+SELECT sale_id, order_date, customer_id, product_id, region, quantity, unit_price, discount, load_file, reject_reason
+FROM evaluated WHERE reject_reason IS NOT NULL
+"""
+
+LOAD_AUDIT_COUNTS = STAR_CTES + """
+SELECT coalesce(reject_reason, 'loaded') AS outcome, count(*)::BIGINT AS line_count FROM evaluated GROUP BY 1
+"""
+
+NORMALIZE_REGION_LABELS = STAR_CTES + """
+, counted AS (SELECT region AS raw_label, count(*)::BIGINT AS line_count FROM sales_feed GROUP BY region)
+SELECT c.raw_label,
+  CASE WHEN c.raw_label IS NULL OR c.raw_label = '' THEN NULL
+       WHEN r.region_name IS NOT NULL THEN r.region_name
+       ELSE array_to_string(list_transform(string_split(r.s, ''), lambda ch, i:
+              CASE WHEN i = 1 OR NOT regexp_matches(string_split(r.s, '')[i - 1], '\\p{L}') THEN upper(ch)
+                   ELSE lower(ch) END), '') END AS resolved,
+  CASE WHEN c.raw_label IS NULL OR c.raw_label = '' THEN NULL ELSE r.match_kind END AS match_kind,
+  coalesce(r.region_name IN (SELECT name FROM sheet_names), false) AS loads,
+  c.line_count
+FROM counted c LEFT JOIN resolved r ON r.raw = c.raw_label
+"""
+
+NET_SALES_AMOUNT = STAR_CTES + """
+SELECT order_id, total_amount AS gross_amount,
+       round(quantity * unit_price * (1 - coalesce(discount, 0)), 2)::DECIMAL(12,2) AS net_amount
+FROM facts
+"""
+
+HOT_KEY_REVENUE_SPLIT = STAR_CTES + """
+, top AS (SELECT customer_id FROM facts GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1)
+SELECT region_name, year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
+       customer_id IN (SELECT customer_id FROM top) AS is_top_account,
+       sum(total_amount)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS lines,
+       count(DISTINCT customer_id)::BIGINT AS customers
+FROM facts GROUP BY 1, 2, 3, 4
+"""
+
+CUSTOMER_LIFETIME_SUMMARY = STAR_CTES + """
+SELECT customer_id, count(*)::BIGINT AS orders, sum(total_amount)::DECIMAL(22,2) AS revenue,
+       min(order_date) AS first_order, max(order_date) AS last_order,
+       count(DISTINCT (year(order_date), month(order_date)))::INTEGER AS active_months,
+       sum(total_amount)::DOUBLE / count(*) AS avg_line_value
+FROM facts GROUP BY customer_id
+"""
+
+LOAD_RECONCILIATION = STAR_CTES + """
+SELECT load_file, min(arrived_at) AS arrived_at, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE reject_reason IS NULL)::BIGINT AS loaded,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL)::BIGINT AS rejected,
+       coalesce(sum(round_even(q * p, 2)) FILTER (WHERE reject_reason IS NULL), 0)::DECIMAL(22,2) AS loaded_revenue
+FROM evaluated GROUP BY load_file
+"""
+
+SOURCE_ROW_COUNTS = """
+SELECT 'sales_feed' AS source, count(*)::BIGINT AS row_count FROM sales_feed
+UNION ALL SELECT 'customer_feed', count(*)::BIGINT FROM customer_feed
+UNION ALL SELECT 'product_feed', count(*)::BIGINT FROM product_feed
+UNION ALL SELECT 'region_sheet', count(*)::BIGINT FROM region_sheet
+"""
+
+CUSTOMERS_PER_SEGMENT = """
+SELECT segment, count(*)::BIGINT AS record_count FROM customer_feed GROUP BY segment
+"""
+
+PRODUCTS_PER_CATEGORY = STAR_CTES + """
+SELECT category, count(*)::BIGINT AS product_count FROM dim_product GROUP BY category
+"""
+
+DISTINCT_SOURCE_VALUES = """
+SELECT 'region' AS kind, region AS value, count(*)::BIGINT AS occurrences FROM sales_feed GROUP BY region
+UNION ALL SELECT 'order_date', order_date, count(*)::BIGINT FROM sales_feed GROUP BY order_date
+UNION ALL SELECT 'product_id', product_id, count(*)::BIGINT FROM sales_feed GROUP BY product_id
+UNION ALL SELECT 'category', category, count(*)::BIGINT FROM product_feed GROUP BY category
+"""
+
+ARRIVAL_LAG_PROFILE = STAR_CTES + """
+SELECT (arrived_at::DATE - d)::INTEGER AS lag_days, count(*)::BIGINT AS line_count,
+       (arrived_at::DATE - d) > 7 AS late
+FROM parsed WHERE d IS NOT NULL GROUP BY 1, 3
+"""
+
+REFERENCE_SQL = {
+    "revenue_by_category": REVENUE_BY_CATEGORY,
+    "monthly_sales_trend": MONTHLY_SALES_TREND,
+    "sales_by_region": SALES_BY_REGION,
+    "customer_segments": CUSTOMER_SEGMENTS,
+    "quarterly_performance": QUARTERLY_PERFORMANCE,
+    "revenue_kpis": REVENUE_KPIS,
+    "top_products": TOP_PRODUCTS,
+    "top_customers": TOP_CUSTOMERS,
+    "sales_summary_view": SALES_SUMMARY_VIEW,
+    "monthly_sales_summary": MONTHLY_SALES_SUMMARY,
+    "warehouse_incremental_load": WAREHOUSE_INCREMENTAL_LOAD,
+    "load_fact_sales": LOAD_FACT_SALES,
+    "split_rejected_sales": SPLIT_REJECTED_SALES,
+    "load_audit_counts": LOAD_AUDIT_COUNTS,
+    "normalize_region_labels": NORMALIZE_REGION_LABELS,
+    "net_sales_amount": NET_SALES_AMOUNT,
+    "hot_key_revenue_split": HOT_KEY_REVENUE_SPLIT,
+    "customer_lifetime_summary": CUSTOMER_LIFETIME_SUMMARY,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "source_row_counts": SOURCE_ROW_COUNTS,
+    "customers_per_segment": CUSTOMERS_PER_SEGMENT,
+    "products_per_category": PRODUCTS_PER_CATEGORY,
+    "distinct_source_values": DISTINCT_SOURCE_VALUES,
+    "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
+}

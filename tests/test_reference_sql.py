@@ -1,0 +1,27 @@
+"""Every job that has reference SQL returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from orrery.plans import queries
+from orrery.plans.reference_sql import REFERENCE_SQL
+from tests.compare import assert_same
+
+SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary"}
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, sf_small, name):
+    assert_same(getattr(queries, name)(spark, sf_small), sf_small, REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    folder = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
+        else os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder")
+    assert_same(getattr(queries, name)(spark, folder), folder, REFERENCE_SQL[name])
