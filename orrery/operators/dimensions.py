@@ -151,15 +151,19 @@ def rule_violations(spec: DimensionSpec, rows: DataFrame) -> dict[str, Column]:
     return checks
 
 
-def check_rows(spec: DimensionSpec, rows: DataFrame) -> dict[str, int]:
-    """Count each violation in one aggregate pass; raise if any is non-zero."""
+def check_rows(spec: DimensionSpec, rows: DataFrame) -> int:
+    """Count each violation in one aggregate pass; raise if any is non-zero.
+
+    Returns the number of rows checked, counted in the same pass.
+    """
     checks = rule_violations(spec, rows)
-    counts = rows.agg(*[F.count_if(pred).alias(name) for name, pred in checks.items()]).first()
+    counts = rows.agg(F.count(F.lit(1)).alias("_rows"),
+                      *[F.count_if(pred).alias(name) for name, pred in checks.items()]).first()
     found = {name: counts[name] for name in checks if counts[name]}
     if found:
         detail = ", ".join(f"{k}={v}" for k, v in sorted(found.items()))
         raise DimensionRuleError(f"{spec.name}: rows about to be loaded break the rules: {detail}")
-    return {name: 0 for name in checks}
+    return int(counts["_rows"])
 
 
 # ---------------------------------------------------------------- loading

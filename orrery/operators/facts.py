@@ -159,7 +159,7 @@ def first_accepted_per_order(evaluated: DataFrame) -> DataFrame:
     values = _fact_values()
     names = list(FACT_COLUMNS)
     packed = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("load_file").alias("_file"), *values)
-    picked = evaluated.groupBy(F.col("sale_id").alias("_order")).agg(
+    picked = evaluated.groupBy("sale_id").agg(
         F.min(F.when(F.col("reject_reason").isNull(), packed)).alias("_f")
     )
     return picked.where(F.col("_f").isNotNull()).select(*[F.col(f"_f.{n}").alias(n) for n in names])

@@ -130,7 +130,10 @@ def check_foreign_keys(sales: DataFrame, product_ids: DataFrame, customer_ids: D
 
     labels = sales.groupBy(F.col("region").alias("value")).agg(F.count(F.lit(1)).alias("line_count"))
     resolved = aliases.resolve_into(labels, "value", "_r", title_fallback=False)
-    region = resolved.where(~aliases.is_region(F.col("_r"))).select(
+    # An anti join against the region names, rather than a filter: a filter on
+    # the label would be pushed below the aggregate and resolve every line.
+    names = sales.sparkSession.createDataFrame([(n,) for n in aliases.region_names], "_r string")
+    region = resolved.join(F.broadcast(names), "_r", "left_anti").select(
         F.lit("region").alias("dimension"), "value", "line_count"
     )
     return unmatched("product_id", product_ids, "product").unionByName(

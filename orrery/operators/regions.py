@@ -88,15 +88,17 @@ class AliasMap:
             mapping[name.lower()] = name
         return cls(tuple(mapping.items()), tuple(dict.fromkeys(region_names)))
 
-    def _chains(self, s: Column) -> tuple[Column, Column]:
-        """Flat CASE chains over a normalized label: exact key, then containment."""
-        exact = None
-        partial = None
-        for key, value in self.entries:
-            k = F.lit(key)
-            exact = (F.when if exact is None else exact.when)(s == k, F.lit(value))
-            partial = (F.when if partial is None else partial.when)(k.contains(s) | s.contains(k), F.lit(value))
-        return exact, partial
+    def _chains(self, s: str) -> tuple[Column, Column]:
+        """Flat CASE chains over the normalized label column ``s``: exact key,
+        then containment. Written as SQL text so each chain is a single
+        expression handed to the JVM in one call."""
+        def lit(text: str) -> str:
+            return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        exact = " ".join(f"WHEN {s} = {lit(k)} THEN {lit(v)}" for k, v in self.entries)
+        partial = " ".join(
+            f"WHEN contains({lit(k)}, {s}) OR contains({s}, {lit(k)}) THEN {lit(v)}" for k, v in self.entries)
+        return F.expr(f"CASE {exact} END"), F.expr(f"CASE {partial} END")
 
     def resolve_into(self, df: DataFrame, label: str, resolved: str = "_region",
                      kind: str | None = None, title_fallback: bool = True) -> DataFrame:
@@ -117,7 +119,7 @@ class AliasMap:
         """
         raw = F.col(label)
         s = F.col("_label_norm")
-        exact, partial = self._chains(s)
+        exact, partial = self._chains("_label_norm")
         missing = raw.isNull() | (raw == F.lit(""))
         normed = df.select("*", F.lower(strip_unicode(raw)).alias("_label_norm"))
         if kind is None and not title_fallback:

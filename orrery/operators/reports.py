@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.labels import share_pct, year_month_label, year_quarter_label
+from orrery.session import materialize
 
 REVENUE_TYPE = "decimal(22,2)"
 
@@ -23,11 +24,31 @@ def _revenue(col: str | Column = "total_amount") -> Column:
     return F.sum(c).cast(REVENUE_TYPE)
 
 
+def _lines(facts: DataFrame) -> Column:
+    """Number of sale lines: counted on facts, summed on a reduced grain."""
+    return F.sum("lines") if "lines" in facts.columns else F.count(F.lit(1))
+
+
+def reduce_grain(facts: DataFrame) -> DataFrame:
+    """Facts summed per (order date, region, product, customer), with their line count.
+
+    Every report in this module reads this grain exactly as it reads facts
+    (sums stay sums, line counts become sums of ``lines``, distinct customers
+    are unchanged). A dashboard built from one reduced grain shuffles the facts
+    once: Spark reuses that exchange for every panel.
+    """
+    return facts.groupBy("order_date", "region_name", "product_id", "customer_id").agg(
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def _per_id(facts: DataFrame, id_col: str) -> DataFrame:
     """Revenue, lines and units per dimension id (pre-aggregation before a join)."""
     return facts.groupBy(id_col).agg(
         F.sum("total_amount").alias("_revenue"),
-        F.count(F.lit(1)).alias("_lines"),
+        _lines(facts).alias("_lines"),
         F.sum("quantity").alias("_units"),
     )
 
@@ -57,7 +78,7 @@ def sales_by_region(facts: DataFrame) -> DataFrame:
     """``region_name, revenue, orders``; revenue descending, name ascending."""
     return (
         facts.groupBy("region_name")
-        .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("orders"))
+        .agg(_revenue().alias("revenue"), _lines(facts).cast("long").alias("orders"))
         .orderBy(F.desc("revenue"), F.asc("region_name"))
     )
 
@@ -93,7 +114,7 @@ def sales_summary(facts: DataFrame, products: DataFrame, customers: DataFrame) -
     reduced = facts.groupBy(
         F.year(d).alias("year"), F.month(d).alias("month"), "region_name", "product_id", "customer_id"
     ).agg(
-        F.count(F.lit(1)).alias("_lines"),
+        _lines(facts).alias("_lines"),
         F.sum("quantity").alias("_units"),
         F.sum("total_amount").alias("_revenue"),
     )
@@ -175,7 +196,7 @@ def monthly_summary(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
         _revenue().alias("monthly_revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.count(F.lit(1)).alias("total_orders"),
+        _lines(facts).cast("long").alias("total_orders"),
     )
 
 
@@ -195,8 +216,11 @@ def dashboard_panels(facts: DataFrame, products: DataFrame, customers: DataFrame
     """The named panels of a dashboard as one long table.
 
     Each panel is an aggregated report of at most a few hundred rows, so its
-    position window runs over aggregated rows only.
+    position window runs over aggregated rows only. All panels read one
+    reduced grain of the facts, computed once and checkpointed, so the facts
+    are evaluated once for the whole dashboard.
     """
+    facts = materialize(reduce_grain(facts))
     built: list[DataFrame] = []
     for name in panels:
         if name == "category":

@@ -235,40 +235,54 @@ def arrival_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing required values among rows about to be loaded."""
-    s = _star(spark, source_dir)
+    return _not_null(Conformed(Sources.from_folder(spark, source_dir, spread_sales=False)))
+
+
+def _not_null(s: Conformed) -> DataFrame:
     return quality.check_not_null(s.sources.sales, s.products, s.customers, s.sources.regions)
 
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside the warehouse's allowed ranges."""
-    s = _star(spark, source_dir)
+    return _ranges(Conformed(Sources.from_folder(spark, source_dir, spread_sales=False)))
+
+
+def _ranges(s: Conformed) -> DataFrame:
     return quality.check_ranges(s.sources.sales, s.products)
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys occurring more than once in the sources."""
-    src = Sources.from_folder(spark, source_dir)
+    return _unique(Sources.from_folder(spark, source_dir, spread_sales=False))
+
+
+def _unique(src: Sources) -> DataFrame:
     return quality.check_unique_keys(src.sales, src.customers, src.products, src.regions)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product, customer and region references that match no dimension member."""
-    s = _star(spark, source_dir)
+    return _references(Conformed(Sources.from_folder(spark, source_dir, spread_sales=False)))
+
+
+def _references(s: Conformed) -> DataFrame:
     return quality.check_foreign_keys(s.sources.sales, s.lookups.product_ids, s.lookups.customer_ids, s.aliases)
 
 
 def check_types_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source values that do not fit their warehouse column."""
-    src = Sources.from_folder(spark, source_dir)
+    return _types(Sources.from_folder(spark, source_dir, spread_sales=False))
+
+
+def _types(src: Sources) -> DataFrame:
     return quality.check_types_lengths(src.sales, src.customers, src.products)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All data-quality checks in one report."""
-    return quality.data_quality_report(
-        check_not_null(spark, source_dir), check_ranges(spark, source_dir),
-        check_types_lengths(spark, source_dir), check_unique_keys(spark, source_dir),
-        check_foreign_keys(spark, source_dir))
+    """All data-quality checks in one report, over one reading of the sources."""
+    s = Conformed(Sources.from_folder(spark, source_dir, spread_sales=False))
+    return quality.data_quality_report(_not_null(s), _ranges(s), _types(s.sources), _unique(s.sources),
+                                       _references(s))
 
 
 # ---------------------------------------------------------------- source profiles

@@ -143,16 +143,6 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(physical)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> None:
-        """Replace exactly the partitions present in ``df`` (idempotent per partition)."""
-        physical = self.physical(name)
-        if physical is None:
-            self.write_snapshot(name, df, partition_by)
-            return
-        target_cols = self.spark.table(physical).columns
-        df.select(*target_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .insertInto(physical)
-
     # ------------------------------------------------------------ dimensions
 
     def load_dimensions(self, conformed: "Conformed", load_ts: dt.datetime,
@@ -169,16 +159,16 @@ class Warehouse:
                 continue
             existing = self.table(spec.name) if self.exists(spec.name) else None
             fresh = dims.new_members(spec, candidates, existing)
-            dims.check_rows(spec, fresh)
-            plan.append((spec, fresh, existing))
+            count = dims.check_rows(spec, fresh)
+            plan.append((spec, fresh, existing, count))
         inserted = {}
         ts = F.lit(load_ts).cast("timestamp")
-        for spec, fresh, existing in plan:
+        for spec, fresh, existing, count in plan:
+            inserted[spec.name] = count
+            if count == 0:
+                continue
             keyed = dims.number_members(spec, fresh, dims.max_key(spec, existing)).select(*spec.columns)
-            stamped = keyed.withColumns({"created_at": ts, "updated_at": ts})
-            before = self.table(spec.name).count() if existing is not None else 0
-            self.append(spec.name, stamped)
-            inserted[spec.name] = self.table(spec.name).count() - before
+            self.append(spec.name, keyed.withColumns({"created_at": ts, "updated_at": ts}))
         return inserted
 
     # ------------------------------------------------------------ facts
@@ -301,9 +291,11 @@ class Warehouse:
         self.write_facts(self.keyed_facts(facts), load_ts)
         rejects = rejected_lines(lines, keep=("arrived_at",)).withColumn(
             "rejected_at", F.lit(load_ts).cast("timestamp"))
-        self.overwrite_partitions("sales_rejects", rejects.select(
-            *[c for c in RAW_SALES_COLUMNS if c != "load_file"], "arrived_at", "reject_reason", "rejected_at",
-            "load_file"), partition_by=("load_file",))
+        if self.exists("sales_rejects"):
+            stored_files = self.table("sales_rejects").select("load_file").distinct()
+            rejects = rejects.join(stored_files, "load_file", "left_anti")
+        self.append("sales_rejects", rejects.select(
+            *RAW_SALES_COLUMNS, "arrived_at", "reject_reason", "rejected_at"))
         return int(counts["ok"]), int(counts["bad"])
 
     def pending_files(self, sales: DataFrame) -> list[tuple[str, dt.datetime]]:
@@ -321,9 +313,10 @@ class Warehouse:
 
         The earliest file's accepted line of a sale wins within the batch, and
         a sale already stored is skipped, so batches taken in arrival order
-        store each sale from its earliest file with an accepted line. Rejects
-        replace their file's partition and the load log is written last, so
-        repeating a batch after a stop changes nothing. Returns the order
+        store each sale from its earliest file with an accepted line. A file's
+        rejects are written in one job, and files whose rejects are stored are
+        skipped; the load log is written last, so repeating a batch after a
+        stop changes nothing. Returns the order
         months the batch added facts to.
         """
         lines, staged = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,3 +67,18 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    For an intermediate result that several branches of one job read: each
+    branch prunes different columns, which keeps Spark from reusing one
+    shuffle, so without this every branch would recompute it. Writing a table
+    computes it once (an RDD checkpoint would compute it twice) and cuts the
+    lineage; the files live in shared storage, so a lost executor does not
+    lose them.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

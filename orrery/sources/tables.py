@@ -33,16 +33,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
 
     A large feed lands as many files and splits on its own, so this is a no-op
     there; a feed landed as one unsplittable file would otherwise leave all of
-    its per-line parsing to a single task.
+    its per-line parsing to a single task. Hashing on ``key`` (rather than
+    round-robin, which must sort every row to stay deterministic on retry)
+    also lays the lines out the way the later per-sale aggregate needs them,
+    so that aggregate adds no second shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
     return df
 
 
@@ -56,9 +60,16 @@ class Sources:
     regions: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str) -> "Sources":
+    def from_folder(cls, spark: SparkSession, source_dir: str, spread_sales: bool = True) -> "Sources":
+        """The sources of ``source_dir``.
+
+        ``spread_sales`` spreads an under-partitioned sales scan by sale id
+        (see :func:`spread`); jobs that only aggregate the raw lines, whose
+        partial aggregates already run where the lines are read, turn it off.
+        """
+        sales = read_table(spark, source_dir, "sales_feed")
         return cls(
-            sales=spread(read_table(spark, source_dir, "sales_feed")),
+            sales=spread(sales, "sale_id") if spread_sales else sales,
             customers=read_table(spark, source_dir, "customer_feed"),
             products=read_table(spark, source_dir, "product_feed"),
             regions=read_table(spark, source_dir, "region_sheet"),

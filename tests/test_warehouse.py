@@ -70,6 +70,6 @@ def test_cluster_keeps_rows(spark, sources):
 def test_missing_columns_named_before_any_write(spark, sources):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     broken = Sources(sources.sales.drop("discount", "region"), sources.customers, sources.products, sources.regions)
-    with pytest.raises(MissingColumnsError, match="discount, region"):
+    with pytest.raises(MissingColumnsError, match="region, discount"):
         wh.full_load(broken, TS)
     assert not wh.exists("dim_product")
