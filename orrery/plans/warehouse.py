@@ -329,6 +329,8 @@ class Warehouse:
             F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
         ).withColumn("loaded_at", F.lit(load_ts).cast("timestamp"))
+        if self.exists("load_log"):
+            per_file = per_file.join(self.table("load_log").select("load_file"), "load_file", "left_anti")
         self.append("load_log", per_file)
         self.unstage(staged)
         return sorted(before)
