@@ -33,10 +33,9 @@ from orrery.operators.facts import (
     RAW_SALES_COLUMNS,
     evaluate_lines,
 )
-from orrery.operators.keys import first_per_key
 from orrery.operators.regions import AliasMap
 from orrery.operators.reports import monthly_summary
-from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, SALES_COLUMNS, Sources
+from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, Sources
 
 TABLE_COMMENTS = {
     "dim_product": "Products: one member per product id, first catalog line wins",
@@ -143,6 +142,35 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(physical)
 
+    # ------------------------------------------------------------ schema
+
+    STAR_SCHEMA = {
+        "dim_product": ("product_key bigint, product_id string, product_name string, category string, "
+                        "subcategory string, unit_price decimal(10,2), created_at timestamp, updated_at timestamp"),
+        "dim_customer": ("customer_key bigint, customer_id string, customer_name string, segment string, "
+                         "country string, city string, created_at timestamp, updated_at timestamp"),
+        "dim_region": ("region_key bigint, region_name string, country string, continent string, "
+                       "created_at timestamp, updated_at timestamp"),
+        "dim_date": ("date_key bigint, full_date date, day int, month int, year int, quarter int, "
+                     "day_of_week string, is_weekend boolean, created_at timestamp, updated_at timestamp"),
+        "fact_sales": ("order_id string, product_key bigint, customer_key bigint, region_key bigint, date_key bigint, "
+                       "quantity int, unit_price decimal(10,2), discount decimal(4,2), total_amount decimal(12,2), "
+                       "load_file string, created_at timestamp, year_month string"),
+    }
+
+    def create_star_schema(self, drop: bool = False) -> None:
+        """Create the five star tables, empty, with their declared types.
+
+        Existing tables are kept unless ``drop`` is set, in which case their
+        views are repointed to new, empty snapshots (older snapshots remain
+        readable by their own names).
+        """
+        for name, ddl in self.STAR_SCHEMA.items():
+            if self.exists(name) and not drop:
+                continue
+            empty = self.spark.createDataFrame([], ddl)
+            self.write_snapshot(name, empty, partition_by=("year_month",) if name == "fact_sales" else ())
+
     # ------------------------------------------------------------ dimensions
 
     def load_dimensions(self, conformed: "Conformed", load_ts: dt.datetime,
@@ -484,12 +512,3 @@ def apply_changes(spec: dims.DimensionSpec, current: DataFrame, changes: DataFra
         F.when(changed, F.lit(run_ts).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at"),
         changed.alias("changed"),
     )
-
-
-def first_chosen(df: DataFrame, key: str) -> DataFrame:
-    """First record per key in (load_file, record_no) order."""
-    return first_per_key(df, [key], ["load_file", "record_no"])
-
-
-__all__ = ["Warehouse", "LoadReport", "MissingColumnsError", "require_columns", "apply_changes",
-           "SALES_COLUMNS"]
