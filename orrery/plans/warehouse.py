@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,24 +181,30 @@ class Warehouse:
         Every dimension's new members are checked before the first write, so
         a rule violation in any of them leaves the warehouse untouched.
         """
-        plan = []
-        for spec, candidates in ((dims.PRODUCT, conformed.products), (dims.CUSTOMER, conformed.customers),
-                                 (dims.REGION, conformed.regions), (dims.DATE, conformed.dates)):
-            if only is not None and spec.name not in only:
-                continue
+        chosen = [(spec, candidates) for spec, candidates in (
+            (dims.PRODUCT, conformed.products), (dims.CUSTOMER, conformed.customers),
+            (dims.REGION, conformed.regions), (dims.DATE, conformed.dates)) if only is None or spec.name in only]
+
+        def check(item):
+            spec, candidates = item
             existing = self.table(spec.name) if self.exists(spec.name) else None
             fresh = dims.new_members(spec, candidates, existing)
-            count = dims.check_rows(spec, fresh)
-            plan.append((spec, fresh, existing, count))
-        inserted = {}
+            return spec, fresh, existing, dims.check_rows(spec, fresh)
+
         ts = F.lit(load_ts).cast("timestamp")
-        for spec, fresh, existing, count in plan:
-            inserted[spec.name] = count
-            if count == 0:
-                continue
-            keyed = dims.number_members(spec, fresh, dims.max_key(spec, existing)).select(*spec.columns)
-            self.append(spec.name, keyed.withColumns({"created_at": ts, "updated_at": ts}))
-        return inserted
+
+        def write(item) -> None:
+            spec, fresh, existing, count = item
+            if count:
+                keyed = dims.number_members(spec, fresh, dims.max_key(spec, existing)).select(*spec.columns)
+                self.append(spec.name, keyed.withColumns({"created_at": ts, "updated_at": ts}))
+
+        # The dimensions are independent small jobs: check all of them, then
+        # write all of them, each phase as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(chosen) or 1) as pool:
+            plan = list(pool.map(check, chosen))
+            list(pool.map(write, plan))
+        return {spec.name: count for spec, _, _, count in plan}
 
     # ------------------------------------------------------------ facts
 
@@ -336,7 +343,8 @@ class Warehouse:
             files = files.join(self.table("load_log").select("load_file"), "load_file", "left_anti")
         return [(r["load_file"], r["arrived_at"]) for r in files.orderBy("arrived_at", "load_file").collect()]
 
-    def load_sales_batch(self, batch: DataFrame, lookups: Lookups, load_ts: dt.datetime) -> list[str]:
+    def load_sales_batch(self, batch: DataFrame, lookups: Lookups, load_ts: dt.datetime,
+                         add_dates: bool = True) -> list[str]:
         """Check one batch of landed lines and store each new sale once.
 
         The earliest file's accepted line of a sale wins within the batch, and
@@ -348,7 +356,8 @@ class Warehouse:
         months the batch added facts to.
         """
         lines, staged = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")
-        self._add_dates(lines, load_ts)
+        if add_dates:
+            self._add_dates(lines, load_ts)
         before = set(self.touched_months(lines))
         self._store_lines(lines, load_ts, dedupe=True)
         per_file = lines.groupBy("load_file").agg(
@@ -400,7 +409,7 @@ class Warehouse:
             chunk = pending[i:i + step]
             names = self.spark.createDataFrame([(f,) for f, _ in chunk], "load_file string")
             batch = sources.sales.join(F.broadcast(names), "load_file", "left_semi")
-            touched = self.load_sales_batch(batch, lookups, load_ts)
+            touched = self.load_sales_batch(batch, lookups, load_ts, add_dates=False)
             self.refresh_monthly_sales(touched)
         return len(pending)
 
