@@ -73,3 +73,16 @@ def test_missing_columns_named_before_any_write(spark, sources):
     with pytest.raises(MissingColumnsError, match="region, discount"):
         wh.full_load(broken, TS)
     assert not wh.exists("dim_product")
+
+
+def test_create_star_schema_keeps_tables_unless_asked(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.create_star_schema()
+    assert wh.table("fact_sales").count() == 0
+    assert dict(wh.table("dim_product").dtypes)["unit_price"] == "decimal(10,2)"
+    first = wh.physical("dim_region")
+    wh.create_star_schema()
+    assert wh.physical("dim_region") == first
+    wh.create_star_schema(drop=True)
+    assert wh.physical("dim_region") != first
+    assert spark.catalog.getTable(wh.physical("fact_sales")).description
