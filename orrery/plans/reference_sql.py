@@ -42,14 +42,11 @@ resolved AS (
          CASE WHEN e.value IS NOT NULL THEN 'exact' WHEN p.value IS NOT NULL THEN 'partial' ELSE 'none' END AS match_kind
   FROM labels l LEFT JOIN exact_match e ON e.raw = l.raw LEFT JOIN partial_match p ON p.raw = l.raw),
 dim_product AS (
-  SELECT product_id, arg_min(product_name, (load_file, record_no)) AS product_name,
-         arg_min(category, (load_file, record_no)) AS category,
-         arg_min(subcategory, (load_file, record_no)) AS subcategory
-  FROM product_feed GROUP BY product_id),
+  SELECT product_id, product_name, category, subcategory FROM product_feed
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_file, record_no) = 1),
 dim_customer AS (
-  SELECT customer_id, arg_min(customer_name, (load_file, record_no)) AS customer_name,
-         arg_min(segment, (load_file, record_no)) AS segment, arg_min(country, (load_file, record_no)) AS country
-  FROM customer_feed GROUP BY customer_id),
+  SELECT customer_id, customer_name, segment, country FROM customer_feed
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_file, record_no) = 1),
 parsed AS (
   SELECT s.*,
     CASE WHEN regexp_full_match(order_date, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE
@@ -245,6 +242,99 @@ SELECT (arrived_at::DATE - d)::INTEGER AS lag_days, count(*)::BIGINT AS line_cou
 FROM parsed WHERE d IS NOT NULL GROUP BY 1, 3
 """
 
+NET_REVENUE_KPIS = STAR_CTES + """
+, n AS (SELECT *, round(quantity * unit_price * (1 - coalesce(discount, 0)), 2)::DECIMAL(12,2) AS net FROM facts)
+SELECT coalesce(sum(total_amount), 0)::DECIMAL(22,2) AS gross_revenue, coalesce(sum(net), 0)::DECIMAL(22,2) AS net_revenue,
+       (coalesce(sum(total_amount), 0) - coalesce(sum(net), 0))::DECIMAL(22,2) AS discount_given,
+       count(DISTINCT (year(order_date), month(order_date)))::BIGINT AS months_with_sales,
+       CASE WHEN count(*) > 0 THEN sum(net)::DECIMAL(22,2)::DOUBLE
+            / count(DISTINCT (year(order_date), month(order_date))) END AS avg_monthly_net
+FROM n
+"""
+
+CUSTOMER_REGION_LOOKUP = STAR_CTES + f"""
+, by_country AS (
+  SELECT country, regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS region_name
+  FROM region_sheet WHERE country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY row_no) = 1)
+SELECT c.customer_id, c.country, coalesce(b.region_name, 'Other') AS region_name
+FROM dim_customer c LEFT JOIN by_country b ON b.country = c.country
+"""
+
+CATEGORY_PRODUCT_RANK = STAR_CTES + """
+, per AS (SELECT product_id, sum(total_amount) AS revenue, sum(quantity) AS units FROM facts GROUP BY product_id)
+SELECT per.product_id, p.product_name, p.category, per.revenue::DECIMAL(22,2) AS revenue, per.units::BIGINT AS units,
+       row_number() OVER (PARTITION BY p.category ORDER BY per.revenue DESC, per.product_id)::INTEGER AS rank_in_category,
+       per.revenue::DOUBLE / (sum(per.revenue) OVER (PARTITION BY p.category))::DOUBLE AS category_share
+FROM per JOIN dim_product p USING (product_id)
+"""
+
+MONTHLY_REVENUE_GROWTH = STAR_CTES + """
+, m AS (SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month,
+               sum(total_amount)::DECIMAL(22,2) AS revenue FROM facts GROUP BY 1, 2)
+SELECT m.year, m.month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN 100.0 * (m.revenue - p.revenue)::DOUBLE / p.revenue::DOUBLE END AS growth_pct
+FROM m LEFT JOIN m p ON p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
+CUSTOMER_COHORT_RETENTION = STAR_CTES + """
+, active AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS mi FROM facts),
+first_month AS (SELECT customer_id, min(mi) AS c FROM active GROUP BY customer_id),
+sizes AS (SELECT c, count(*) AS cohort_size FROM first_month GROUP BY c)
+SELECT printf('%d-%02d', (f.c // 12)::BIGINT, (f.c % 12 + 1)::BIGINT) AS cohort, (a.mi - f.c)::INTEGER AS months_since,
+       count(*)::BIGINT AS active_customers, any_value(s.cohort_size)::BIGINT AS cohort_size,
+       count(*)::DOUBLE / any_value(s.cohort_size) AS retention
+FROM active a JOIN first_month f USING (customer_id) JOIN sizes s ON s.c = f.c
+GROUP BY f.c, a.mi - f.c
+"""
+
+LOAD_DIM_PRODUCT = STAR_CTES + """
+, firsts AS (SELECT * FROM product_feed QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_file, record_no) = 1)
+SELECT row_number() OVER (ORDER BY load_file, record_no)::BIGINT AS product_key, product_id, product_name, category,
+       subcategory, round_even(try_cast(unit_price AS DECIMAL(18,6)), 2)::DECIMAL(10,2) AS unit_price
+FROM firsts
+"""
+
+LOAD_DIM_CUSTOMER = """
+WITH firsts AS (SELECT * FROM customer_feed
+                QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_file, record_no) = 1)
+SELECT row_number() OVER (ORDER BY load_file, record_no)::BIGINT AS customer_key, customer_id, customer_name, segment,
+       country, city
+FROM firsts
+"""
+
+LOAD_DIM_REGION = f"""
+WITH named AS (SELECT regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS region_name, country, continent, row_no
+               FROM region_sheet),
+firsts AS (SELECT * FROM named WHERE region_name IS NOT NULL AND region_name <> ''
+           QUALIFY row_number() OVER (PARTITION BY region_name ORDER BY row_no) = 1)
+SELECT row_number() OVER (ORDER BY row_no)::BIGINT AS region_key, region_name, country, continent FROM firsts
+"""
+
+STAR_JOIN_VIEW = STAR_CTES + f"""
+, dim_region AS (SELECT region_name, continent FROM (
+    SELECT regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS region_name, continent, row_no FROM region_sheet)
+  WHERE region_name IS NOT NULL AND region_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY region_name ORDER BY row_no) = 1)
+SELECT f.order_id, f.order_date AS full_date, year(f.order_date)::INTEGER AS year, quarter(f.order_date)::INTEGER AS quarter,
+       month(f.order_date)::INTEGER AS month, f.product_id, p.product_name, p.category, p.subcategory,
+       f.customer_id, c.customer_name, c.segment, c.country AS customer_country, f.region_name, r.continent,
+       f.quantity, f.unit_price, f.discount, f.total_amount
+FROM facts f JOIN dim_product p USING (product_id) JOIN dim_customer c USING (customer_id)
+JOIN dim_region r USING (region_name)
+"""
+
+REGION_REVENUE_SHARE = STAR_CTES + """
+, r AS (SELECT region_name, sum(total_amount)::DECIMAL(22,2) AS revenue FROM facts GROUP BY region_name)
+SELECT region_name, revenue, revenue::DOUBLE * 100.0 / (sum(revenue) OVER ())::DOUBLE AS share_pct FROM r
+"""
+
+SEGMENT_REVENUE_SHARE = STAR_CTES + """
+, r AS (SELECT c.segment, sum(f.total_amount)::DECIMAL(22,2) AS total_revenue
+        FROM facts f JOIN dim_customer c USING (customer_id) GROUP BY c.segment)
+SELECT segment, total_revenue, total_revenue::DOUBLE * 100.0 / (sum(total_revenue) OVER ())::DOUBLE AS share_pct FROM r
+"""
+
 REFERENCE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -270,4 +360,15 @@ REFERENCE_SQL = {
     "products_per_category": PRODUCTS_PER_CATEGORY,
     "distinct_source_values": DISTINCT_SOURCE_VALUES,
     "arrival_lag_profile": ARRIVAL_LAG_PROFILE,
+    "net_revenue_kpis": NET_REVENUE_KPIS,
+    "customer_region_lookup": CUSTOMER_REGION_LOOKUP,
+    "category_product_rank": CATEGORY_PRODUCT_RANK,
+    "monthly_revenue_growth": MONTHLY_REVENUE_GROWTH,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "load_dim_product": LOAD_DIM_PRODUCT,
+    "load_dim_customer": LOAD_DIM_CUSTOMER,
+    "load_dim_region": LOAD_DIM_REGION,
+    "star_join_view": STAR_JOIN_VIEW,
+    "region_revenue_share": REGION_REVENUE_SHARE,
+    "segment_revenue_share": SEGMENT_REVENUE_SHARE,
 }

@@ -11,6 +11,9 @@ from orrery.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
 SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary"}
+# On the odd rows, chosen product and customer rows break the dimension rules,
+# so loading those dimensions must fail there instead of returning rows.
+REFUSED_ON_ODD = {"load_dim_product", "load_dim_customer"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -18,10 +21,18 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert_same(getattr(queries, name)(spark, sf_small), sf_small, REFERENCE_SQL[name])
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW - REFUSED_ON_ODD))
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
         else os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder")
     assert_same(getattr(queries, name)(spark, folder), folder, REFERENCE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(REFUSED_ON_ODD))
+def test_dimension_load_refuses_rule_breaking_rows(spark, data_root, name):
+    from orrery.operators.dimensions import DimensionRuleError
+
+    with pytest.raises(DimensionRuleError):
+        getattr(queries, name)(spark, os.path.join(data_root, "odd")).collect()
