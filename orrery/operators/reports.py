@@ -104,6 +104,40 @@ def quarterly_performance(facts: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_continent(facts: DataFrame, regions: DataFrame) -> DataFrame:
+    """``continent, revenue, orders, regions``; revenue descending, continent ascending.
+
+    Facts are reduced to one row per region before the (tiny) region
+    dimension is joined; a region's continent is that of its first sheet row.
+    """
+    per_region = facts.groupBy("region_name").agg(
+        F.sum("total_amount").alias("_revenue"), _lines(facts).alias("_lines"))
+    joined = per_region.join(regions.select("region_name", "continent"), "region_name")
+    return (
+        joined.groupBy("continent")
+        .agg(_revenue("_revenue").alias("revenue"), F.sum("_lines").cast("long").alias("orders"),
+             F.count(F.lit(1)).alias("regions"))
+        .orderBy(F.desc("revenue"), F.asc("continent"))
+    )
+
+
+def weekday_sales_profile(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """``day_of_week, is_weekend, revenue, orders, days`` with Monday first.
+
+    Facts are reduced to one row per order date, then joined to the date
+    dimension for the weekday attributes; ``days`` counts dates with sales.
+    """
+    per_day = facts.groupBy("order_date").agg(F.sum("total_amount").alias("_revenue"), _lines(facts).alias("_lines"))
+    joined = per_day.join(dates.select(F.col("full_date").alias("order_date"), "day_of_week", "is_weekend"),
+                          "order_date")
+    return (
+        joined.groupBy("day_of_week", "is_weekend")
+        .agg(_revenue("_revenue").alias("revenue"), F.sum("_lines").cast("long").alias("orders"),
+             F.count(F.lit(1)).alias("days"), F.min(F.weekday("order_date")).alias("_wd"))
+        .orderBy("_wd").drop("_wd")
+    )
+
+
 def sales_summary(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The five-way summary by year, month, region, category and segment.
 

@@ -92,6 +92,18 @@ def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
     return reports.top_customers(s.facts, s.customers, n)
 
 
+def sales_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and regions per continent."""
+    s = _star(spark, source_dir)
+    return reports.sales_by_continent(s.facts, s.regions)
+
+
+def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sale lines per weekday, with the weekend flag."""
+    s = _star(spark, source_dir)
+    return reports.weekday_sales_profile(s.facts, s.dates)
+
+
 def dashboard_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six-panel sales dashboard and its KPI footer as one long table."""
     s = _star(spark, source_dir)

@@ -335,6 +335,23 @@ SEGMENT_REVENUE_SHARE = STAR_CTES + """
 SELECT segment, total_revenue, total_revenue::DOUBLE * 100.0 / (sum(total_revenue) OVER ())::DOUBLE AS share_pct FROM r
 """
 
+SALES_BY_CONTINENT = STAR_CTES + f"""
+, dim_region AS (SELECT region_name, continent FROM (
+    SELECT regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS region_name, continent, row_no FROM region_sheet)
+  WHERE region_name IS NOT NULL AND region_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY region_name ORDER BY row_no) = 1)
+SELECT r.continent, sum(f.total_amount)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS orders,
+       count(DISTINCT f.region_name)::BIGINT AS regions
+FROM facts f JOIN dim_region r USING (region_name) GROUP BY r.continent
+"""
+
+WEEKDAY_SALES_PROFILE = STAR_CTES + """
+SELECT dayname(order_date) AS day_of_week, isodow(order_date) IN (6, 7) AS is_weekend,
+       sum(total_amount)::DECIMAL(22,2) AS revenue, count(*)::BIGINT AS orders,
+       count(DISTINCT order_date)::BIGINT AS days
+FROM facts GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -371,4 +388,6 @@ REFERENCE_SQL = {
     "star_join_view": STAR_JOIN_VIEW,
     "region_revenue_share": REGION_REVENUE_SHARE,
     "segment_revenue_share": SEGMENT_REVENUE_SHARE,
+    "sales_by_continent": SALES_BY_CONTINENT,
+    "weekday_sales_profile": WEEKDAY_SALES_PROFILE,
 }
