@@ -476,9 +476,9 @@ def add_dimension_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 def export_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the stored facts as header CSV files and read them back as text."""
+    """Write the stored facts as header CSV files into a new folder and read them back as text."""
     facts = _star(spark, source_dir).facts
-    out = scratch_dir(spark, "sales-csv")
+    out = scratch_dir(spark, "sales-csv") + "/facts"
     files.write_facts_csv(facts, out)
     return files.read_csv_text(spark, out)
 
@@ -486,6 +486,6 @@ def export_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_customers_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the customer dimension as JSON records keeping nulls and read them back."""
     rows = _star(spark, source_dir).dimension_rows(dims.CUSTOMER)
-    out = scratch_dir(spark, "customers-json")
+    out = scratch_dir(spark, "customers-json") + "/customers"
     files.write_json_records(rows, out)
     return files.read_customer_json(spark, out)

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the load rules and the reports.
+"""The load rules and the reports stated as plain SQL (DuckDB dialect).
 
-Each constant states, in plain SQL over the source tables registered as
-views (``sales_feed``, ``customer_feed``, ``product_feed``, ``region_sheet``),
-what the Spark job of the same name returns. The tests run both and compare
-them; the SQL is an independent statement of the rules, not a second engine.
+Each constant states, in SQL over the source tables registered as views
+(``sales_feed``, ``customer_feed``, ``product_feed``, ``region_sheet``), what
+the Spark job of the same name returns. The tests run both and compare them;
+the SQL is an independent statement of the rules, not a second engine.
 """
 
 from __future__ import annotations
@@ -352,7 +352,7 @@ SELECT dayname(order_date) AS day_of_week, isodow(order_date) IN (6, 7) AS is_we
 FROM facts GROUP BY 1, 2
 """
 
-REFERENCE_SQL = {
+SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
     "sales_by_region": SALES_BY_REGION,

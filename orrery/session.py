@@ -79,6 +79,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     lineage; the files live in shared storage, so a lost executor does not
     lose them.
     """
-    path = scratch_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    path = scratch_dir(df.sparkSession, label) + "/data"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -17,6 +17,7 @@ ARRIVED = dt.datetime(2024, 4, 5, 2, 0)
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up regions, catalog, customers and sale lines for the test.
     regions = spark.createDataFrame([
         ("North America", "USA", "North America", 2), ("North America", "Canada", "North America", 3),
         ("Europe West", "UK", "Europe", 4), ("Europe West", "France", "Europe", 5),

@@ -6,6 +6,7 @@ import pytest
 
 from orrery.operators.regions import AliasMap, normalize_region_labels
 
+# A made-up region sheet for the test.
 SHEET = [
     ("North America", "USA", "North America", 2), ("North America", "Canada", "North America", 3),
     ("Europe West", "UK", "Europe", 4), ("Europe West", "France", "Europe", 5),

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns."""
+"""Every job with a plain SQL statement returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from orrery.plans import queries
-from orrery.plans.reference_sql import REFERENCE_SQL
+from orrery.plans.sql_statements import SQL_BY_JOB
 from tests.compare import assert_same
 
 SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary"}
@@ -16,18 +16,18 @@ SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales",
 REFUSED_ON_ODD = {"load_dim_product", "load_dim_customer"}
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sf_small, name):
-    assert_same(getattr(queries, name)(spark, sf_small), sf_small, REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(SQL_BY_JOB))
+def test_matches_sql(spark, sf_small, name):
+    assert_same(getattr(queries, name)(spark, sf_small), sf_small, SQL_BY_JOB[name])
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW - REFUSED_ON_ODD))
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+@pytest.mark.parametrize("name", sorted(set(SQL_BY_JOB) - SLOW - REFUSED_ON_ODD))
+def test_matches_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
         else os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder")
-    assert_same(getattr(queries, name)(spark, folder), folder, REFERENCE_SQL[name])
+    assert_same(getattr(queries, name)(spark, folder), folder, SQL_BY_JOB[name])
 
 
 @pytest.mark.parametrize("name", sorted(REFUSED_ON_ODD))
