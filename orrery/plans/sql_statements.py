@@ -352,6 +352,77 @@ SELECT dayname(order_date) AS day_of_week, isodow(order_date) IN (6, 7) AS is_we
 FROM facts GROUP BY 1, 2
 """
 
+_PANELS = """
+, cat AS (SELECT p.category AS label, sum(f.total_amount)::DECIMAL(22,2) AS v
+          FROM facts f JOIN dim_product p USING (product_id) GROUP BY p.category),
+mon AS (SELECT year(order_date) AS y, month(order_date) AS m, sum(total_amount)::DECIMAL(22,2) AS v
+        FROM facts GROUP BY 1, 2),
+reg AS (SELECT region_name AS label, sum(total_amount)::DECIMAL(22,2) AS v FROM facts GROUP BY region_name),
+prod AS (SELECT p.product_name AS label, sum(f.total_amount)::DECIMAL(22,2) AS v
+         FROM facts f JOIN dim_product p USING (product_id) GROUP BY p.product_name),
+seg AS (SELECT c.segment AS label, sum(f.total_amount)::DECIMAL(22,2) AS v
+        FROM facts f JOIN dim_customer c USING (customer_id) GROUP BY c.segment),
+qtr AS (SELECT year(order_date) AS y, quarter(order_date) AS q, sum(total_amount)::DECIMAL(22,2) AS v
+        FROM facts GROUP BY 1, 2),
+kpi AS (SELECT coalesce(sum(total_amount), 0)::DECIMAL(22,2) AS total,
+               count(DISTINCT (year(order_date), month(order_date))) AS months FROM facts)
+"""
+
+
+def _panel_union(top_n: int, with_footer: bool) -> str:
+    parts = [
+        "SELECT 'category' AS panel, row_number() OVER (ORDER BY v DESC, label)::INTEGER AS position, label, "
+        "v::DOUBLE AS value FROM cat",
+        "SELECT 'monthly', row_number() OVER (ORDER BY y, m)::INTEGER, printf('%d-%02d', y, m), v::DOUBLE FROM mon",
+        "SELECT 'region', row_number() OVER (ORDER BY v DESC, label)::INTEGER, label, v::DOUBLE FROM reg",
+        f"SELECT 'top_products', position, label, value FROM (SELECT row_number() OVER (ORDER BY v DESC, label)"
+        f"::INTEGER AS position, label, v::DOUBLE AS value FROM prod) WHERE position <= {top_n}",
+    ]
+    if with_footer:
+        parts += [
+            "SELECT 'segment', row_number() OVER (ORDER BY v DESC, label NULLS FIRST)::INTEGER, label, v::DOUBLE "
+            "FROM seg",
+            "SELECT 'quarterly', row_number() OVER (ORDER BY y, q)::INTEGER, printf('%d-Q%d', y, q), v::DOUBLE FROM qtr",
+            "SELECT 'kpi', 1, 'total_revenue', total::DOUBLE FROM kpi",
+            "SELECT 'kpi', 2, 'avg_monthly_revenue', CASE WHEN months > 0 THEN total::DOUBLE / months END FROM kpi",
+        ]
+    return "\nUNION ALL ".join(parts)
+
+
+DASHBOARD_DATASET = STAR_CTES + _PANELS + _panel_union(10, True)
+
+KPI_DATASET = STAR_CTES + _PANELS + _panel_union(5, False)
+
+CHECK_UNIQUE_KEYS = f"""
+SELECT 'sales_feed' AS table_name, sale_id AS key_value, count(*)::BIGINT AS occurrences,
+       count(DISTINCT (sale_id, order_date, customer_id, product_id, region, quantity, unit_price, discount))::BIGINT
+         AS versions
+FROM sales_feed WHERE sale_id IS NOT NULL GROUP BY sale_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'customer_feed', customer_id, count(*)::BIGINT,
+       count(DISTINCT (customer_id, customer_name, segment, country, city))::BIGINT
+FROM customer_feed WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'product_feed', product_id, count(*)::BIGINT,
+       count(DISTINCT (product_id, product_name, category, subcategory, unit_price, brand))::BIGINT
+FROM product_feed WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'region_sheet', k, count(*)::BIGINT, count(DISTINCT (region_name, country, continent))::BIGINT
+FROM (SELECT regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS k, * FROM region_sheet)
+WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2
+"""
+
+SALE_VERSION_CONFLICTS = STAR_CTES + """
+, conflicts AS (
+  SELECT sale_id,
+         count(DISTINCT (sale_id, order_date, customer_id, product_id, region, quantity, unit_price, discount))::BIGINT
+           AS versions,
+         count(DISTINCT load_file)::BIGINT AS files, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+  FROM sales_feed GROUP BY sale_id)
+SELECT c.sale_id, c.versions, c.files, c.first_arrival, c.last_arrival, f.load_file AS kept_file
+FROM conflicts c LEFT JOIN facts f ON f.order_id = c.sale_id WHERE c.versions >= 2
+"""
+
 SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -390,4 +461,8 @@ SQL_BY_JOB = {
     "segment_revenue_share": SEGMENT_REVENUE_SHARE,
     "sales_by_continent": SALES_BY_CONTINENT,
     "weekday_sales_profile": WEEKDAY_SALES_PROFILE,
+    "dashboard_dataset": DASHBOARD_DATASET,
+    "kpi_dataset": KPI_DATASET,
+    "check_unique_keys": CHECK_UNIQUE_KEYS,
+    "sale_version_conflicts": SALE_VERSION_CONFLICTS,
 }
