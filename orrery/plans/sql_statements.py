@@ -423,6 +423,32 @@ SELECT c.sale_id, c.versions, c.files, c.first_arrival, c.last_arrival, f.load_f
 FROM conflicts c LEFT JOIN facts f ON f.order_id = c.sale_id WHERE c.versions >= 2
 """
 
+CHECK_FOREIGN_KEYS = STAR_CTES + """
+SELECT 'product' AS dimension, product_id AS value, count(*)::BIGINT AS line_count FROM sales_feed
+WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL)
+GROUP BY product_id
+UNION ALL
+SELECT 'customer', customer_id, count(*)::BIGINT FROM sales_feed
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customer_feed)
+GROUP BY customer_id
+UNION ALL
+SELECT 'region', s.region, count(*)::BIGINT FROM sales_feed s LEFT JOIN resolved r ON r.raw = s.region
+WHERE r.region_name IS NULL OR r.region_name NOT IN (SELECT name FROM sheet_names)
+GROUP BY s.region
+"""
+
+CHECK_RANGES = STAR_CTES + """
+, q AS (SELECT q, p, try_cast(discount AS DECIMAL(4,2)) AS d FROM parsed)
+SELECT 'product_price_min' AS rule,
+       (SELECT count(*) FROM (SELECT unit_price FROM product_feed
+          QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_file, record_no) = 1)
+        WHERE try_cast(unit_price AS DECIMAL(18,6)) < 0)::BIGINT AS violations
+UNION ALL SELECT 'quantity_min', count(*) FILTER (WHERE q <= 0)::BIGINT FROM q
+UNION ALL SELECT 'price_min', count(*) FILTER (WHERE p < 0)::BIGINT FROM q
+UNION ALL SELECT 'discount_range', count(*) FILTER (WHERE d < 0 OR d > 1)::BIGINT FROM q
+UNION ALL SELECT 'total_min', count(*) FILTER (WHERE q * p < 0)::BIGINT FROM q
+"""
+
 SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -465,4 +491,6 @@ SQL_BY_JOB = {
     "kpi_dataset": KPI_DATASET,
     "check_unique_keys": CHECK_UNIQUE_KEYS,
     "sale_version_conflicts": SALE_VERSION_CONFLICTS,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "check_ranges": CHECK_RANGES,
 }
