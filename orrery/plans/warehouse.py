@@ -285,9 +285,13 @@ class Warehouse:
         line checks run once, and a lost executor re-reads the staged files
         instead of recomputing the checks. Returns the rows and the table's
         name, which the caller drops once the lines are stored.
+
+        The lines are partitioned by whether they were rejected, so the fact
+        pass reads only accepted lines and the reject pass only rejected ones.
         """
         name = f"{self.db}.staged_{label}_{uuid.uuid4().hex[:8]}"
-        df.write.format("parquet").mode("errorifexists").saveAsTable(name)
+        df.withColumn("rejected", F.col("reject_reason").isNotNull()).write.format("parquet") \
+            .mode("errorifexists").partitionBy("rejected").saveAsTable(name)
         return self.spark.table(name), name
 
     def unstage(self, name: str) -> None:
@@ -316,15 +320,17 @@ class Warehouse:
 
         counts = lines.agg(F.count_if(F.col("reject_reason").isNull()).alias("ok"),
                            F.count_if(F.col("reject_reason").isNotNull()).alias("bad")).first()
+        accepted = lines.where(~F.col("rejected")) if "rejected" in lines.columns else lines
         if dedupe:
-            facts = first_accepted_per_order(lines)
+            facts = first_accepted_per_order(accepted)
             if self.exists("fact_sales"):
                 stored = self.table("fact_sales").select("order_id")
                 facts = facts.join(stored, "order_id", "left_anti")
         else:
-            facts = accepted_facts(lines)
+            facts = accepted_facts(accepted)
         self.write_facts(self.keyed_facts(facts), load_ts)
-        rejects = rejected_lines(lines, keep=("arrived_at",)).withColumn(
+        refused = lines.where(F.col("rejected")) if "rejected" in lines.columns else lines
+        rejects = rejected_lines(refused, keep=("arrived_at",)).withColumn(
             "rejected_at", F.lit(load_ts).cast("timestamp"))
         if self.exists("sales_rejects"):
             stored_files = self.table("sales_rejects").select("load_file").distinct()
