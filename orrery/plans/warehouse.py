@@ -23,19 +23,23 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.labels import date_key, year_month_label
 from orrery.operators import dimensions as dims
 from orrery.operators.facts import (
     FACT_COLUMNS,
-    Lookups,
     RAW_SALES_COLUMNS,
+    Lookups,
+    accepted_facts,
     evaluate_lines,
+    first_accepted_per_order,
+    rejected_lines,
 )
 from orrery.operators.regions import AliasMap
 from orrery.operators.reports import monthly_summary
+from orrery.plans.star import Conformed
 from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, Sources
 
 TABLE_COMMENTS = {
@@ -174,7 +178,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ dimensions
 
-    def load_dimensions(self, conformed: "Conformed", load_ts: dt.datetime,
+    def load_dimensions(self, conformed: Conformed, load_ts: dt.datetime,
                         only: tuple[str, ...] | None = None) -> dict[str, int]:
         """Insert unseen members into the dimensions (all four, or those named in ``only``).
 
@@ -304,8 +308,6 @@ class Warehouse:
         Lines are checked against this run's product catalog, as the
         original load does; every passing line is appended, repeats included.
         """
-        from orrery.plans.star import Conformed
-
         require_columns(sources)
         conformed = Conformed(sources)
         inserted = self.load_dimensions(conformed, load_ts)
@@ -316,8 +318,6 @@ class Warehouse:
         return LoadReport(inserted, loaded, rejected)
 
     def _store_lines(self, lines: DataFrame, load_ts: dt.datetime, dedupe: bool) -> tuple[int, int]:
-        from orrery.operators.facts import accepted_facts, first_accepted_per_order, rejected_lines
-
         counts = lines.agg(F.count_if(F.col("reject_reason").isNull()).alias("ok"),
                            F.count_if(F.col("reject_reason").isNotNull()).alias("bad")).first()
         accepted = lines.where(~F.col("rejected")) if "rejected" in lines.columns else lines
@@ -401,8 +401,6 @@ class Warehouse:
         resuming after a stop neither loses nor repeats a file. Returns the
         number of files loaded.
         """
-        from orrery.plans.star import Conformed
-
         require_columns(sources)
         conformed = Conformed(sources)
         self.load_dimensions(conformed, load_ts)
@@ -492,8 +490,6 @@ class Warehouse:
         There is one row per landed file, so a single ordered window over the
         file list is small by construction.
         """
-        from pyspark.sql import Window
-
         w = Window.orderBy("_arrival", "load_file")
         return files.withColumn("load_file_key", (F.lit(start) + F.row_number().over(w)).cast("long"))
 
