@@ -35,7 +35,7 @@ from orrery.functions.parse import (
     parse_quantity,
     round_cents,
 )
-from orrery.operators.regions import AliasMap
+from orrery.operators.regions import AliasMap, JoinedAliases
 
 REJECT_REASONS = (
     "bad_date",
@@ -65,7 +65,7 @@ class Lookups:
 
     product_ids: DataFrame  # one column: product_id, distinct
     customer_ids: DataFrame  # one column: customer_id, distinct
-    aliases: AliasMap
+    aliases: AliasMap | JoinedAliases
 
 
 def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
@@ -87,7 +87,7 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
     (one account holds a tenth of the lines) adaptive execution splits.
     """
     base = sales.select(*RAW_SALES_COLUMNS, *[c for c in keep if c not in RAW_SALES_COLUMNS])
-    parsed = lookups.aliases.resolve_into(base, "region", "_region", title_fallback=False)
+    parsed = lookups.aliases.annotate(base, "region", "_region", loads="_region_loads", title_fallback=False)
     kp = _known(lookups.product_ids, "product_id", "_kp")
     kc = _known(lookups.customer_ids, "customer_id", "_kc")
     joined = parsed.join(kp, parsed["product_id"] == kp["_kp_id"], "left") \
@@ -109,13 +109,13 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
         F.when(F.col("_date").isNull(), F.lit("bad_date"))
         .when(~F.col("_known_product"), F.lit("unknown_product"))
         .when(~F.col("_known_customer"), F.lit("unknown_customer"))
-        .when(~lookups.aliases.is_region(F.col("_region")), F.lit("unknown_region"))
+        .when(~F.col("_region_loads"), F.lit("unknown_region"))
         .when(qty.isNull() | (qty <= 0), F.lit("bad_quantity"))
         .when(~price_ok, F.lit("bad_price"))
         .when(disc.isNull() | (disc < 0) | (disc > 1), F.lit("bad_discount"))
         .when(~fits_cents(total, TOTAL_LIMIT), F.lit("bad_total"))
     )
-    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer")]
+    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer", "_region_loads")]
     return converted.select(*cols, reason.alias("reject_reason"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orrery.functions.parse import PRICE_LIMIT, fits_cents, parse_order_date, parse_price, parse_quantity
 from orrery.functions.text import longer_than, strip_unicode
 from orrery.operators.keys import first_per_key
-from orrery.operators.regions import AliasMap
+from orrery.operators.regions import AliasMap, JoinedAliases
 
 
 def _unpivot_counts(df: DataFrame, labelled: list[tuple[tuple[str, ...], Column]], names: tuple[str, ...],
@@ -117,7 +117,7 @@ def check_unique_keys(sales: DataFrame, customers: DataFrame, products: DataFram
 
 
 def check_foreign_keys(sales: DataFrame, product_ids: DataFrame, customer_ids: DataFrame,
-                       aliases: AliasMap) -> DataFrame:
+                       aliases: AliasMap | JoinedAliases) -> DataFrame:
     """Unmatched product, customer and region references of the sale lines.
 
     Lines are first reduced to distinct referenced values with their line
@@ -129,11 +129,11 @@ def check_foreign_keys(sales: DataFrame, product_ids: DataFrame, customer_ids: D
         return counts.join(known, "value", "left_anti").select(F.lit(dim).alias("dimension"), "value", "line_count")
 
     labels = sales.groupBy(F.col("region").alias("value")).agg(F.count(F.lit(1)).alias("line_count"))
-    resolved = aliases.resolve_into(labels, "value", "_r", title_fallback=False)
+    resolved = aliases.annotate(labels, "value", "_r", title_fallback=False)
     # An anti join against the region names, rather than a filter: a filter on
     # the label would be pushed below the aggregate and resolve every line.
-    names = sales.sparkSession.createDataFrame([(n,) for n in aliases.region_names], "_r string")
-    region = resolved.join(F.broadcast(names), "_r", "left_anti").select(
+    names = aliases.names_table(sales.sparkSession).select(F.col("name").alias("_r"))
+    region = resolved.join(names, "_r", "left_anti").select(
         F.lit("region").alias("dimension"), "value", "line_count"
     )
     return unmatched("product_id", product_ids, "product").unionByName(

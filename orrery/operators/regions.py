@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.text import strip_unicode, title_case
@@ -47,8 +47,8 @@ REGION_ALIASES = (
     ("europe middle east africa", "Europe Middle East Africa"),
 )
 
-# An alias map is compiled into one CASE expression per label; beyond this
-# many entries that expression would become unwieldy.
+# Up to this many entries an alias map is compiled into one CASE expression per
+# label; a larger map is matched with joins instead (see resolve_by_join).
 MAX_ALIAS_ENTRIES = 512
 
 
@@ -73,10 +73,7 @@ class AliasMap:
         )
         rows = names.orderBy("first_row", "name").limit(MAX_ALIAS_ENTRIES + 1).collect()
         if len(rows) + len(REGION_ALIASES) > MAX_ALIAS_ENTRIES:
-            raise ValueError(
-                f"the region sheet holds over {MAX_ALIAS_ENTRIES - len(REGION_ALIASES)} region names; "
-                "an alias map that large cannot be compiled into one expression"
-            )
+            raise AliasMapTooLarge(alias_table(regions))
         return cls.build([r["name"] for r in rows])
 
     @classmethod
@@ -142,8 +139,60 @@ class AliasMap:
         """True when a resolved label is one of the region names (null is False)."""
         return F.coalesce(resolved.isin(*self.region_names), F.lit(False))
 
+    def annotate(self, df: DataFrame, label: str, resolved: str, loads: str | None = None,
+                 kind: str | None = None, title_fallback: bool = True) -> DataFrame:
+        """Add the resolution of ``label`` and, optionally, whether it names a region."""
+        out = self.resolve_into(df, label, resolved, kind, title_fallback)
+        return out.withColumn(loads, self.is_region(F.col(resolved))) if loads else out
+
+    def names_table(self, spark: SparkSession) -> DataFrame:
+        """The region names as a one-column table ``name``."""
+        return F.broadcast(spark.createDataFrame([(n,) for n in self.region_names], "name string"))
+
+
+class JoinedAliases:
+    """An alias map too large to compile, matched with joins on distinct labels.
+
+    Same interface as :class:`AliasMap`: each call reduces its input to
+    distinct labels (a partial aggregate), resolves those with
+    :func:`resolve_by_join`, and joins the answers back on the label, which
+    adaptive execution broadcasts when the label list is small.
+    """
+
+    def __init__(self, regions: DataFrame):
+        self.table = alias_table(regions)
+        self.names = (regions.select(strip_unicode(F.col("region_name")).alias("name"))
+                      .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
 
-def normalize_region_labels(sales: DataFrame, aliases: AliasMap) -> DataFrame:
+    def annotate(self, df: DataFrame, label: str, resolved: str, loads: str | None = None,
+                 kind: str | None = None, title_fallback: bool = True) -> DataFrame:
+        labels = df.select(F.col(label).alias("_label")).distinct()
+        answers = resolve_by_join(labels, "_label", self.table)
+        answers = answers.join(self.names.select(F.col("name").alias("resolved"), F.lit(True).alias("_named")),
+                               "resolved", "left")
+        cols = [F.col("_label"),
+                (F.col("resolved") if title_fallback
+                 else F.when(F.col("match_kind").isin("exact", "partial"), F.col("resolved"))).alias(resolved)]
+        if kind:
+            cols.append(F.col("match_kind").alias(kind))
+        if loads:
+            cols.append(F.coalesce(F.col("_named"), F.lit(False)).alias(loads))
+        answers = answers.select(*cols)
+        return df.join(answers, df[label].eqNullSafe(answers["_label"]), "left").drop("_label")
+
+    def names_table(self, spark: SparkSession) -> DataFrame:
+        return self.names
+
+
+def region_resolver(regions: DataFrame) -> "AliasMap | JoinedAliases":
+    """The compiled alias map when it is small enough, else the join-based one."""
+    try:
+        return AliasMap.from_region_sheet(regions)
+    except AliasMapTooLarge:
+        return JoinedAliases(regions)
+
+
+def normalize_region_labels(sales: DataFrame, aliases: "AliasMap | JoinedAliases") -> DataFrame:
     """One row per distinct raw region label of the sales lines (null included):
     its resolution, how it matched, whether it loads, and how many lines carry it.
 
@@ -151,7 +200,80 @@ def normalize_region_labels(sales: DataFrame, aliases: AliasMap) -> DataFrame:
     the shuffle), so the matching runs once per label, not per line.
     """
     labels = sales.groupBy(F.col("region").alias("raw_label")).agg(F.count(F.lit(1)).alias("line_count"))
-    resolved = aliases.resolve_into(labels, "raw_label", "resolved", "match_kind")
-    return resolved.select(
-        "raw_label", "resolved", "match_kind", aliases.is_region(F.col("resolved")).alias("loads"), "line_count"
+    resolved = aliases.annotate(labels, "raw_label", "resolved", loads="loads", kind="match_kind")
+    return resolved.select("raw_label", "resolved", "match_kind", "loads", "line_count")
+
+
+class AliasMapTooLarge(Exception):
+    """Raised by :meth:`AliasMap.from_region_sheet` for a map too large to compile;
+    carries the map as a table for :func:`resolve_by_join`."""
+
+    def __init__(self, table: DataFrame):
+        super().__init__("alias map too large to compile into one expression")
+        self.table = table
+
+
+def alias_table(regions: DataFrame) -> DataFrame:
+    """The alias map as a table ``(key, value, priority)``, built on the cluster.
+
+    Same rules as :meth:`AliasMap.build`: the fixed aliases first, then each
+    stripped region name under its lower-cased key, overriding a fixed alias's
+    value in place or appended in sheet row order (the last spelling of a
+    lower-cased key wins its value, the first its place).
+    """
+    spark = regions.sparkSession
+    fixed: dict[str, tuple[str, int]] = {}
+    for i, (key, value) in enumerate(REGION_ALIASES):
+        fixed[key] = (value, fixed[key][1] if key in fixed else i)
+    base = spark.createDataFrame([(k, v, p) for k, (v, p) in fixed.items()], "key string, value string, priority long")
+    names = (
+        regions.select(strip_unicode(F.col("region_name")).alias("name"), "row_no")
+        .where(F.col("name").isNotNull() & (F.col("name") != ""))
+        .groupBy("name").agg(F.min("row_no").alias("first_row"))
+        .groupBy(F.lower("name").alias("key"))
+        .agg(F.max_by("name", "first_row").alias("name"), F.min("first_row").alias("first_row"))
+    )
+    return base.join(names, "key", "full").select(
+        "key",
+        F.coalesce(F.col("name"), F.col("value")).alias("value"),
+        F.coalesce(F.col("priority"), F.lit(1 << 40) + F.col("first_row")).alias("priority"),
+    )
+
+
+def resolve_by_join(labels: DataFrame, label: str, aliases: DataFrame) -> DataFrame:
+    """Resolve distinct labels against an alias table of any size, using equi-joins only.
+
+    Adds ``resolved`` and ``match_kind`` to ``labels`` (one row per distinct
+    label). A key contains the label exactly when the label is one of the
+    key's substrings, and the label contains a key exactly when one of the
+    label's substrings of that key's length equals it; both are equi-joins on
+    generated substrings. Keys are short, and a label only yields substrings
+    of the lengths that keys have, so the work grows linearly with the label.
+    """
+    norm = labels.select(label, F.lower(strip_unicode(F.col(label))).alias("_s"))
+    keyed = aliases.select("key", "value", "priority")
+    exact = norm.join(keyed, norm["_s"] == keyed["key"]).groupBy(label).agg(
+        F.min_by("value", "priority").alias("_exact"))
+    key_subs = keyed.select(
+        "value", "priority",
+        F.explode(F.expr("flatten(transform(sequence(0, length(key)), i -> "
+                         "transform(sequence(i, length(key)), j -> substring(key, i + 1, j - i))))")).alias("_sub"))
+    in_key = norm.join(key_subs, norm["_s"] == key_subs["_sub"]).select(label, "value", "priority")
+    lengths = sorted(r["n"] for r in keyed.select(F.length("key").alias("n")).distinct().collect())
+    length_array = "array(" + ", ".join(str(n) for n in lengths) + ")"
+    label_subs = norm.select(label, F.explode(F.expr(
+        f"flatten(transform(filter({length_array}, n -> n <= length(_s)), "
+        "n -> transform(sequence(1, length(_s) - n + 1), i -> substring(_s, i, n))))")).alias("_sub"))
+    in_label = label_subs.join(keyed, label_subs["_sub"] == keyed["key"]).select(label, "value", "priority")
+    partial = in_key.unionByName(in_label).groupBy(label).agg(F.min_by("value", "priority").alias("_partial"))
+    joined = norm.join(exact, label, "left").join(partial, label, "left")
+    raw = F.col(label)
+    missing = raw.isNull() | (raw == F.lit(""))
+    e, p = F.col("_exact"), F.col("_partial")
+    return joined.select(
+        label,
+        F.when(missing, F.lit(None).cast("string")).when(e.isNotNull(), e).when(p.isNotNull(), p)
+        .otherwise(title_case(F.col("_s"))).alias("resolved"),
+        F.when(missing, F.lit(None).cast("string")).when(e.isNotNull(), F.lit("exact"))
+        .when(p.isNotNull(), F.lit("partial")).otherwise(F.lit("none")).alias("match_kind"),
     )

@@ -24,7 +24,7 @@ from orrery.operators.facts import (
     first_accepted_per_order,
     rejected_lines,
 )
-from orrery.operators.regions import AliasMap
+from orrery.operators.regions import AliasMap, JoinedAliases, region_resolver
 from orrery.sources.tables import Sources
 
 
@@ -35,8 +35,8 @@ class Conformed:
     sources: Sources
 
     @cached_property
-    def aliases(self) -> AliasMap:
-        return AliasMap.from_region_sheet(self.sources.regions)
+    def aliases(self) -> AliasMap | JoinedAliases:
+        return region_resolver(self.sources.regions)
 
     @cached_property
     def products(self) -> DataFrame:

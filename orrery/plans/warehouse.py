@@ -37,7 +37,7 @@ from orrery.operators.facts import (
     first_accepted_per_order,
     rejected_lines,
 )
-from orrery.operators.regions import AliasMap
+from orrery.operators.regions import AliasMap, JoinedAliases
 from orrery.operators.reports import monthly_summary
 from orrery.plans.star import Conformed
 from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, Sources
@@ -417,7 +417,7 @@ class Warehouse:
             self.refresh_monthly_sales(touched)
         return len(pending)
 
-    def stored_lookups(self, aliases: AliasMap) -> Lookups:
+    def stored_lookups(self, aliases: AliasMap | JoinedAliases) -> Lookups:
         return Lookups(
             product_ids=self.table("dim_product").select("product_id"),
             customer_ids=self.table("dim_customer").select("customer_id"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from orrery.operators import reports
-from orrery.operators.regions import AliasMap, normalize_region_labels
+from orrery.operators.regions import AliasMap, JoinedAliases, normalize_region_labels
 from orrery.plans.star import Conformed
 from orrery.sources.tables import Sources
 
@@ -71,3 +72,31 @@ def test_reports_agree_on_total_revenue(spark, sf_small):
 def test_loaded_plus_rejected_is_every_line(spark, sf_small):
     s = Conformed(Sources.from_folder(spark, sf_small))
     assert s.full_load_facts.count() + s.rejects.count() == s.sources.sales.count()
+
+
+@pytest.fixture(scope="module")
+def joined(spark):
+    sheet = spark.createDataFrame([(n, "X", "Y", i + 2) for i, n in enumerate(NAMES)],
+                                  "region_name string, country string, continent string, row_no bigint")
+    return JoinedAliases(sheet)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(labels, min_size=1, max_size=30))
+def test_join_based_matching_matches_brute_force(spark, joined, batch):
+    sales = spark.createDataFrame([(x,) for x in batch], "region string")
+    got = {r["raw_label"]: (r["resolved"], r["match_kind"]) for r in normalize_region_labels(sales, joined).collect()}
+    for label in set(batch):
+        assert got[label] == brute_force(label), label
+
+
+def test_join_based_matching_gives_the_same_facts(spark, sf_small):
+    from orrery.operators.quality import check_foreign_keys
+
+    inline = Conformed(Sources.from_folder(spark, sf_small))
+    by_join = Conformed(Sources.from_folder(spark, sf_small))
+    by_join.__dict__["aliases"] = JoinedAliases(by_join.sources.regions)
+    assert sorted(map(tuple, inline.facts.collect())) == sorted(map(tuple, by_join.facts.collect()))
+    refs = [sorted(map(tuple, check_foreign_keys(c.sources.sales, c.lookups.product_ids, c.lookups.customer_ids,
+                                                  c.aliases).collect()), key=repr) for c in (inline, by_join)]
+    assert refs[0] == refs[1]
