@@ -73,7 +73,7 @@ class AliasMap:
         )
         rows = names.orderBy("first_row", "name").limit(MAX_ALIAS_ENTRIES + 1).collect()
         if len(rows) + len(REGION_ALIASES) > MAX_ALIAS_ENTRIES:
-            raise AliasMapTooLarge(alias_table(regions))
+            raise AliasMapTooLarge(f"over {MAX_ALIAS_ENTRIES} alias entries")
         return cls.build([r["name"] for r in rows])
 
     @classmethod
@@ -206,11 +206,7 @@ def normalize_region_labels(sales: DataFrame, aliases: "AliasMap | JoinedAliases
 
 class AliasMapTooLarge(Exception):
     """Raised by :meth:`AliasMap.from_region_sheet` for a map too large to compile;
-    carries the map as a table for :func:`resolve_by_join`."""
-
-    def __init__(self, table: DataFrame):
-        super().__init__("alias map too large to compile into one expression")
-        self.table = table
+    :func:`region_resolver` then matches with :class:`JoinedAliases`."""
 
 
 def alias_table(regions: DataFrame) -> DataFrame:

@@ -100,3 +100,19 @@ def test_join_based_matching_gives_the_same_facts(spark, sf_small):
     refs = [sorted(map(tuple, check_foreign_keys(c.sources.sales, c.lookups.product_ids, c.lookups.customer_ids,
                                                   c.aliases).collect()), key=repr) for c in (inline, by_join)]
     assert refs[0] == refs[1]
+
+
+def test_large_sheet_switches_to_join_matching(spark):
+    from orrery.operators.regions import region_resolver
+
+    # Made-up sheet with more region names than the compiled map holds.
+    sheet = spark.createDataFrame([(f"Region {i}", "X", "Y", i + 2) for i in range(600)],
+                                  "region_name string, country string, continent string, row_no bigint")
+    resolver = region_resolver(sheet)
+    assert isinstance(resolver, JoinedAliases)
+    sales = spark.createDataFrame([("region 7",), ("  REGION 599 ",), ("apj",), ("zz",)], "region string")
+    got = {r["raw_label"]: (r["resolved"], r["loads"]) for r in normalize_region_labels(sales, resolver).collect()}
+    assert got["region 7"] == ("Region 7", True)
+    assert got["  REGION 599 "] == ("Region 599", True)
+    assert got["apj"] == ("Asia Pacific", False)
+    assert got["zz"] == ("Zz", False)
