@@ -1,0 +1 @@
+"""Column expressions: text cleanup, source parsing, period labels."""

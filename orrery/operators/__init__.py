@@ -1,0 +1 @@
+"""Operators on DataFrames: matching, dimensions, load rules, reports, analyses and checks."""

@@ -1,0 +1 @@
+"""Landed sources as tables, file readers and writers, and JDBC access."""

@@ -1,0 +1 @@
+"""Structured Streaming load of landed sales files."""
