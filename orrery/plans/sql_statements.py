@@ -449,6 +449,24 @@ UNION ALL SELECT 'discount_range', count(*) FILTER (WHERE d < 0 OR d > 1)::BIGIN
 UNION ALL SELECT 'total_min', count(*) FILTER (WHERE q * p < 0)::BIGINT FROM q
 """
 
+BUILD_DATE_DIMENSION = STAR_CTES + """
+, days AS (SELECT DISTINCT d FROM parsed WHERE d IS NOT NULL)
+SELECT (year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_key, d AS full_date, day(d)::INTEGER AS day,
+       month(d)::INTEGER AS month, year(d)::INTEGER AS year, quarter(d)::INTEGER AS quarter,
+       dayname(d) AS day_of_week, isodow(d) IN (6, 7) AS is_weekend
+FROM days
+"""
+
+WAREHOUSE_FULL_LOAD = STAR_CTES + f"""
+SELECT 'dim_product' AS table_name, count(*)::BIGINT AS row_count FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*)::BIGINT FROM dim_customer
+UNION ALL SELECT 'dim_region', count(*)::BIGINT FROM sheet_names
+UNION ALL SELECT 'dim_date', count(DISTINCT d)::BIGINT FROM parsed
+UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM facts_full
+UNION ALL SELECT 'sales_rejects', count(*)::BIGINT FROM evaluated WHERE reject_reason IS NOT NULL
+UNION ALL SELECT 'monthly_sales', count(DISTINCT (year(order_date), month(order_date)))::BIGINT FROM facts_full
+"""
+
 SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -493,4 +511,6 @@ SQL_BY_JOB = {
     "sale_version_conflicts": SALE_VERSION_CONFLICTS,
     "check_foreign_keys": CHECK_FOREIGN_KEYS,
     "check_ranges": CHECK_RANGES,
+    "build_date_dimension": BUILD_DATE_DIMENSION,
+    "warehouse_full_load": WAREHOUSE_FULL_LOAD,
 }

@@ -10,10 +10,11 @@ from orrery.plans import queries
 from orrery.plans.sql_statements import SQL_BY_JOB
 from tests.compare import assert_same
 
-SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary"}
+SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary",
+        "warehouse_full_load"}
 # On the odd rows, chosen product and customer rows break the dimension rules,
 # so loading those dimensions must fail there instead of returning rows.
-REFUSED_ON_ODD = {"load_dim_product", "load_dim_customer"}
+REFUSED_ON_ODD = {"load_dim_product", "load_dim_customer", "warehouse_full_load"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL_BY_JOB))
