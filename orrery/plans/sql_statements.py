@@ -467,6 +467,69 @@ UNION ALL SELECT 'sales_rejects', count(*)::BIGINT FROM evaluated WHERE reject_r
 UNION ALL SELECT 'monthly_sales', count(DISTINCT (year(order_date), month(order_date)))::BIGINT FROM facts_full
 """
 
+CHECK_TYPES_LENGTHS = STAR_CTES + """
+, t AS (SELECT *, try_cast(discount AS DECIMAL(18,6)) AS dd FROM parsed)
+SELECT 'sales_feed' AS table_name, 'order_date' AS column_name,
+       count(*) FILTER (WHERE order_date <> '' AND d IS NULL)::BIGINT AS violations FROM t
+UNION ALL SELECT 'sales_feed', 'quantity', count(*) FILTER (WHERE quantity <> '' AND q IS NULL)::BIGINT FROM t
+UNION ALL SELECT 'sales_feed', 'unit_price',
+       count(*) FILTER (WHERE unit_price <> '' AND (p IS NULL OR abs(round_even(p, 2)) >= 100000000))::BIGINT FROM t
+UNION ALL SELECT 'sales_feed', 'discount',
+       count(*) FILTER (WHERE discount <> '' AND (dd IS NULL OR abs(round_even(dd, 2)) >= 100))::BIGINT FROM t
+UNION ALL SELECT 'sales_feed', 'customer_id', count(*) FILTER (WHERE length(customer_id) > 50)::BIGINT FROM t
+UNION ALL SELECT 'sales_feed', 'product_id', count(*) FILTER (WHERE length(product_id) > 50)::BIGINT FROM t
+UNION ALL SELECT 'customer_feed', 'customer_id', count(*) FILTER (WHERE length(customer_id) > 50)::BIGINT FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'customer_name', count(*) FILTER (WHERE length(customer_name) > 200)::BIGINT
+          FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'segment', count(*) FILTER (WHERE length(segment) > 50)::BIGINT FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'country', count(*) FILTER (WHERE length(country) > 100)::BIGINT FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'city', count(*) FILTER (WHERE length(city) > 100)::BIGINT FROM customer_feed
+UNION ALL SELECT 'product_feed', 'product_id', count(*) FILTER (WHERE length(product_id) > 50)::BIGINT FROM product_feed
+UNION ALL SELECT 'product_feed', 'product_name', count(*) FILTER (WHERE length(product_name) > 200)::BIGINT
+          FROM product_feed
+UNION ALL SELECT 'product_feed', 'category', count(*) FILTER (WHERE length(category) > 100)::BIGINT FROM product_feed
+UNION ALL SELECT 'product_feed', 'subcategory', count(*) FILTER (WHERE length(subcategory) > 100)::BIGINT
+          FROM product_feed
+UNION ALL SELECT 'product_feed', 'unit_price',
+       count(*) FILTER (WHERE unit_price <> '' AND (try_cast(unit_price AS DECIMAL(18,6)) IS NULL
+         OR abs(round_even(try_cast(unit_price AS DECIMAL(18,6)), 2)) >= 100000000))::BIGINT FROM product_feed
+"""
+
+CHECK_NOT_NULL = STAR_CTES + f"""
+, chosen_product AS (SELECT * FROM product_feed
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY load_file, record_no) = 1),
+chosen_customer AS (SELECT * FROM customer_feed
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_file, record_no) = 1),
+named_region AS (SELECT CASE WHEN regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') <> ''
+                             THEN regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') END AS region_name,
+                        country, continent, row_no FROM region_sheet),
+chosen_region AS (SELECT * FROM named_region
+    QUALIFY row_number() OVER (PARTITION BY region_name ORDER BY row_no) = 1)
+SELECT 'dim_product' AS table_name, 'product_id' AS column_name,
+       count(*) FILTER (WHERE product_id IS NULL)::BIGINT AS missing FROM chosen_product
+UNION ALL SELECT 'dim_product', 'product_name', count(*) FILTER (WHERE product_name IS NULL)::BIGINT FROM chosen_product
+UNION ALL SELECT 'dim_product', 'category', count(*) FILTER (WHERE category IS NULL)::BIGINT FROM chosen_product
+UNION ALL SELECT 'dim_product', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL)::BIGINT FROM chosen_product
+UNION ALL SELECT 'dim_customer', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL)::BIGINT FROM chosen_customer
+UNION ALL SELECT 'dim_customer', 'customer_name', count(*) FILTER (WHERE customer_name IS NULL)::BIGINT
+          FROM chosen_customer
+UNION ALL SELECT 'dim_region', 'region_name', count(*) FILTER (WHERE region_name IS NULL)::BIGINT FROM chosen_region
+UNION ALL SELECT 'dim_region', 'country', count(*) FILTER (WHERE country IS NULL)::BIGINT FROM chosen_region
+UNION ALL SELECT 'dim_region', 'continent', count(*) FILTER (WHERE continent IS NULL)::BIGINT FROM chosen_region
+UNION ALL SELECT 'fact_sales', 'order_id', count(*) FILTER (WHERE sale_id IS NULL OR sale_id = '')::BIGINT FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'order_date', count(*) FILTER (WHERE order_date IS NULL OR order_date = '')::BIGINT
+          FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'product_id', count(*) FILTER (WHERE product_id IS NULL OR product_id = '')::BIGINT
+          FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL OR customer_id = '')::BIGINT
+          FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'region', count(*) FILTER (WHERE region IS NULL OR region = '')::BIGINT FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'quantity', count(*) FILTER (WHERE quantity IS NULL OR quantity = '')::BIGINT
+          FROM sales_feed
+UNION ALL SELECT 'fact_sales', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL OR unit_price = '')::BIGINT
+          FROM sales_feed
+"""
+
 SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -513,4 +576,6 @@ SQL_BY_JOB = {
     "check_ranges": CHECK_RANGES,
     "build_date_dimension": BUILD_DATE_DIMENSION,
     "warehouse_full_load": WAREHOUSE_FULL_LOAD,
+    "check_types_lengths": CHECK_TYPES_LENGTHS,
+    "check_not_null": CHECK_NOT_NULL,
 }
