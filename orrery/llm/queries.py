@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import language as lid
-from orrery.llm import mixing
+from orrery.llm import mixing, near_texts
 from orrery.llm import toxicity as tox
 
 
@@ -51,3 +51,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mixture of the sources by weight takes."""
     plan = mixing.mixture_plan(mixing.document_sizes(table(spark, folder, "documents")))
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by its smallest doc_id."""
+    return near_texts.grouped_ids(table(spark, folder, "documents"))
