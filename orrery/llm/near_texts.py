@@ -7,9 +7,11 @@ sampling draws 64 samples of a text's weighted shingles; texts that agree on
 all four samples of a band are compared. A link needs a weighted Jaccard
 similarity of the whole texts of at least the threshold.
 
-In each band, members are first compared with one of them only. Where that
-leaves a band in several groups, two more members take their turn, and then all
-pairs of texts from different groups, so no link between groups is given up.
+In each band, members are first compared with the most central of them only.
+Where that leaves a band in several groups, the samples of all its members are
+compared, block by block, and each text's likeliest partners in other groups
+are compared in full. So the work to compare texts grows with their number,
+not with the square of a group's size.
 
 Null texts count as empty. Texts without words are copies only of equal texts.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.llm.components import components
+from orrery.llm.pairing import comparable, each_block, in_blocks
 from orrery.llm.totals import summed
 from orrery.llm.words import blocks, mix, shingle_sets
 from orrery.session import materialize
@@ -33,7 +36,8 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 COUNTER_BITS = 20
 RARITY = 0.25  # how much more the rarest shingle weighs than one that all texts hold
-LEADERS = 3
+PARTNERS = 4  # other groups' texts that a text is compared with in full, for each band
+LIKELY = 41  # of 64 samples; texts of similarity 0.8 agree on 51 on average and on fewer than 41 in 1 of 1000 cases
 
 
 def rarity_weights(rows: DataFrame) -> np.ndarray:
@@ -90,19 +94,21 @@ def samples(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndar
     return out
 
 
-def band_hashes(texts: list[str], weights: np.ndarray) -> Iterator[list[int]]:
-    """The bands of each text; none for texts without words."""
+def signatures(texts: list[str], weights: np.ndarray) -> Iterator[tuple[list[int], bytes]]:
+    """The bands of each text, and 16 bits of each sample; nothing for texts without words."""
     ids, worth, bounds = weighted(texts, weights)
     filled = np.diff(bounds) > 0
     if not len(ids):
-        yield from [[]] * len(texts)
+        yield from [([], b"")] * len(texts)
         return
-    drawn = samples(ids, worth, bounds).reshape(-1, BANDS, ROWS)
+    drawn = samples(ids, worth, bounds)
+    short = iter((drawn >> np.uint64(48)).astype(np.uint16))
+    drawn = drawn.reshape(-1, BANDS, ROWS)
     bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(drawn), 1))
     for j in range(ROWS):
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + drawn[:, :, j])
     found = iter(bands.view(np.int64).tolist())
-    yield from (next(found) if has else [] for has in filled)
+    yield from ((next(found), next(short).tobytes()) if has else ([], b"") for has in filled)
 
 
 def similarities(left: list[str], right: list[str], weights: np.ndarray) -> Iterator[float]:
@@ -131,61 +137,69 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = [x for _, block in blocks(batch["text"].to_pylist()) for x in band_hashes(block, weights.value)]
+            found = [x for _, block in blocks(batch["text"].to_pylist()) for x in signatures(block, weights.value)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["key"], pa.array(bands, pa.list_(pa.int64()))], ["id", "key", "bands"])
+                [batch["id"], batch["key"], pa.array([b for b, _ in found], pa.list_(pa.int64())),
+                 pa.array([s for _, s in found], pa.binary())], ["id", "key", "bands", "samples"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    signed = materialize(rows.mapInArrow(sign, f"id {id_type}, key binary, bands array<bigint>"), "bands")
+    signed = materialize(rows.mapInArrow(sign, f"id {id_type}, key binary, bands array<bigint>, samples binary"), "bands")
 
     members = signed.select("key", F.explode("bands").alias("band")).distinct()
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "band"), "members")
-    wanted = members.select("key").distinct().join(signed.groupBy("key").agg(F.min("id").alias("id")), "key")
+    first = signed.groupBy("key").agg(F.min("id").alias("id"), F.min("samples").alias("samples"))
+    wanted = materialize(members.groupBy("key").agg(F.sum("n").alias("central")).join(first, "key"), "wanted")
     # equal texts are many rows of one key; joining on the id as well spreads them
     same = (F.col("d.key") == F.col("w.key")) & F.col("d.id").eqNullSafe(F.col("w.id"))
     texts = rows.alias("d").join(wanted.alias("w"), same).select("d.key", "d.text").dropDuplicates(["key"])
     texts = materialize(texts, "texts")
 
-    links = _link(members, texts, weights, threshold)
-    if links is None:
-        return signed.select("id", "key", F.col("key").alias("group"))
+    links = _link(members.select("band", "key"), wanted.select("key", "central", "samples"), texts, weights, threshold)
     groups = components(links)
     joined = signed.select("id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
     return joined.select("id", "key", F.coalesce("component", "key").alias("group"))
 
 
-def _link(members: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame | None:
+def _link(members: DataFrame, known: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
     """Links (a, b) that join all texts of a band that are alike, directly or in steps."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(similarities(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), weights.value))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], ["a", "b", "similarity"])
-
-    grouped = members.withColumn("group", F.col("key"))
-    compared = None
-    for turn in range(LEADERS + 1):
-        if compared is not None:
-            groups = components(compared.where(F.col("similarity") >= threshold)).withColumnRenamed("node", "key")
-            grouped = members.join(groups, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-        if turn < LEADERS:
-            order = F.struct(F.xxhash64("key", F.lit(turn)).alias("rank"), F.col("key").alias("key"), F.col("group").alias("group"))
-            other = grouped.groupBy("band").agg(F.min(order).alias("o"), F.min("group").alias("x"), F.max("group").alias("y"))
-            other = other.where("x <> y").select("band", F.col("o.key").alias("other"), F.col("o.group").alias("other_group"))
-        else:
-            other = grouped.select("band", F.col("key").alias("other"), F.col("group").alias("other_group"))
-        apart = grouped.join(other, "band").where("group <> other_group")
-        pairs = apart.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        if pairs.isEmpty():
-            break
+            found = np.array(list(similarities(batch["text_a"].to_pylist(), batch["text_b"].to_pylist(), weights.value)))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(found >= threshold))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
         both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        result = materialize(both.mapInArrow(compare, "a binary, b binary, similarity double"), "compared")
-        compared = result if compared is None else compared.union(result)
-    return None if compared is None else compared.where(F.col("similarity") >= threshold)
+        return materialize(both.mapInArrow(compare, "a binary, b binary"), "alike")
+
+    central = members.join(known.select("key", "central"), "key")
+    leader = central.groupBy("band").agg(F.max(F.struct("central", "key")).alias("leader"))
+    links = alike(members.join(leader.select("band", F.col("leader.key").alias("other")), "band").where("key <> other"))
+
+    groups = components(links).withColumnRenamed("node", "key")
+    grouped = members.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
+    open_bands = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
+    rest = grouped.join(open_bands.select("band"), "band").join(known.select("key", "samples"), "key")
+    likely = in_blocks(rest, "band", "key").mapInArrow(_likely_partners, "key binary, other binary")
+    return links.union(alike(likely))
+
+
+def _likely_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text of a block, those texts of other groups that agree with it on the most samples."""
+    for block in each_block(batches):
+        drawn = np.frombuffer(b"".join(block["samples"].to_pylist()), np.uint16).reshape(len(block), -1)
+        _, group = np.unique(np.array(block["group"].to_pylist(), dtype=object), return_inverse=True)
+        agree = np.zeros((len(block), len(block)), np.uint8)
+        for k in range(drawn.shape[1]):
+            agree += drawn[:, k, None] == drawn[None, :, k]
+        agree[~comparable(block["side"].to_numpy()) | (group[:, None] == group[None, :])] = 0
+        best = np.argsort(agree, axis=1)[:, -PARTNERS:]
+        row, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LIKELY)
+        if len(row):
+            keys = block["key"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(row)), keys.take(pa.array(best[row, place]))], ["key", "other"])
 
 
 def grouped_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import language as lid
-from orrery.llm import mixing, near_texts
+from orrery.llm import mixing, near_texts, near_vectors, pieces, quality
 from orrery.llm import toxicity as tox
+from orrery.llm import warc
+from orrery.session import scratch_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +60,41 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by its smallest doc_id."""
     return near_texts.grouped_ids(table(spark, folder, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label, and the vectors that are kept, one of each group."""
+    found = near_vectors.near_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read these back and list every capture in the order of the merged index."""
+    archive = f"{scratch_dir(spark, 'warc')}/archive"
+    warc.write_archive(table(spark, folder, "pages"), archive)
+    captures = warc.capture_histories(warc.read_archive(spark, archive))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def piece_model(folder: str | None = None) -> pieces.PieceModel:
+    """The piece vocabulary in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return pieces.PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives back its text."""
+    model = piece_model()
+    rows = table(spark, folder, "documents").select("doc_id", "text", pieces.encoded(model, F.col("text"), spark).alias("piece_ids"))
+    back = pieces.decoded(model, F.col("piece_ids"), spark)
+    return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), back.eqNullSafe(F.col("text")).alias("restored"), "piece_ids")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being of good quality, by its text, its metadata and both."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    known = docs.join(marks, "doc_id", "left").withColumn("label", F.when(~held_out(), F.col("label")))
+    model = quality.fit(known)
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality(
+        model, F.col("text"), F.col("source"), F.col("lang"), spark).alias("q")).select("doc_id", "held_out", "q.*")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
