@@ -78,10 +78,14 @@ def _capitals() -> np.ndarray:
     return np.array([chr(p).isupper() for p in range(0x110000)])
 
 
-def fit(docs: DataFrame, rounds: int = ROUNDS) -> QualityModel:
-    """Learn from rows of text, source, lang and label: 1 is good, 0 is bad, null is to be labelled by the classifiers."""
-    rows = docs.select("text", F.col("source").cast("string"), F.col("lang").cast("string"), F.col("label").cast("double"))
-    labelled = rows.where(F.col("label").isin(0, 1))
+def fit(labelled: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Learn from ``labelled`` texts (text, source, lang, and label: 1 good, 0 bad), then from all of ``docs``.
+
+    Labelled texts that are among ``docs`` count once more, like any other.
+    """
+    columns = ["text", F.col("source").cast("string"), F.col("lang").cast("string")]
+    labelled = labelled.select(*columns, F.col("label").cast("double")).where(F.col("label").isin(0, 1))
+    rows = labelled.union(docs.select(*columns, F.lit(None).cast("double")))
     total, good = labelled.agg(F.count("*"), F.sum("label")).first()
     sizes = [1 << WORD_BITS, 1 << PAGE_BITS]
     if not good or good == total:

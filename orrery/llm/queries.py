@@ -11,7 +11,7 @@ from orrery.llm import language as lid
 from orrery.llm import mixing, near_texts, near_vectors, pieces, quality
 from orrery.llm import toxicity as tox
 from orrery.llm import warc
-from orrery.session import scratch_dir
+from orrery.session import materialize, scratch_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +27,7 @@ def learned_toxicity(docs: DataFrame, labels: DataFrame) -> tox.ToxicityModel:
     """A model from the labelled documents that are not held out; null ids have no label."""
     marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     learn = docs.select("doc_id", "text").where(~held_out())
-    return tox.fit(learn.join(marks, "doc_id").select("text", "toxic"))
+    return tox.fit(materialize(learn.join(marks, "doc_id").select("text", "toxic"), "labelled"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +93,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being of good quality, by its text, its metadata and both."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    known = docs.join(marks, "doc_id", "left").withColumn("label", F.when(~held_out(), F.col("label")))
-    model = quality.fit(known)
+    labelled = docs.where(~held_out()).join(marks, "doc_id").drop("doc_id")
+    model = quality.fit(materialize(labelled, "labelled"), docs)
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality(
         model, F.col("text"), F.col("source"), F.col("lang"), spark).alias("q")).select("doc_id", "held_out", "q.*")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,7 +1,7 @@
 """Toxic passages: maximum-scoring segments of word log-odds.
 
-Words are weighed by how much oftener they occur in toxic than in clean
-labelled texts: log-odds under a Dirichlet prior, less a margin for chance.
+Words are weighed by the odds that a labelled text with them is toxic:
+log-odds under a Dirichlet prior, less a margin for chance.
 A word's first letters are weighed in the same way and count where they speak
 more clearly, so that a new ending of a known insult is found as well. A
 linear scan then finds every maximal passage whose weights add up to more than chance would give; how high
@@ -28,7 +28,7 @@ from orrery.session import materialize
 
 HEAD = 4  # letters of a word's beginning
 PRIOR = 1.0  # texts that the prior counts for
-CERTAINTY = 2.5  # standard errors that are taken off a word's log-odds
+CERTAINTY = 1.2  # standard errors that are taken off a word's log-odds
 DRIFT = 0.05  # cost of an ordinary word within a passage
 LEAST = 1.0  # lower passages are ignored
 LABELLED_LIMIT = 400_000  # labelled texts learned from, chosen by hash
@@ -61,10 +61,13 @@ class Lexicon:
 
 
 def log_odds(texts: np.ndarray, toxic: np.ndarray, base: float) -> np.ndarray:
-    """Lower bounds of the log-odds of being toxic of texts with a word, over those of any text."""
+    """Lower bounds of the log-odds that a text with the word is toxic: above 0 if most such texts surely are.
+
+    Words of a much-copied toxic text are frequent in toxic texts, too, but not absent from clean ones.
+    """
     toxic = np.clip(toxic, 0, np.maximum(texts, 0)) + PRIOR * base
     clean = np.maximum(texts - toxic, 0) + PRIOR
-    return np.log(toxic / clean) - np.log(base / (1 - base)) - CERTAINTY * np.sqrt(1 / toxic + 1 / clean)
+    return np.log(toxic / clean) - CERTAINTY * np.sqrt(1 / toxic + 1 / clean)
 
 
 @dataclass
@@ -237,13 +240,21 @@ def _calibrate(model: ToxicityModel, rows: DataFrame) -> None:
 
 def logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of a logistic curve through counted 0/1 outcomes, with a weak prior for slope 1."""
-    beta = np.array([1.0, -2.0])
-    design = np.column_stack([x, np.ones(len(x))])
+    design, start = np.column_stack([x, np.ones(len(x))]), np.array([1.0, -2.0])
+
+    def loss(beta: np.ndarray) -> float:
+        z = design @ beta
+        return float((times * (np.logaddexp(0, z) - y * z)).sum() + 0.05 * ((beta - start) ** 2).sum())
+
+    beta = start
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (times * (y - p)) - 0.1 * (beta - [1.0, -2.0])
+        gradient = design.T @ (times * (p - y)) + 0.1 * (beta - start)
         curvature = (design * (times * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
-        beta = beta + np.clip(np.linalg.solve(curvature, gradient), -2, 2)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(beta - step) > loss(beta) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        beta = beta - step
     return float(max(beta[0], 0.05)), float(beta[1])
 
 
