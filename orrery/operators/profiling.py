@@ -32,7 +32,9 @@ def net_amount_text(sales: DataFrame) -> DataFrame:
     p = F.col("unit_price").try_cast("double")
     d = F.when(F.col("discount").isNull() | (F.col("discount") == ""), F.lit(0.0)).otherwise(
         F.col("discount").try_cast("double"))
-    return sales.select("*", (q * p * (F.lit(1.0) - d)).alias("_net"))
+    net = q * p * (F.lit(1.0) - d)
+    # "NaN" and "Infinity" parse as numbers, but are no amounts
+    return sales.select("*", F.when(F.abs(net) < float("inf"), net).alias("_net"))
 
 
 def source_sales_summary(sales: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ whole folders and key joins read ordered row groups.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -93,8 +94,34 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.db = database or f"orrery_{uuid.uuid4().hex[:10]}"
+        self.db = database or f"orrery_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.location}'")
+        self._register_stored()
+
+    def _register_stored(self) -> None:
+        """Make tables that an earlier session stored at the location known to this session's catalog.
+
+        Only folders of finished writes count, and each name's latest one is shown.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location)
+        store = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not store.exists(hadoop):
+            return
+        known = {t.name for t in self.spark.catalog.listTables(self.db)}
+        latest: dict[str, int] = {}
+        for status in store.listStatus(hadoop):
+            path = status.getPath()
+            found = re.fullmatch(r"(\w+)__v(\d+)", path.getName())
+            if not found or path.getName() in known or not store.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                continue
+            name = f"{self.db}.{path.getName()}"
+            self.spark.catalog.createTable(name, path.toString(), "parquet")
+            if self.spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
+                self.spark.catalog.recoverPartitions(name)
+            latest[found[1]] = max(latest.get(found[1], 0), int(found[2]))
+        for name, version in latest.items():
+            if name not in known:
+                self._point(name, f"{self.db}.{name}__v{version}")
 
     # ------------------------------------------------------------ snapshots
 
@@ -141,8 +168,10 @@ class Warehouse:
         if physical is None:
             self.write_snapshot(name, df, partition_by)
             return
-        target_cols = self.spark.table(physical).columns
-        writer = df.select(*target_cols).write.format("parquet").mode("append")
+        # a column that was added later, such as the key of a new dimension, starts as null
+        target = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.spark.table(physical).schema]
+        writer = df.select(*target).write.format("parquet").mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(physical)
@@ -332,7 +361,7 @@ class Warehouse:
         refused = lines.where(F.col("rejected")) if "rejected" in lines.columns else lines
         rejects = rejected_lines(refused, keep=("arrived_at",)).withColumn(
             "rejected_at", F.lit(load_ts).cast("timestamp"))
-        if self.exists("sales_rejects"):
+        if dedupe and self.exists("sales_rejects"):
             stored_files = self.table("sales_rejects").select("load_file").distinct()
             rejects = rejects.join(stored_files, "load_file", "left_anti")
         self.append("sales_rejects", rejects.select(
@@ -357,15 +386,16 @@ class Warehouse:
         a sale already stored is skipped, so batches taken in arrival order
         store each sale from its earliest file with an accepted line. A file's
         rejects are written in one job, and files whose rejects are stored are
-        skipped; the load log is written last, so repeating a batch after a
-        stop changes nothing. Returns the order
-        months the batch added facts to.
+        skipped. The monthly summary is refreshed for the batch's months, and
+        the load log is written last, so a batch that was stopped anywhere is
+        repeated in full and changes nothing twice. Returns those months.
         """
         lines, staged = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")
         if add_dates:
             self._add_dates(lines, load_ts)
-        before = set(self.touched_months(lines))
+        touched = sorted(self.touched_months(lines))
         self._store_lines(lines, load_ts, dedupe=True)
+        self.refresh_monthly_sales(touched)
         per_file = lines.groupBy("load_file").agg(
             F.min("arrived_at").alias("arrived_at"),
             F.count(F.lit(1)).alias("lines"),
@@ -376,7 +406,7 @@ class Warehouse:
             per_file = per_file.join(self.table("load_log").select("load_file"), "load_file", "left_anti")
         self.append("load_log", per_file)
         self.unstage(staged)
-        return sorted(before)
+        return touched
 
     def _add_dates(self, lines: DataFrame, load_ts: dt.datetime) -> None:
         """Insert the calendar days of a batch's lines that dim_date lacks."""
@@ -413,8 +443,7 @@ class Warehouse:
             chunk = pending[i:i + step]
             names = self.spark.createDataFrame([(f,) for f, _ in chunk], "load_file string")
             batch = sources.sales.join(F.broadcast(names), "load_file", "left_semi")
-            touched = self.load_sales_batch(batch, lookups, load_ts, add_dates=False)
-            self.refresh_monthly_sales(touched)
+            self.load_sales_batch(batch, lookups, load_ts, add_dates=False)
         return len(pending)
 
     def stored_lookups(self, aliases: AliasMap | JoinedAliases) -> Lookups:
@@ -505,8 +534,7 @@ def apply_changes(spec: dims.DimensionSpec, current: DataFrame, changes: DataFra
     """
     nk = spec.natural_key
     attrs = [a for a in spec.attributes]
-    distinct = changes.select(nk, "changed_at", *attrs).distinct()
-    known = distinct.join(current.select(nk), nk, "left_semi")
+    known = changes.select(nk, "changed_at", *attrs).join(current.select(nk), nk, "left_semi")
     latest = known.groupBy(nk).agg(
         F.count(F.lit(1)).alias("_changes"),
         *[F.max(F.when(F.col(a).isNotNull(), F.struct(F.col("changed_at"), F.col(a).alias("v")))).alias(f"_n_{a}")

@@ -109,7 +109,8 @@ def read_region_sheet(spark: SparkSession, path: str) -> DataFrame:
     cells = read_sheet_cells(spark, path).persist()
     headers = cells.where(F.col("row_no") == 1).select(
         "source_file", "col_no", F.lower(strip_unicode(F.col("value"))).alias("header"))
-    per_file = headers.groupBy("source_file").agg(F.collect_set("header").alias("names")).collect()
+    header = F.when(F.col("row_no") == 1, F.lower(strip_unicode(F.col("value"))))
+    per_file = cells.groupBy("source_file").agg(F.collect_set(header).alias("names")).collect()
     problems = []
     for r in per_file:
         names = set(r["names"])

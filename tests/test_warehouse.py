@@ -86,3 +86,23 @@ def test_create_star_schema_keeps_tables_unless_asked(spark):
     wh.create_star_schema(drop=True)
     assert wh.physical("dim_region") != first
     assert spark.catalog.getTable(wh.physical("fact_sales")).description
+
+
+def test_stored_warehouse_opens_again(spark, sf_small):
+    """Under the same name, and in a catalog that doesn't know its tables yet."""
+    folder = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, folder)
+    sources = Sources.from_folder(spark, sf_small)
+    wh.incremental_load(sources, TS)
+    before = wh.fact_rows().count(), wh.table("monthly_sales").count()
+    for again in (Warehouse(spark, folder), Warehouse(spark, folder, database="reopened_warehouse")):
+        assert again.incremental_load(sources, TS) == 0
+        assert (again.fact_rows().count(), again.table("monthly_sales").count()) == before
+
+
+def test_second_full_load_keeps_its_rejects(spark, sf_small):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    sources = Sources.from_folder(spark, sf_small)
+    first = wh.full_load(sources, TS)
+    wh.full_load(sources, TS)
+    assert wh.table("sales_rejects").count() == 2 * first.rejected_lines
