@@ -14,6 +14,9 @@ from orrery.llm import warc
 from orrery.session import materialize, scratch_dir
 
 
+LABELLED_LIMIT = 400_000  # labelled documents that a model learns from
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -23,11 +26,23 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def labelled(docs: DataFrame, labels: DataFrame, mark: str) -> DataFrame:
+    """The documents to learn from, with their ``label``: those with a mark that aren't held out.
+
+    At most about LABELLED_LIMIT marks are used, chosen by a hash of the id.
+    That bounds their size to a few megabytes, so they are sent to the documents
+    and no text is shuffled.
+    """
+    marks = labels.where(~held_out() & F.col(mark).isNotNull()).groupBy("doc_id").agg(F.max(mark).alias("label"))
+    share = LABELLED_LIMIT / max(marks.count(), 1)
+    if share < 1:
+        marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return materialize(docs.join(F.broadcast(marks), "doc_id").drop("doc_id"), "labelled")
+
+
 def learned_toxicity(docs: DataFrame, labels: DataFrame) -> tox.ToxicityModel:
     """A model from the labelled documents that are not held out; null ids have no label."""
-    marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learn = docs.select("doc_id", "text").where(~held_out())
-    return tox.fit(materialize(learn.join(marks, "doc_id").select("text", "toxic"), "labelled"))
+    return tox.fit(labelled(docs.select("doc_id", "text"), labels, "toxic"), toxic="label")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +107,7 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being of good quality, by its text, its metadata and both."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    labelled = docs.where(~held_out()).join(marks, "doc_id").drop("doc_id")
-    model = quality.fit(materialize(labelled, "labelled"), docs)
+    model = quality.fit(labelled(docs, table(spark, folder, "labels"), "quality"), docs)
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality(
         model, F.col("text"), F.col("source"), F.col("lang"), spark).alias("q")).select("doc_id", "held_out", "q.*")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

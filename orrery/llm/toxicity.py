@@ -31,7 +31,6 @@ PRIOR = 1.0  # texts that the prior counts for
 CERTAINTY = 1.2  # standard errors that are taken off a word's log-odds
 DRIFT = 0.05  # cost of an ordinary word within a passage
 LEAST = 1.0  # lower passages are ignored
-LABELLED_LIMIT = 400_000  # labelled texts learned from, chosen by hash
 
 
 @dataclass
@@ -146,10 +145,6 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("double").alias("toxic")).where(
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
     total, toxic_total = rows.agg(F.count("*"), F.sum("toxic")).first()
-    if total > LABELLED_LIMIT:
-        share = LABELLED_LIMIT / total
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-        total, toxic_total = rows.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic_total or toxic_total == total:
         return ToxicityModel(Lexicon(np.zeros(0, np.uint64)), Lexicon(np.zeros(0, np.uint64)), 0.5, intercept=-30.0)
 
