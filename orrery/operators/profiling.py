@@ -64,13 +64,11 @@ def customers_per_segment(customers_raw: DataFrame) -> DataFrame:
 
 def distinct_source_values(sales: DataFrame, products_raw: DataFrame) -> DataFrame:
     """Distinct raw values of the columns the load matches on, with occurrences."""
-    def kind(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("occurrences")).select(
-            F.lit(name).alias("kind"), "value", "occurrences")
+    def counted(df: DataFrame, *names: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(n).alias("kind"), F.col(n).alias("value")) for n in names])
+        return df.select(F.inline(values)).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("occurrences"))
 
-    return (kind(sales, "region", "region").unionByName(kind(sales, "order_date", "order_date"))
-            .unionByName(kind(sales, "product_id", "product_id"))
-            .unionByName(kind(products_raw, "category", "category")))
+    return counted(sales, "region", "order_date", "product_id").unionByName(counted(products_raw, "category"))
 
 
 def source_data_summary(row_counts: DataFrame, sales_summary: DataFrame, per_category: DataFrame,

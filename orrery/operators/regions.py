@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from orrery.functions.text import strip_unicode, title_case
 
 # Common spellings of region names, in priority order (alias key, region).
-# A key listed twice keeps its first position.
 REGION_ALIASES = (
     ("europe central", "Europe Central"),
     ("east", "Europe East"),
@@ -42,7 +41,6 @@ REGION_ALIASES = (
     ("south america", "South America"),
     ("europe west", "Europe West"),
     ("europe east", "Europe East"),
-    ("europe central", "Europe Central"),
     ("asia pacific", "Asia Pacific"),
     ("europe middle east africa", "Europe Middle East Africa"),
 )

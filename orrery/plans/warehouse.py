@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -41,8 +42,11 @@ from orrery.operators.facts import (
 from orrery.operators.regions import AliasMap, JoinedAliases
 from orrery.operators.reports import monthly_summary
 from orrery.plans.star import Conformed
+from orrery.session import materialize
 from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, Sources
 
+log = logging.getLogger(__name__)
+
 TABLE_COMMENTS = {
     "dim_product": "Products: one member per product id, first catalog line wins",
     "dim_customer": "Customers: one member per customer id, first export record wins",
@@ -96,29 +100,36 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.db = database or f"orrery_{hashlib.sha1(self.location.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.location}'")
+        self.summaries: list[str] = []
         self._register_stored()
 
+    def _stored(self) -> list[tuple[str, int, str, bool]]:
+        """Snapshot folders at the location: table, version, path, and whether the write was finished."""
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = paths(self.location)
+        store = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for status in store.listStatus(folder) if store.exists(folder) else []:
+            path = status.getPath()
+            if name := re.fullmatch(r"(\w+)__v(\d+)", path.getName()):
+                found.append((name[1], int(name[2]), path.toString(), store.exists(paths(path, "_SUCCESS"))))
+        return found
+
     def _register_stored(self) -> None:
         """Make tables that an earlier session stored at the location known to this session's catalog.
 
         Only folders of finished writes count, and each name's latest one is shown.
         """
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location)
-        store = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not store.exists(hadoop):
-            return
-        known = {t.name for t in self.spark.catalog.listTables(self.db)}
+        known = {r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN {self.db}").collect()}
         latest: dict[str, int] = {}
-        for status in store.listStatus(hadoop):
-            path = status.getPath()
-            found = re.fullmatch(r"(\w+)__v(\d+)", path.getName())
-            if not found or path.getName() in known or not store.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        for table, version, path, finished in self._stored():
+            if not finished or f"{table}__v{version}" in known:
                 continue
-            name = f"{self.db}.{path.getName()}"
-            self.spark.catalog.createTable(name, path.toString(), "parquet")
+            name = f"{self.db}.{table}__v{version}"
+            self.spark.catalog.createTable(name, path, "parquet")
             if self.spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
                 self.spark.catalog.recoverPartitions(name)
-            latest[found[1]] = max(latest.get(found[1], 0), int(found[2]))
+            latest[table] = max(latest.get(table, 0), version)
         for name, version in latest.items():
             if name not in known:
                 self._point(name, f"{self.db}.{name}__v{version}")
@@ -126,13 +137,8 @@ class Warehouse:
     # ------------------------------------------------------------ snapshots
 
     def _versions(self, name: str) -> list[int]:
-        pattern = re.compile(rf"^{re.escape(name)}__v(\d+)$")
-        found = []
-        for t in self.spark.catalog.listTables(self.db):
-            m = pattern.match(t.name)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+        rows = self.spark.sql(f"SHOW TABLES IN {self.db} LIKE '{name}__v*'").collect()
+        return sorted(int(r["tableName"].rpartition("__v")[2]) for r in rows)
 
     def physical(self, name: str) -> str | None:
         """The current snapshot table of ``name``, or None."""
@@ -149,9 +155,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.db}.{name} AS SELECT * FROM {physical}")
 
     def write_snapshot(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` in full as the next snapshot of ``name``, then repoint the view."""
-        v = self._versions(name)
-        physical = f"{self.db}.{name}__v{(v[-1] + 1) if v else 1}"
+        """Write ``df`` in full as the next snapshot of ``name``, then repoint the view.
+
+        The version is one that no folder has yet: a write that was stopped leaves its folder behind.
+        """
+        version = 1 + max((v for table, v, *_ in self._stored() if table == name), default=0)
+        physical = f"{self.db}.{name}__v{version}"
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -175,6 +184,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(physical)
+        self._point(name, physical)  # a rewrite may have been stopped before readers were sent to it
 
     # ------------------------------------------------------------ schema
 
@@ -237,7 +247,9 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=len(chosen) or 1) as pool:
             plan = list(pool.map(check, chosen))
             list(pool.map(write, plan))
-        return {spec.name: count for spec, _, _, count in plan}
+        inserted = {spec.name: count for spec, _, _, count in plan}
+        log.info("new dimension members: %s", inserted)
+        return inserted
 
     # ------------------------------------------------------------ facts
 
@@ -288,7 +300,9 @@ class Warehouse:
         With ``touched_months``, only those months are recomputed, from all of
         their stored facts (distinct customers do not add up across loads);
         the filter on the partition column reads only those months' folders.
-        The other months are carried over from the current summary.
+        The other months are carried over from the current summary. Of the
+        snapshots written here, the latest two are kept, so a stream doesn't
+        pile them up and a running reader can finish.
         """
         facts = self.fact_rows()
         if touched_months is None or not self.exists("monthly_sales"):
@@ -301,7 +315,9 @@ class Warehouse:
             kept = self.table("monthly_sales").where(
                 ~year_month_label(F.col("year"), F.col("month")).isin(*touched_months))
             fresh = kept.unionByName(recomputed)
-        self.write_snapshot("monthly_sales", fresh.coalesce(1))
+        self.summaries.append(self.write_snapshot("monthly_sales", fresh.coalesce(1)))
+        if len(self.summaries) > 2:
+            self.spark.sql(f"DROP TABLE {self.summaries.pop(0)}")
 
     def _facts_in_months(self, months: list[str]) -> DataFrame:
         f = self.table("fact_sales").where(F.col("year_month").isin(*months))
@@ -344,7 +360,9 @@ class Warehouse:
         loaded, rejected = self._store_lines(lines, load_ts, dedupe=False)
         self.unstage(staged)
         self.refresh_monthly_sales()
-        return LoadReport(inserted, loaded, rejected)
+        report = LoadReport(inserted, loaded, rejected)
+        log.info("full load: %s", report)
+        return report
 
     def _store_lines(self, lines: DataFrame, load_ts: dt.datetime, dedupe: bool) -> tuple[int, int]:
         counts = lines.agg(F.count_if(F.col("reject_reason").isNull()).alias("ok"),
@@ -353,7 +371,9 @@ class Warehouse:
         if dedupe:
             facts = first_accepted_per_order(accepted)
             if self.exists("fact_sales"):
-                stored = self.table("fact_sales").select("order_id")
+                # only the batch's own ids are looked for, so the stored facts are read but not shuffled for a small batch
+                ids = accepted.select(F.col("sale_id").alias("order_id")).distinct()
+                stored = self.table("fact_sales").select("order_id").join(ids, "order_id", "left_semi")
                 facts = facts.join(stored, "order_id", "left_anti")
         else:
             facts = accepted_facts(accepted)
@@ -378,8 +398,7 @@ class Warehouse:
             files = files.join(self.table("load_log").select("load_file"), "load_file", "left_anti")
         return [(r["load_file"], r["arrived_at"]) for r in files.orderBy("arrived_at", "load_file").collect()]
 
-    def load_sales_batch(self, batch: DataFrame, lookups: Lookups, load_ts: dt.datetime,
-                         add_dates: bool = True) -> list[str]:
+    def load_sales_batch(self, batch: DataFrame, lookups: Lookups, load_ts: dt.datetime) -> list[str]:
         """Check one batch of landed lines and store each new sale once.
 
         The earliest file's accepted line of a sale wins within the batch, and
@@ -391,8 +410,7 @@ class Warehouse:
         repeated in full and changes nothing twice. Returns those months.
         """
         lines, staged = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")
-        if add_dates:
-            self._add_dates(lines, load_ts)
+        self._add_dates(lines, load_ts)
         touched = sorted(self.touched_months(lines))
         self._store_lines(lines, load_ts, dedupe=True)
         self.refresh_monthly_sales(touched)
@@ -423,27 +441,27 @@ class Warehouse:
             year_month_label(F.year("_date"), F.month("_date")).alias("m")).distinct()
         return [r["m"] for r in months.collect()]
 
-    def incremental_load(self, sources: Sources, load_ts: dt.datetime, files_per_batch: int | None = None) -> int:
+    def incremental_load(self, sources: Sources, load_ts: dt.datetime, files_per_batch: int = 10_000) -> int:
         """Repeatable load: new dimension members, then pending files in arrival order.
 
         Lines are checked against the stored dimensions, so a sales-only run
         works. Files already in the load log are skipped, so rerunning or
-        resuming after a stop neither loses nor repeats a file. Returns the
-        number of files loaded.
+        resuming after a stop neither loses nor repeats a file. Order dates are
+        taken from the pending files alone. A batch holds up to
+        ``files_per_batch`` files. Returns the number of files loaded.
         """
         require_columns(sources)
         conformed = Conformed(sources)
-        self.load_dimensions(conformed, load_ts)
+        self.load_dimensions(conformed, load_ts, only=(dims.PRODUCT.name, dims.CUSTOMER.name, dims.REGION.name))
         lookups = self.stored_lookups(conformed.aliases)
         pending = self.pending_files(sources.sales)
         if not pending:
             return 0
-        step = files_per_batch or len(pending)
-        for i in range(0, len(pending), step):
-            chunk = pending[i:i + step]
+        for i in range(0, len(pending), files_per_batch):
+            chunk = pending[i:i + files_per_batch]
             names = self.spark.createDataFrame([(f,) for f, _ in chunk], "load_file string")
             batch = sources.sales.join(F.broadcast(names), "load_file", "left_semi")
-            self.load_sales_batch(batch, lookups, load_ts, add_dates=False)
+            self.load_sales_batch(batch, lookups, load_ts)
         return len(pending)
 
     def stored_lookups(self, aliases: AliasMap | JoinedAliases) -> Lookups:
@@ -464,7 +482,7 @@ class Warehouse:
         changed rows. Returns the new snapshot with a ``changed`` flag.
         """
         current = self.table(spec.name)
-        updated = apply_changes(spec, current, changes, run_ts)
+        updated = materialize(apply_changes(spec, current, changes, run_ts), "changes")
         self.write_snapshot(spec.name, updated.drop("changed"))
         return updated
 

@@ -58,6 +58,17 @@ def test_dimension_update_keeps_keys(spark, sources, sf_small):
         if not row["changed"]:
             assert row["unit_price"] == before[pid]["unit_price"]
 
+    pid = min(before)
+    changes = spark.createDataFrame(
+        [(pid, "Old name", None, None, None, dt.datetime(2025, 1, 1)), (pid, "New name", None, None, None, dt.datetime(2025, 1, 3)),
+         (pid, None, "Furniture", None, None, dt.datetime(2025, 1, 2)), ("nobody", "x", None, None, None, TS)],
+        "product_id string, product_name string, category string, subcategory string, unit_price decimal(10,2), changed_at timestamp")
+    wh.update_dimension(dims.PRODUCT, changes, TS)
+    now = {r["product_id"]: r for r in wh.table("dim_product").collect()}
+    assert (now[pid]["product_name"], now[pid]["category"]) == ("New name", "Furniture")
+    assert now[pid]["unit_price"] == after[pid]["unit_price"]
+    assert len(now) == len(before)
+
 
 def test_cluster_keeps_rows(spark, sources):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
@@ -106,3 +117,25 @@ def test_second_full_load_keeps_its_rejects(spark, sf_small):
     first = wh.full_load(sources, TS)
     wh.full_load(sources, TS)
     assert wh.table("sales_rejects").count() == 2 * first.rejected_lines
+
+
+def test_writes_go_on_after_a_stopped_rewrite(spark):
+    """A write that was stopped leaves an unfinished folder, which later writes must pass by."""
+    folder = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, folder)
+    wh.write_snapshot("notes", spark.range(3))
+    spark.range(1).write.parquet(f"{folder}/notes__v2/_temporary/0")
+    assert wh.table("notes").count() == 3
+    wh.write_snapshot("notes", spark.range(5))
+    wh.append("notes", spark.range(2))
+    assert wh.table("notes").count() == 7
+
+
+def test_summary_snapshots_do_not_pile_up(spark, sources):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.incremental_load(sources, TS)
+    before = _rows(wh.table("monthly_sales"))
+    for _ in range(3):
+        wh.refresh_monthly_sales()
+    assert _rows(wh.table("monthly_sales")) == before
+    assert spark.sql(f"SHOW TABLES IN {wh.db} LIKE 'monthly_sales__v*'").count() == 2
