@@ -40,7 +40,7 @@ from orrery.operators.facts import (
     rejected_lines,
 )
 from orrery.operators.regions import AliasMap, JoinedAliases
-from orrery.operators.reports import monthly_summary
+from orrery.operators.reports import REVENUE_TYPE, monthly_summary
 from orrery.plans.star import Conformed
 from orrery.session import materialize
 from orrery.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, REGION_COLUMNS, Sources
@@ -319,6 +319,23 @@ class Warehouse:
         if len(self.summaries) > 2:
             self.spark.sql(f"DROP TABLE {self.summaries.pop(0)}")
 
+    def show_sales_summary(self) -> None:
+        """Create the view ``vw_sales_summary``: sales by month, region, category and segment, always of the stored facts."""
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.db}.vw_sales_summary AS
+            SELECT d.year, d.month, r.region_name, p.category, c.segment,
+                   count(*) AS total_orders,
+                   sum(f.quantity) AS total_quantity,
+                   CAST(sum(f.total_amount) AS {REVENUE_TYPE}) AS total_revenue,
+                   try_divide(CAST(sum(f.total_amount) AS double), CAST(count(DISTINCT f.customer_key) AS double))
+                       AS avg_revenue_per_customer
+            FROM {self.db}.fact_sales f
+            JOIN {self.db}.dim_date d ON f.date_key = d.date_key
+            JOIN {self.db}.dim_region r ON f.region_key = r.region_key
+            JOIN {self.db}.dim_product p ON f.product_key = p.product_key
+            JOIN {self.db}.dim_customer c ON f.customer_key = c.customer_key
+            GROUP BY d.year, d.month, r.region_name, p.category, c.segment""")
+
     def _facts_in_months(self, months: list[str]) -> DataFrame:
         f = self.table("fact_sales").where(F.col("year_month").isin(*months))
         c = self.table("dim_customer").select("customer_key", "customer_id")
@@ -360,6 +377,7 @@ class Warehouse:
         loaded, rejected = self._store_lines(lines, load_ts, dedupe=False)
         self.unstage(staged)
         self.refresh_monthly_sales()
+        self.show_sales_summary()
         report = LoadReport(inserted, loaded, rejected)
         log.info("full load: %s", report)
         return report
@@ -462,6 +480,7 @@ class Warehouse:
             names = self.spark.createDataFrame([(f,) for f, _ in chunk], "load_file string")
             batch = sources.sales.join(F.broadcast(names), "load_file", "left_semi")
             self.load_sales_batch(batch, lookups, load_ts)
+        self.show_sales_summary()
         return len(pending)
 
     def stored_lookups(self, aliases: AliasMap | JoinedAliases) -> Lookups:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from orrery.operators import dimensions as dims
-from orrery.operators.reports import monthly_summary
+from orrery.operators.reports import monthly_summary, sales_summary
 from orrery.plans.warehouse import MissingColumnsError, Warehouse
 from orrery.sources.tables import Sources
 
@@ -40,6 +41,8 @@ def test_incremental_load_is_repeatable_and_resumable(spark, sources):
     one_shot.incremental_load(sources, TS)
     assert _rows(one_shot.fact_rows()) == after
     assert _rows(wh.table("monthly_sales")) == _rows(monthly_summary(wh.fact_rows()))
+    summary = sales_summary(wh.fact_rows(), wh.table("dim_product"), wh.table("dim_customer"))
+    assert Counter(map(tuple, wh.table("vw_sales_summary").collect())) == Counter(map(tuple, summary.collect()))
 
 
 def test_dimension_update_keeps_keys(spark, sources, sf_small):
