@@ -10,8 +10,10 @@ similarity of the whole texts of at least the threshold.
 In each band, members are first compared with the most central of them only.
 Where that leaves a band in several groups, the samples of all its members are
 compared, block by block, and each text's likeliest partners in other groups
-are compared in full. So the work to compare texts grows with their number,
-not with the square of a group's size.
+are compared in full. That joins nearly all groups that belong together. Of
+the groups still apart, every two texts that share a band and whose samples
+make a link likely are then compared, so that no link is missed for the number
+of likelier partners, and copies never have to be compared all with all.
 
 Null texts count as empty. Texts without words are copies only of equal texts.
 """
@@ -36,7 +38,7 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 COUNTER_BITS = 20
 RARITY = 0.25  # how much more the rarest shingle weighs than one that all texts hold
-PARTNERS = 4  # other groups' texts that a text is compared with in full, for each band
+PARTNERS = 4  # other groups' texts that a text is compared with first, for each band
 LIKELY = 41  # of 64 samples; texts of similarity 0.8 agree on 51 on average and on fewer than 41 in 1 of 1000 cases
 
 
@@ -174,32 +176,43 @@ def _link(members: DataFrame, known: DataFrame, texts: DataFrame, weights, thres
         both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(both.mapInArrow(compare, "a binary, b binary"), "alike")
 
+    def likely(links: DataFrame, partners: int | None) -> DataFrame:
+        groups = components(links).withColumnRenamed("node", "key")
+        grouped = members.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
+        open_bands = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
+        rest = grouped.join(open_bands.select("band"), "band").join(known.select("key", "samples"), "key")
+        return in_blocks(rest, "band", "key").mapInArrow(_likely_partners(partners), "key binary, other binary")
+
     central = members.join(known.select("key", "central"), "key")
     leader = central.groupBy("band").agg(F.max(F.struct("central", "key")).alias("leader"))
     links = alike(members.join(leader.select("band", F.col("leader.key").alias("other")), "band").where("key <> other"))
-
-    groups = components(links).withColumnRenamed("node", "key")
-    grouped = members.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
-    open_bands = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
-    rest = grouped.join(open_bands.select("band"), "band").join(known.select("key", "samples"), "key")
-    likely = in_blocks(rest, "band", "key").mapInArrow(_likely_partners, "key binary, other binary")
-    return links.union(alike(likely))
-
-
-def _likely_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text of a block, those texts of other groups that agree with it on the most samples."""
-    for block in each_block(batches):
-        drawn = np.frombuffer(b"".join(block["samples"].to_pylist()), np.uint16).reshape(len(block), -1)
-        _, group = np.unique(np.array(block["group"].to_pylist(), dtype=object), return_inverse=True)
-        agree = np.zeros((len(block), len(block)), np.uint8)
-        for k in range(drawn.shape[1]):
-            agree += drawn[:, k, None] == drawn[None, :, k]
-        agree[~comparable(block["side"].to_numpy()) | (group[:, None] == group[None, :])] = 0
-        best = np.argsort(agree, axis=1)[:, -PARTNERS:]
-        row, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LIKELY)
-        if len(row):
+    for partners in (PARTNERS, None):
+        links = links.union(alike(likely(links, partners)))
+    return links
+
+
+def _likely_partners(most: int | None):
+    """For each text of a block, the ``most`` texts of other groups (by default all) that agree with it on enough samples."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            drawn = np.frombuffer(b"".join(block["samples"].to_pylist()), np.uint16).reshape(len(block), -1)
+            _, group = np.unique(np.array(block["group"].to_pylist(), dtype=object), return_inverse=True)
+            agree = np.zeros((len(block), len(block)), np.uint8)
+            for k in range(drawn.shape[1]):
+                agree += drawn[:, k, None] == drawn[None, :, k]
+            agree[~comparable(block["side"].to_numpy()) | (group[:, None] == group[None, :])] = 0
+            if most is None:
+                row, other = np.nonzero(np.triu(agree) >= LIKELY)
+            else:
+                best = np.argsort(agree, axis=1)[:, -most:]
+                row, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LIKELY)
+                other = best[row, place]
             keys = block["key"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(row)), keys.take(pa.array(best[row, place]))], ["key", "other"])
+            for start in range(0, len(row), 10_000):
+                part = slice(start, start + 10_000)
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(row[part])), keys.take(pa.array(other[part]))], ["key", "other"])
+
+    return find
 
 
 def grouped_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
