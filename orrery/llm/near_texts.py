@@ -11,9 +11,9 @@ In each band, members are first compared with the most central of them only.
 Where that leaves a band in several groups, the samples of all its members are
 compared, block by block, and each text's likeliest partners in other groups
 are compared in full. That joins nearly all groups that belong together. Of
-the groups still apart, every two texts that share a band and whose samples
-make a link likely are then compared, so that no link is missed for the number
-of likelier partners, and copies never have to be compared all with all.
+the groups still apart, every two texts that share a band and that 256 samples
+show to be likely links are then compared, so that no link is missed for the
+number of likelier partners, and copies never have to be compared all with all.
 
 Null texts count as empty. Texts without words are copies only of equal texts.
 """
@@ -39,7 +39,7 @@ BANDS, ROWS = 16, 4
 COUNTER_BITS = 20
 RARITY = 0.25  # how much more the rarest shingle weighs than one that all texts hold
 PARTNERS = 4  # other groups' texts that a text is compared with first, for each band
-LIKELY = 41  # of 64 samples; texts of similarity 0.8 agree on 51 on average and on fewer than 41 in 1 of 1000 cases
+FINE = 256  # samples that decide which texts of groups still apart are compared in full
 
 
 def rarity_weights(rows: DataFrame) -> np.ndarray:
@@ -75,7 +75,7 @@ def _draws() -> tuple[np.ndarray, ...]:
     return tuple(x.astype(np.float32) for x in (r, 1 / r, shift, np.log(c) - r + r * shift))
 
 
-def samples(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def samples(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray, number: int = BANDS * ROWS) -> np.ndarray:
     """Consistent weighted samples, a row for each text with shingles.
 
     Two texts agree on a sample with a probability of their weighted Jaccard similarity.
@@ -85,8 +85,8 @@ def samples(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndar
     starts = np.cumsum(counts) - counts
     r, inverse, shift, offset = _draws()
     logs = np.log(weights)
-    out = np.zeros((len(counts), BANDS * ROWS), np.uint64)
-    for k in range(BANDS * ROWS):
+    out = np.zeros((len(counts), number), np.uint64)
+    for k in range(number):
         at = ((ids * (mix(np.array([k + 1], np.uint64)) | np.uint64(1))) >> np.uint64(48)).astype(np.int32)
         level = np.floor(logs * inverse[at] + shift[at])
         value = offset[at] - r[at] * level
@@ -96,6 +96,11 @@ def samples(ids: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndar
     return out
 
 
+def likely_from(number: int, threshold: float) -> int:
+    """On how many samples texts of just the threshold's similarity agree in all but about 1 of 1000 cases."""
+    return int(number * threshold - 3.1 * (number * threshold * (1 - threshold)) ** 0.5)
+
+
 def signatures(texts: list[str], weights: np.ndarray) -> Iterator[tuple[list[int], bytes]]:
     """The bands of each text, and 16 bits of each sample; nothing for texts without words."""
     ids, worth, bounds = weighted(texts, weights)
@@ -176,12 +181,24 @@ def _link(members: DataFrame, known: DataFrame, texts: DataFrame, weights, thres
         both = both.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(both.mapInArrow(compare, "a binary, b binary"), "alike")
 
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, block in blocks(batch["text"].to_pylist()):
+                drawn = samples(*weighted(block, weights.value), FINE) >> np.uint64(48)
+                found = [x.tobytes() for x in drawn.astype(np.uint16)]
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(start, len(block)), pa.array(found, pa.binary())], ["key", "samples"])
+
     def likely(links: DataFrame, partners: int | None) -> DataFrame:
         groups = components(links).withColumnRenamed("node", "key")
         grouped = members.join(groups, "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
         open_bands = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
-        rest = grouped.join(open_bands.select("band"), "band").join(known.select("key", "samples"), "key")
-        return in_blocks(rest, "band", "key").mapInArrow(_likely_partners(partners), "key binary, other binary")
+        rest = grouped.join(open_bands.select("band"), "band")
+        drawn = known.select("key", "samples")
+        if partners is None:
+            rest = materialize(rest, "apart")
+            drawn = texts.join(rest.select("key").distinct(), "key").select("key", "text").mapInArrow(sample, "key binary, samples binary")
+            drawn = materialize(drawn, "samples")
+        return in_blocks(rest.join(drawn, "key"), "band", "key").mapInArrow(_likely_partners(partners, threshold), "key binary, other binary")
 
     central = members.join(known.select("key", "central"), "key")
     leader = central.groupBy("band").agg(F.max(F.struct("central", "key")).alias("leader"))
@@ -191,21 +208,29 @@ def _link(members: DataFrame, known: DataFrame, texts: DataFrame, weights, thres
     return links
 
 
-def _likely_partners(most: int | None):
+def _likely_partners(most: int | None, threshold: float):
     """For each text of a block, the ``most`` texts of other groups (by default all) that agree with it on enough samples."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
             drawn = np.frombuffer(b"".join(block["samples"].to_pylist()), np.uint16).reshape(len(block), -1)
             _, group = np.unique(np.array(block["group"].to_pylist(), dtype=object), return_inverse=True)
-            agree = np.zeros((len(block), len(block)), np.uint8)
+            enough = likely_from(drawn.shape[1], threshold)
+            agree = np.zeros((len(block), len(block)), np.uint16)
+            elsewhere, searching = np.zeros(agree.shape, bool), True  # pairs that share an earlier band are compared there
             for k in range(drawn.shape[1]):
-                agree += drawn[:, k, None] == drawn[None, :, k]
-            agree[~comparable(block["side"].to_numpy()) | (group[:, None] == group[None, :])] = 0
+                same = drawn[:, k, None] == drawn[None, :, k]
+                agree += same
+                if searching:
+                    band = same if k % ROWS == 0 else band & same
+                    if k % ROWS == ROWS - 1:
+                        searching = not band.all()  # all rows of a block share its own band
+                        elsewhere |= band & searching
+            agree[elsewhere | ~comparable(block["side"].to_numpy()) | (group[:, None] == group[None, :])] = 0
             if most is None:
-                row, other = np.nonzero(np.triu(agree) >= LIKELY)
+                row, other = np.nonzero(np.triu(agree) >= enough)
             else:
                 best = np.argsort(agree, axis=1)[:, -most:]
-                row, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= LIKELY)
+                row, place = np.nonzero(np.take_along_axis(agree, best, axis=1) >= enough)
                 other = best[row, place]
             keys = block["key"].combine_chunks()
             for start in range(0, len(row), 10_000):
