@@ -142,9 +142,11 @@ def accepted_facts(evaluated: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return evaluated.where(F.col("reject_reason").isNull()).select(*_fact_values(keep))
 
 
-def first_accepted_per_order(evaluated: DataFrame) -> DataFrame:
+def first_accepted_per_order(evaluated: DataFrame, with_arrival: bool = False) -> DataFrame:
     """One fact per order id: its accepted line from the earliest file.
 
+    ``with_arrival`` adds ``arrived_at``, the time at which that file landed.
+
     Files are ordered by ``(arrived_at, load_file)``; if one file holds two
     differing accepted lines for an order, the smallest by value is kept, so
     the choice is deterministic. The choice is a grouped ``min`` over a struct
@@ -157,7 +159,7 @@ def first_accepted_per_order(evaluated: DataFrame) -> DataFrame:
     Orders with no accepted line are dropped after the aggregate.
     """
     values = _fact_values()
-    names = list(FACT_COLUMNS)
+    names = [*FACT_COLUMNS, *(["arrived_at"] if with_arrival else [])]
     packed = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("load_file").alias("_file"), *values)
     picked = evaluated.groupBy("sale_id").agg(
         F.min(F.when(F.col("reject_reason").isNull(), packed)).alias("_f")

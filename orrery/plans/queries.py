@@ -182,6 +182,17 @@ def hot_key_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.hot_key_revenue_split(_star(spark, source_dir).facts)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals at every level of time, region and category, subtotals included."""
+    s = _star(spark, source_dir)
+    return analytics.sales_cube(s.facts, s.products)
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order month's revenue as it stood after every month of file arrivals."""
+    return analytics.monthly_revenue_restatement(_star(spark, source_dir).arrived_facts)
+
+
 def net_sales_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross and net amount of every stored sale."""
     return money.net_sales_amount(_star(spark, source_dir).facts)

@@ -352,6 +352,29 @@ SELECT dayname(order_date) AS day_of_week, isodow(order_date) IN (6, 7) AS is_we
 FROM facts GROUP BY 1, 2
 """
 
+SALES_CUBE = STAR_CTES + """
+SELECT year(f.order_date)::INTEGER AS year, quarter(f.order_date)::INTEGER AS quarter,
+       grouping(f.region_name) = 1 AS all_regions, f.region_name,
+       grouping(p.category) = 1 AS all_categories, p.category,
+       sum(f.total_amount)::DECIMAL(22,2) AS revenue, sum(f.quantity)::BIGINT AS units,
+       count(*)::BIGINT AS lines, count(DISTINCT f.customer_id)::BIGINT AS customers
+FROM facts f JOIN dim_product p USING (product_id)
+GROUP BY GROUPING SETS ((), (year(f.order_date)), (year(f.order_date), quarter(f.order_date))),
+         GROUPING SETS ((), (f.region_name)), GROUPING SETS ((), (p.category))
+"""
+
+MONTHLY_REVENUE_RESTATEMENT = STAR_CTES + """
+, landed AS (SELECT load_file, min(arrived_at) AS arrived_at FROM sales_feed GROUP BY load_file)
+, added AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, strftime(arrived_at, '%Y-%m') AS arrival_month,
+         count(*)::BIGINT AS added_lines, sum(total_amount)::DECIMAL(22,2) AS added_revenue
+  FROM facts JOIN landed USING (load_file) GROUP BY 1, 2)
+SELECT *, (sum(added_revenue) OVER (PARTITION BY order_month ORDER BY arrival_month))::DECIMAL(22,2) AS revenue_so_far,
+       sum(added_revenue) OVER (PARTITION BY order_month ORDER BY arrival_month)::DOUBLE
+       / nullif(sum(added_revenue) OVER (PARTITION BY order_month), 0)::DOUBLE AS share_of_final
+FROM added
+"""
+
 _PANELS = """
 , cat AS (SELECT p.category AS label, sum(f.total_amount)::DECIMAL(22,2) AS v
           FROM facts f JOIN dim_product p USING (product_id) GROUP BY p.category),
@@ -568,6 +591,8 @@ SQL_BY_JOB = {
     "segment_revenue_share": SEGMENT_REVENUE_SHARE,
     "sales_by_continent": SALES_BY_CONTINENT,
     "weekday_sales_profile": WEEKDAY_SALES_PROFILE,
+    "sales_cube": SALES_CUBE,
+    "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT,
     "dashboard_dataset": DASHBOARD_DATASET,
     "kpi_dataset": KPI_DATASET,
     "check_unique_keys": CHECK_UNIQUE_KEYS,

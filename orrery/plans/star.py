@@ -81,6 +81,11 @@ class Conformed:
         """One fact per order id: its accepted line from the earliest file."""
         return first_accepted_per_order(self.evaluated(keep=("arrived_at",)))
 
+    @property
+    def arrived_facts(self) -> DataFrame:
+        """The facts with the time at which their file landed."""
+        return first_accepted_per_order(self.evaluated(keep=("arrived_at",)), with_arrival=True)
+
     def dimension_rows(self, spec: dims.DimensionSpec) -> DataFrame:
         """Keyed members a load into an empty warehouse inserts."""
         source = {
