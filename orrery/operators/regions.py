@@ -56,9 +56,10 @@ class AliasMap:
 
     entries: tuple[tuple[str, str], ...]
     region_names: tuple[str, ...]
+    partial: bool = True  # whether a label may match by containment
 
     @classmethod
-    def from_region_sheet(cls, regions: DataFrame) -> "AliasMap":
+    def from_region_sheet(cls, regions: DataFrame, partial: bool = True) -> "AliasMap":
         """Start from the fixed aliases; each region name of the sheet, stripped
         and lower-cased, then sets its key's region to the name, keeping the
         key's place, or is appended in sheet row order.
@@ -72,16 +73,16 @@ class AliasMap:
         rows = names.orderBy("first_row", "name").limit(MAX_ALIAS_ENTRIES + 1).collect()
         if len(rows) + len(REGION_ALIASES) > MAX_ALIAS_ENTRIES:
             raise AliasMapTooLarge(f"over {MAX_ALIAS_ENTRIES} alias entries")
-        return cls.build([r["name"] for r in rows])
+        return cls.build([r["name"] for r in rows], partial)
 
     @classmethod
-    def build(cls, region_names: list[str]) -> "AliasMap":
+    def build(cls, region_names: list[str], partial: bool = True) -> "AliasMap":
         mapping: dict[str, str] = {}
         for key, value in REGION_ALIASES:
             mapping[key.lower()] = value
         for name in region_names:
             mapping[name.lower()] = name
-        return cls(tuple(mapping.items()), tuple(dict.fromkeys(region_names)))
+        return cls(tuple(mapping.items()), tuple(dict.fromkeys(region_names)), partial)
 
     def _chains(self, s: str) -> tuple[Column, Column]:
         """Flat CASE chains over the normalized label column ``s``: exact key,
@@ -93,7 +94,7 @@ class AliasMap:
         exact = " ".join(f"WHEN {s} = {lit(k)} THEN {lit(v)}" for k, v in self.entries)
         partial = " ".join(
             f"WHEN contains({lit(k)}, {s}) OR contains({s}, {lit(k)}) THEN {lit(v)}" for k, v in self.entries)
-        return F.expr(f"CASE {exact} END"), F.expr(f"CASE {partial} END")
+        return F.expr(f"CASE {exact} END"), F.expr(f"CASE {partial} END") if self.partial else F.lit(None).cast("string")
 
     def resolve_into(self, df: DataFrame, label: str, resolved: str = "_region",
                      kind: str | None = None, title_fallback: bool = True) -> DataFrame:
@@ -157,7 +158,8 @@ class JoinedAliases:
     adaptive execution broadcasts when the label list is small.
     """
 
-    def __init__(self, regions: DataFrame):
+    def __init__(self, regions: DataFrame, partial: bool = True):
+        self.partial = partial
         self.table = alias_table(regions)
         self.names = (regions.select(strip_unicode(F.col("region_name")).alias("name"))
                       .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
@@ -165,7 +167,7 @@ class JoinedAliases:
     def annotate(self, df: DataFrame, label: str, resolved: str, loads: str | None = None,
                  kind: str | None = None, title_fallback: bool = True) -> DataFrame:
         labels = df.select(F.col(label).alias("_label")).distinct()
-        answers = resolve_by_join(labels, "_label", self.table)
+        answers = resolve_by_join(labels, "_label", self.table, self.partial)
         answers = answers.join(self.names.select(F.col("name").alias("resolved"), F.lit(True).alias("_named")),
                                "resolved", "left")
         cols = [F.col("_label"),
@@ -182,12 +184,15 @@ class JoinedAliases:
         return self.names
 
 
-def region_resolver(regions: DataFrame) -> "AliasMap | JoinedAliases":
-    """The compiled alias map when it is small enough, else the join-based one."""
+def region_resolver(regions: DataFrame, partial: bool = True) -> "AliasMap | JoinedAliases":
+    """The compiled alias map when it is small enough, else the join-based one.
+
+    Without ``partial``, only labels equal to an alias key name a region.
+    """
     try:
-        return AliasMap.from_region_sheet(regions)
+        return AliasMap.from_region_sheet(regions, partial)
     except AliasMapTooLarge:
-        return JoinedAliases(regions)
+        return JoinedAliases(regions, partial)
 
 
 def normalize_region_labels(sales: DataFrame, aliases: "AliasMap | JoinedAliases") -> DataFrame:
@@ -234,7 +239,7 @@ def alias_table(regions: DataFrame) -> DataFrame:
     )
 
 
-def resolve_by_join(labels: DataFrame, label: str, aliases: DataFrame) -> DataFrame:
+def resolve_by_join(labels: DataFrame, label: str, aliases: DataFrame, partial_matches: bool = True) -> DataFrame:
     """Resolve distinct labels against an alias table of any size, using equi-joins only.
 
     Adds ``resolved`` and ``match_kind`` to ``labels`` (one row per distinct
@@ -259,7 +264,7 @@ def resolve_by_join(labels: DataFrame, label: str, aliases: DataFrame) -> DataFr
         f"flatten(transform(filter({length_array}, n -> n <= length(_s)), "
         "n -> transform(sequence(1, length(_s) - n + 1), i -> substring(_s, i, n))))")).alias("_sub"))
     in_label = label_subs.join(keyed, label_subs["_sub"] == keyed["key"]).select(label, "value", "priority")
-    partial = in_key.unionByName(in_label).groupBy(label).agg(F.min_by("value", "priority").alias("_partial"))
+    partial = in_key.unionByName(in_label).where(F.lit(partial_matches)).groupBy(label).agg(F.min_by("value", "priority").alias("_partial"))
     joined = norm.join(exact, label, "left").join(partial, label, "left")
     raw = F.col(label)
     missing = raw.isNull() | (raw == F.lit(""))

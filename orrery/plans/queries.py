@@ -193,6 +193,13 @@ def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.monthly_revenue_restatement(_star(spark, source_dir).arrived_facts)
 
 
+def exact_region_load_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a load stores per region, beside one that accepts only exact region labels."""
+    usual = _star(spark, source_dir)
+    exact = Conformed(usual.sources, partial_regions=False)
+    return analytics.exact_region_load_impact(usual.facts, exact.facts, usual.regions)
+
+
 def net_sales_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross and net amount of every stored sale."""
     return money.net_sales_amount(_star(spark, source_dir).facts)

@@ -33,10 +33,11 @@ class Conformed:
     """Dimensions and facts derived from one set of sources."""
 
     sources: Sources
+    partial_regions: bool = True  # whether region labels may match by containment
 
     @cached_property
     def aliases(self) -> AliasMap | JoinedAliases:
-        return region_resolver(self.sources.regions)
+        return region_resolver(self.sources.regions, self.partial_regions)
 
     @cached_property
     def products(self) -> DataFrame:

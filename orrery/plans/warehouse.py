@@ -364,14 +364,14 @@ class Warehouse:
         """Drop a staging table this run created."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def full_load(self, sources: Sources, load_ts: dt.datetime) -> LoadReport:
+    def full_load(self, sources: Sources, load_ts: dt.datetime, partial_regions: bool = True) -> LoadReport:
         """Read all four sources, load dimensions, then every accepted line as a fact.
 
         Lines are checked against this run's product catalog, as the
         original load does; every passing line is appended, repeats included.
         """
         require_columns(sources)
-        conformed = Conformed(sources)
+        conformed = Conformed(sources, partial_regions)
         inserted = self.load_dimensions(conformed, load_ts)
         lines, staged = self.stage(conformed.evaluated(keep=("arrived_at",)), "lines")
         loaded, rejected = self._store_lines(lines, load_ts, dedupe=False)
@@ -459,7 +459,8 @@ class Warehouse:
             year_month_label(F.year("_date"), F.month("_date")).alias("m")).distinct()
         return [r["m"] for r in months.collect()]
 
-    def incremental_load(self, sources: Sources, load_ts: dt.datetime, files_per_batch: int = 10_000) -> int:
+    def incremental_load(self, sources: Sources, load_ts: dt.datetime, files_per_batch: int = 10_000,
+                         partial_regions: bool = True) -> int:
         """Repeatable load: new dimension members, then pending files in arrival order.
 
         Lines are checked against the stored dimensions, so a sales-only run
@@ -469,7 +470,7 @@ class Warehouse:
         ``files_per_batch`` files. Returns the number of files loaded.
         """
         require_columns(sources)
-        conformed = Conformed(sources)
+        conformed = Conformed(sources, partial_regions)
         self.load_dimensions(conformed, load_ts, only=(dims.PRODUCT.name, dims.CUSTOMER.name, dims.REGION.name))
         lookups = self.stored_lookups(conformed.aliases)
         pending = self.pending_files(sources.sales)

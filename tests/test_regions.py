@@ -55,3 +55,23 @@ def test_fast_path_agrees_with_reported_resolution(spark, aliases):
     fast = aliases.resolve_into(sales, "region", "r", title_fallback=False).collect()
     for row, (_, resolved, kind, _) in zip(fast, CASES):
         assert row["r"] == (resolved if kind in ("exact", "partial") else None)
+
+
+def test_exact_labels_only(spark, sf_small):
+    """The load without partial matching stores what the exactly labelled lines alone would give."""
+    import dataclasses
+
+    from orrery.operators.regions import normalize_region_labels
+    from orrery.plans import queries
+    from orrery.plans.star import Conformed
+    from orrery.sources.tables import Sources
+
+    sources = Sources.from_folder(spark, sf_small)
+    labels = normalize_region_labels(sources.sales, Conformed(sources).aliases).where("match_kind = 'exact'")
+    exact = sources.sales.join(labels.select(labels["raw_label"].alias("region")), "region", "left_semi")
+    facts = Conformed(dataclasses.replace(sources, sales=exact)).facts
+    wanted = {r["region_name"]: r["count"] for r in facts.groupBy("region_name").count().collect()}
+    rows = queries.exact_region_load_impact(spark, sf_small).collect()
+    assert {r["region_name"]: r["exact_facts"] for r in rows if r["exact_facts"]} == wanted
+    assert sum(r["exact_facts"] for r in rows) < sum(r["facts"] for r in rows)
+    assert all(r["revenue"] is not None and r["exact_revenue"] is not None for r in rows)
