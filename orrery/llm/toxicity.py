@@ -95,10 +95,10 @@ class ToxicityModel:
         own = None if labels is None else np.repeat(labels, np.diff(found.offsets))
         weights = self.weights(found.hashes, found.heads, own)
         sums = np.concatenate([[0.0], np.cumsum(weights)])
-        up = weights > 0.5
+        up = weights > 0
         edges = np.flatnonzero(np.diff(up, prepend=False, append=False))
         begins, ends = edges[::2], edges[1::2]
-        # a run of high words must not reach from one text into the next
+        # a run of positive weights must not reach from one text into the next
         cuts = np.setdiff1d(found.offsets[1:-1], np.concatenate([begins, ends]))
         cuts = cuts[up[np.minimum(cuts, len(up) - 1)] & (cuts < len(up))] if len(up) else cuts[:0]
         begins, ends = np.sort(np.concatenate([begins, cuts])), np.sort(np.concatenate([ends, cuts]))

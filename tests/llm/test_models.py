@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orrery.llm import chat, language, near_vectors, quality, toxicity, warc
+from orrery.llm.words import words
 from orrery.session import scratch_dir
 
 WORDS = {"xx": ["lorem", "ipsum", "dolor", "amet", "elit"], "yy": ["ghrka", "zwqpt", "vvkrr", "hjkzz", "qqwx"]}
@@ -34,6 +35,15 @@ def test_toxicity_finds_marked_words(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).intercept < -20
 
 
+def test_many_mild_words_make_a_passage():
+    texts = ["plain " + " ".join(["mild"] * 8) + " plain", "mild mild", " ".join(["mild"] * 5)]
+    mild = toxicity.Lexicon(words(["mild"]).hashes, cached=np.array([0.3]))
+    model = toxicity.ToxicityModel(mild, toxicity.Lexicon(np.zeros(0, np.uint64)), base=0.1)
+    found = [passages for _, passages in model.passages(texts)]
+    assert [[(b, e) for b, e, _ in p] for p in found] == [[(1, 9)], [], [(0, 5)]]
+    assert found[0][0][2] == pytest.approx(2.4)
+
+
 def test_maximal_segments_match_the_definition():
     source = random.Random(1)
     for _ in range(200):
