@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus names; those without letters go."""
+    """Documents in a language that the corpus names; others and those without letters go."""
     found = language.language(learned_languages(docs), F.col("text"), spark)
-    return docs.where(found["lang"] != language.UNDETERMINED)
+    return docs.where(found["known"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ Training counts trigrams per language over all given rows; the matrix of log
 probabilities is small and fixed in size, and is broadcast. A text's score is
 the share of its language when each trigram's evidence is averaged, so that
 it says how clearly the text as a whole speaks for one language, at any length.
+A text is ``known`` if its trigrams are about as likely as those of the
+language's own texts; one in a language that was not learned falls far below.
+A language with few texts is hard to tell from others, and rejects little.
 
 Texts that are null or hold no letter get the language ``und`` and score 0,
-as does every text when nothing could be learned.
+as does every text when nothing could be learned. They are not known.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from orrery.llm.words import blocks, code_points, mix
 BITS = 15
 UNDETERMINED = "und"
 SHARPNESS = 8.0
+STRANGE = 3.2  # a trigram's mean log probability may lie so far below that of the language's own texts
+FEW = 5  # ordinary trigrams that are added to each text, so that a rare word alone is not strange
 
 
 @dataclass
@@ -35,6 +40,10 @@ class LanguageModel:
     log_probabilities: np.ndarray  # a row per trigram hash, a column per language
     log_priors: np.ndarray
 
+    def __post_init__(self) -> None:
+        """The mean log probability of a trigram in each language's own texts."""
+        self.usual = np.array([np.exp(x) @ x for x in self.log_probabilities.T.astype(np.float64)])
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -84,11 +93,12 @@ def fit(rows: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
     return LanguageModel(languages, np.log(smooth / totals).T.astype(np.float32).copy(), priors)
 
 
-def predict(model: LanguageModel, texts: list[str]) -> Iterator[tuple[str, float]]:
+def predict(model: LanguageModel, texts: list[str]) -> Iterator[tuple[str, float, bool]]:
+    """(language, score, whether the text fits that language) of each text."""
     grams, offsets = trigrams(texts)
     counts = np.diff(offsets)
     if not len(grams) or not model.languages:
-        yield from [(UNDETERMINED, 0.0)] * len(texts)
+        yield from [(UNDETERMINED, 0.0, False)] * len(texts)
         return
     # the sparse product of (text, trigram) counts with the matrix, summed text by text
     filled = counts > 0
@@ -100,18 +110,19 @@ def predict(model: LanguageModel, texts: list[str]) -> Iterator[tuple[str, float
     mean = SHARPNESS * evidence / np.maximum(counts, 1)[:, None]
     share = np.exp(mean - mean.max(axis=1, keepdims=True))
     share /= share.sum(axis=1, keepdims=True)
+    lacking = (model.usual[best] * counts - evidence[np.arange(len(texts)), best]) / (counts + FEW)
     for i, k in enumerate(best.tolist()):
-        yield (model.languages[k], float(share[i, k])) if filled[i] else (UNDETERMINED, 0.0)
+        yield (model.languages[k], float(share[i, k]), bool(lacking[i] < STRANGE)) if filled[i] else (UNDETERMINED, 0.0, False)
 
 
 def language(model: LanguageModel, text: Column, spark) -> Column:
-    """A struct of the predicted language (``lang``) and its ``score`` from 0 to 1."""
+    """A struct of the predicted language (``lang``), its ``score`` from 0 to 1, and whether the text is ``known`` to fit it."""
     shared = spark.sparkContext.broadcast(model)
 
-    @arrow_udf("struct<lang:string,score:double>")
+    @arrow_udf("struct<lang:string,score:double,known:boolean>")
     def identify(texts: pa.Array) -> pa.Array:
         found = [x for _, block in blocks(texts.to_pylist()) for x in predict(shared.value, block)]
-        return pa.StructArray.from_arrays(
-            [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["lang", "score"])
+        kinds = {"lang": pa.string(), "score": pa.float64(), "known": pa.bool_()}
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate(kinds.values())], list(kinds))
 
     return identify(text)

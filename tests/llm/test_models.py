@@ -66,6 +66,12 @@ def test_languages(spark):
     assert found == ["xx", "yy", "und", "und", "und"]
 
 
+def test_texts_in_no_learned_language_are_not_known(spark):
+    model = language.fit(spark.createDataFrame([(made_up(i, lang), lang) for i in range(200) for lang in WORDS], "text string, lang string"))
+    texts = [made_up(999, "xx"), made_up(998, "yy"), "dolor", "bmuto fesbi cuwnap " * 20, "это другой язык", "123"]
+    assert [known for *_, known in language.predict(model, texts)] == [True, True, True, False, False, False]
+
+
 def test_quality_views_agree(spark):
     rows = [(made_up(i) if i % 2 else made_up(i, "yy").upper(), "s", "l", i % 2 if i < 200 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "text string, source string, lang string, label int")
