@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.llm import clusters
 from orrery.llm import language as lid
-from orrery.llm import mixing, near_texts, near_vectors, pieces, quality
+from orrery.llm import mixing, near_texts, near_vectors, pieces, quality, resampling, rules
 from orrery.llm import toxicity as tox
 from orrery.llm import warc
 from orrery.session import materialize, scratch_dir
@@ -111,3 +112,20 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality(
         model, F.col("text"), F.col("source"), F.col("lang"), spark).alias("q")).select("doc_id", "held_out", "q.*")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the rank of the tenth drawn by it."""
+    found = resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, and whether it passes the rules of its language and source."""
+    found = rules.judged(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the sums of squared distances."""
+    return clusters.with_inertia(*clusters.clustered(table(spark, folder, "embeddings")))
