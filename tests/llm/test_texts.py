@@ -109,3 +109,41 @@ def test_mixture_meets_its_targets(spark):
     assert (abs(sums.taken - sums.target) <= 30).all() and (sums.target <= 2 * sums["size"] + 1e-6).all()
     assert sums.target.sum() == pytest.approx(1.5 * sums["size"].sum())
     assert mixing.mixed(docs).count() == plan.copies.sum()
+
+
+def plain_targets(sizes: dict, share: float = 1.5, most: float = 2.0) -> dict:
+    """Budgets dealt by weight; what a full source can't take is dealt again among the others."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    target, open_ = {}, set(names)
+    while open_:
+        left = share * sum(sizes.values()) - sum(target.values())
+        level = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = {s for s in open_ if level[s] >= most * sizes[s]}
+        target |= {s: most * sizes[s] for s in full} if full else level
+        open_ -= full or open_
+    return target
+
+
+def test_sources_without_words_take_their_turn_in_the_weights(spark):
+    """The second source has no words, so the third still weighs 1 and the fourth 5."""
+    words = {"a": [50] * 4, "b": [0, 0], "c": [25] * 40, "d": [100] * 8, None: [1, 900, 30, 30, 30, 30, 30]}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, counts in words.items() for n in counts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mixture_plan(mixing.document_sizes(docs)).toPandas()
+    wanted = plain_targets({s: sum(n) for s, n in words.items()})
+    found = {s: g for s, g in plan.assign(source=plan.source.astype(object).where(plan.source.notna(), None)).groupby("source", dropna=False)}
+    found = {None if s != s else s: g for s, g in found.items()}
+    for s, target in wanted.items():
+        assert found[s].target.max() == pytest.approx(target)
+        assert (found[s].copies <= 2).all()
+    for s, step in {"a": 0, "c": 13, "d": 51}.items():  # within half a document
+        assert abs((found[s]["size"] * found[s].copies).sum() - wanted[s]) <= step
+
+
+def test_a_large_document_at_the_limit_is_passed_by(spark):
+    source = random.Random(2)
+    rows = [(i, "w " * (5000 if i % 40 == 0 else source.randint(1, 60)), "ab"[i % 2]) for i in range(800)]
+    plan = mixing.mixture_plan(mixing.document_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))).toPandas()
+    sums = plan.assign(taken=plan["size"] * plan.copies).groupby("source").agg(taken=("taken", "sum"), target=("target", "max"))
+    assert (abs(sums.taken - sums.target) <= 60).all()
