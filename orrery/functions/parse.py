@@ -7,6 +7,9 @@ rules then turn those nulls into reject reasons.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,18 +22,20 @@ _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
-def parse_order_date(col: Column) -> Column:
+def parse_order_date(col: Column, layouts: Sequence[str] = ()) -> Column:
     """``yyyy-MM-dd``, optionally followed by a time of day, as a date.
 
-    The time of day is dropped. Anything else (other layouts, impossible
-    dates, empty text) gives null.
+    The time of day is dropped. ``layouts`` names further ones, such as
+    ``dd/MM/yyyy``, whose letters each stand for one digit. Anything else
+    (other layouts, impossible dates, empty text) gives null.
     """
+    others = [F.when(col.rlike("^" + re.sub(r"[A-Za-z]", r"\\d", re.escape(layout)) + "$"), F.try_to_date(col, layout)) for layout in layouts]
     as_date = F.try_to_date(col, "yyyy-MM-dd")
     as_ts = F.try_to_timestamp(F.regexp_replace(col, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
     return (
         F.when(col.rlike(_DATE_ONLY), as_date)
         .when(col.rlike(_DATE_TIME), F.to_date(as_ts))
-        .otherwise(F.lit(None).cast("date"))
+        .otherwise(F.coalesce(*others, F.lit(None).cast("date")))
     )
 
 

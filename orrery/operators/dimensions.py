@@ -117,13 +117,14 @@ def region_candidates(regions: DataFrame) -> DataFrame:
     return first_per_key(named, ["region_name"], ["row_no"])
 
 
-def date_candidates(sales: DataFrame) -> DataFrame:
+def date_candidates(sales: DataFrame, layouts: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct order date that parses, rejected lines included."""
-    dates = (
-        sales.select(parse_order_date(F.col("order_date")).alias("full_date"))
-        .where(F.col("full_date").isNotNull())
-        .distinct()
-    )
+    return calendar_days(sales.select(parse_order_date(F.col("order_date"), layouts).alias("full_date")))
+
+
+def calendar_days(dates: DataFrame) -> DataFrame:
+    """One row with its calendar attributes per distinct ``full_date``."""
+    dates = dates.where(F.col("full_date").isNotNull()).distinct()
     d = F.col("full_date")
     return dates.select(
         date_key(d).alias("date_key"),

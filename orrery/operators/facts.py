@@ -35,6 +35,7 @@ from orrery.functions.parse import (
     parse_quantity,
     round_cents,
 )
+from orrery.functions.text import strip_unicode
 from orrery.operators.regions import AliasMap, JoinedAliases
 
 REJECT_REASONS = (
@@ -59,6 +60,25 @@ RAW_SALES_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """What a load accepts beyond the usual."""
+
+    date_layouts: tuple[str, ...] = ()  # further layouts of order dates, such as dd/MM/yyyy
+    region_corrections: tuple[tuple[str, str], ...] = ()  # labels (small letters, no outer white space) and their regions
+
+    def corrected(self, region: Column) -> Column:
+        """The region that a correction names for a label, else the label."""
+        if not self.region_corrections:
+            return region
+        return F.coalesce(self.correction(region), region)
+
+    def correction(self, region: Column) -> Column:
+        """The region that a correction names for a label, else null."""
+        known = F.create_map(*[F.lit(text) for pair in self.region_corrections for text in pair])
+        return known[F.lower(strip_unicode(region))]
+
+
 @dataclass(frozen=True)
 class Lookups:
     """What the rules check sale lines against."""
@@ -66,6 +86,7 @@ class Lookups:
     product_ids: DataFrame  # one column: product_id, distinct
     customer_ids: DataFrame  # one column: customer_id, distinct
     aliases: AliasMap | JoinedAliases
+    options: LoadOptions = LoadOptions()
 
 
 def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
@@ -87,7 +108,10 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
     (one account holds a tenth of the lines) adaptive execution splits.
     """
     base = sales.select(*RAW_SALES_COLUMNS, *[c for c in keep if c not in RAW_SALES_COLUMNS])
-    parsed = lookups.aliases.annotate(base, "region", "_region", loads="_region_loads", title_fallback=False)
+    label = "region"
+    if lookups.options.region_corrections:
+        label, base = "_label", base.withColumn("_label", lookups.options.corrected(F.col("region")))
+    parsed = lookups.aliases.annotate(base, label, "_region", loads="_region_loads", title_fallback=False)
     kp = _known(lookups.product_ids, "product_id", "_kp")
     kc = _known(lookups.customer_ids, "customer_id", "_kc")
     joined = parsed.join(kp, parsed["product_id"] == kp["_kp_id"], "left") \
@@ -96,7 +120,7 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
     qty = parse_quantity(F.col("quantity"))
     price = parse_price(F.col("unit_price"))
     disc = parse_discount(F.col("discount"))
-    date = parse_order_date(F.col("order_date"))
+    date = parse_order_date(F.col("order_date"), lookups.options.date_layouts)
     converted = joined.select(
         *parsed.columns, date.alias("_date"), qty.alias("_qty"), price.alias("_price"), disc.alias("_discount"),
         F.coalesce(F.col("_kp"), F.lit(False)).alias("_known_product"),
@@ -115,7 +139,7 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
         .when(disc.isNull() | (disc < 0) | (disc > 1), F.lit("bad_discount"))
         .when(~fits_cents(total, TOTAL_LIMIT), F.lit("bad_total"))
     )
-    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer", "_region_loads")]
+    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer", "_region_loads", "_label")]
     return converted.select(*cols, reason.alias("reject_reason"))
 
 
@@ -142,29 +166,53 @@ def accepted_facts(evaluated: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return evaluated.where(F.col("reject_reason").isNull()).select(*_fact_values(keep))
 
 
+def with_fact(evaluated: DataFrame) -> DataFrame:
+    """Evaluated lines with the fact row that each would make, as a struct ``fact``."""
+    return evaluated.withColumn("fact", F.struct(*_fact_values()))
+
+
 def first_accepted_per_order(evaluated: DataFrame, with_arrival: bool = False) -> DataFrame:
     """One fact per order id: its accepted line from the earliest file.
 
     ``with_arrival`` adds ``arrived_at``, the time at which that file landed.
 
     Files are ordered by ``(arrived_at, load_file)``; if one file holds two
-    differing accepted lines for an order, the smallest by value is kept, so
-    the choice is deterministic. The choice is a grouped ``min`` over a struct
-    led by the arrival columns, which Spark combines map side, so repeated
-    copies of a line cost one row per partition in the shuffle.
+    differing accepted lines for an order, the greatest by value is kept, so
+    the choice is deterministic. The choice is a grouped ``max`` over a struct
+    led by the arrival columns, turned round so that the earliest is greatest.
+    Spark combines it map side, so repeated copies of a line cost one row per
+    partition in the shuffle.
 
-    Rejected lines enter the ``min`` as nulls, which it skips, instead of
+    Rejected lines enter the ``max`` as nulls, which it skips, instead of
     being filtered out first: a filter on the reject reason would be pushed
     below the projection that computes it and evaluate every conversion twice.
     Orders with no accepted line are dropped after the aggregate.
     """
-    values = _fact_values()
+    backwards = F.concat(F.translate(F.hex("load_file"), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    age = F.expr("timestamp_ntz'9999-12-31' - arrived_at")
     names = [*FACT_COLUMNS, *(["arrived_at"] if with_arrival else [])]
-    packed = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("load_file").alias("_file"), *values)
-    picked = evaluated.groupBy("sale_id").agg(
-        F.min(F.when(F.col("reject_reason").isNull(), packed)).alias("_f")
-    )
-    return picked.where(F.col("_f").isNotNull()).select(*[F.col(f"_f.{n}").alias(n) for n in names])
+    picked = _greatest_per_order(evaluated, [age.alias("_age"), backwards.alias("_backwards")])
+    return picked.select(*[F.col(f"_f.{n}").alias(n) for n in names])
+
+
+def last_accepted_per_order(evaluated: DataFrame) -> DataFrame:
+    """One fact per order id: its accepted line from the latest file, the greatest if that holds several.
+
+    ``revised`` tells whether the order's accepted lines differ in anything but their file.
+    """
+    picked = _greatest_per_order(evaluated, [F.col("arrived_at").alias("_at"), F.col("load_file").alias("_file")])
+    return picked.select(*[F.col(f"_f.{n}").alias(n) for n in FACT_COLUMNS], (F.col("_low") != F.col("_high")).alias("revised"))
+
+
+def _greatest_per_order(evaluated: DataFrame, order: list[Column]) -> DataFrame:
+    """Per order id the accepted line ``_f`` that is greatest by ``order`` and then by its values, and the
+    least and greatest values of all its accepted lines."""
+    values, accepted = _fact_values(), F.col("reject_reason").isNull()
+    own = F.struct(*values[1:-1])
+    return evaluated.groupBy("sale_id").agg(
+        F.max(F.when(accepted, F.struct(*order, *values, F.col("arrived_at").alias("arrived_at")))).alias("_f"),
+        F.min(F.when(accepted, own)).alias("_low"), F.max(F.when(accepted, own)).alias("_high"),
+    ).where(F.col("_f").isNotNull())
 
 
 def rejected_lines(evaluated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.operators import analytics, money, profiling, quality, regions, reports
+from orrery.operators import analytics, history, money, profiling, quality, regions, reports
 from orrery.operators import dimensions as dims
-from orrery.operators.facts import RAW_SALES_COLUMNS, outcome
+from orrery.operators.facts import FACT_COLUMNS, RAW_SALES_COLUMNS, LoadOptions, outcome
+from orrery.plans import restatement
 from orrery.plans.star import Conformed
 from orrery.plans.warehouse import Warehouse
 from orrery.session import scratch_dir
@@ -440,7 +441,9 @@ def analyze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         "dim_customer": wh.table("dim_customer").select(*dims.CUSTOMER.columns),
         "dim_region": wh.table("dim_region").select(*dims.REGION.columns),
         "dim_date": wh.table("dim_date").select(*dims.DATE.columns),
-        "fact_sales": wh.fact_rows(),
+        "fact_sales": wh.table("fact_sales").select(
+            "order_id", "product_key", "date_key", "customer_key", "region_key", "quantity", "unit_price", "discount",
+            "total_amount", "load_file"),
     }
     return table_profiles(tables)
 
@@ -485,12 +488,62 @@ def customer_dimension_update(spark: SparkSession, source_dir: str) -> DataFrame
 def add_dimension_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add a landed-file dimension and its key on the facts, backfilled for stored facts."""
     wh = _incremental(spark, source_dir, "add-dimension")
-    wh.add_load_file_dimension(Sources.from_folder(spark, source_dir).sales)
+    sales = read_table(spark, source_dir, "sales_feed")
+    wh.add_dimension("load_file", sales.groupBy("load_file").agg(F.min("arrived_at").alias("arrived_at")), "load_file")
     f = wh.table("fact_sales")
     return f.groupBy("load_file_key").agg(F.count(F.lit(1)).alias("fact_count")).join(
         wh.table("dim_load_file").select("load_file_key", "load_file", "arrived_at"), "load_file_key", "left")
 
 
+# ---------------------------------------------------------------- changes to stored sales
+
+REGION_CORRECTIONS = (
+    ("southern europe", "Europe West"), ("southeast asia", "Asia Pacific"), ("apac", "Asia Pacific"),
+    ("latam", "South America"), ("nord-amerika", "North America"), ("scandinavia", "Nordics"),
+)
+
+
+def apply_sale_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load, then the corrected lines of later files; the stored facts and whether they were revised."""
+    wh, s = _incremental(spark, source_dir, "corrections"), _star(spark, source_dir)
+    found = restatement.apply_corrections(wh, s.sources.sales, s.aliases, _load_ts())
+    return wh.fact_rows().join(found, "order_id")
+
+
+def customer_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load, then the dated versions of every customer with the sales that fell into each."""
+    wh = _incremental(spark, source_dir, "history")
+    versions = wh.load_history(dims.CUSTOMER, read_table(spark, source_dir, "customer_updates"))
+    found = history.credited(wh.fact_rows(), versions, "customer_id")
+    return found.select("customer_id", "version", "valid_from", "valid_to", *dims.CUSTOMER.attributes, "fact_count", "revenue")
+
+
+def replay_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load, then the rejected lines again, with dates like 31/12/2024 accepted; the new facts."""
+    wh = _incremental(spark, source_dir, "replay")
+    options = LoadOptions(date_layouts=("dd/MM/yyyy",))
+    return restatement.replay_rejects(wh, _star(spark, source_dir).aliases, options, _load_ts())
+
+
+def withdraw_sales_files(spark: SparkSession, source_dir: str, first: str = "2025-03-01", end: str = "2025-04-01") -> DataFrame:
+    """Repeatable load, then without the files that landed from ``first`` to before ``end``; the facts that are stored then."""
+    wh, s = _incremental(spark, source_dir, "withdrawal"), _star(spark, source_dir)
+    landed = F.to_date("arrived_at")
+    files = s.sources.sales.where((landed >= F.lit(first).cast("date")) & (landed < F.lit(end).cast("date"))).select("load_file")
+    concerned = restatement.withdraw_files(wh, s.sources.sales, files, s.aliases, _load_ts())
+    restored = concerned.withColumn("restored", F.lit(True))
+    return wh.fact_rows().join(restored, "order_id", "left").fillna(False, ["restored"])
+
+
+def realign_sales_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load, then with corrected region labels; the stored facts and their regions before."""
+    wh, s = _incremental(spark, source_dir, "regions"), _star(spark, source_dir)
+    options = LoadOptions(region_corrections=REGION_CORRECTIONS)
+    before = restatement.realign_regions(wh, s.sources.sales, s.aliases, options, _load_ts()).withColumn("_moved", F.lit(True))
+    rows = wh.fact_rows().join(before, "order_id", "left")
+    return rows.select(*FACT_COLUMNS, F.when(F.col("_moved"), F.col("old_region")).otherwise(F.col("region_name")).alias("old_region"))
+
+
 # ---------------------------------------------------------------- exports
 
 def export_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:

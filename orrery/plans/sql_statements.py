@@ -79,8 +79,8 @@ facts_full AS (
   FROM evaluated WHERE reject_reason IS NULL),
 facts AS (
   SELECT * EXCLUDE (arrived_at) FROM facts_full
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, load_file, order_date, product_id,
-    customer_id, region_name, quantity, unit_price, discount, total_amount) = 1)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, load_file, order_date DESC,
+    product_id DESC, customer_id DESC, region_name DESC, quantity DESC, unit_price DESC, discount DESC, total_amount DESC) = 1)
 """
 
 REVENUE_BY_CATEGORY = STAR_CTES + """
@@ -553,6 +553,88 @@ UNION ALL SELECT 'fact_sales', 'unit_price', count(*) FILTER (WHERE unit_price I
           FROM sales_feed
 """
 
+FACT_LIST = ("order_id, order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount, "
+             "load_file")
+
+APPLY_SALE_CORRECTIONS = STAR_CTES + f"""
+SELECT {FACT_LIST}, revised FROM (
+  SELECT *, count(DISTINCT (order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount))
+              OVER (PARTITION BY order_id) > 1 AS revised,
+         row_number() OVER (PARTITION BY order_id ORDER BY arrived_at DESC, load_file DESC, order_date DESC, product_id DESC,
+           customer_id DESC, region_name DESC, quantity DESC, unit_price DESC, discount DESC, total_amount DESC) AS place
+  FROM facts_full) WHERE place = 1
+"""
+
+CUSTOMER_HISTORY_LOAD = STAR_CTES + """,
+members AS (
+  SELECT customer_id, customer_name, segment, country, city FROM customer_feed
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY load_file, record_no) = 1),
+days AS (SELECT DISTINCT customer_id, changed_at::DATE AS day FROM customer_updates SEMI JOIN members USING (customer_id)),
+latest AS (
+  SELECT d.customer_id, d.day, u.attribute, arg_max(u.value, (u.changed_at, u.value)) AS value
+  FROM days d JOIN (
+    UNPIVOT (SELECT customer_id, changed_at, customer_name, segment, country, city FROM customer_updates)
+    ON customer_name, segment, country, city INTO NAME attribute VALUE value) u
+    ON u.customer_id = d.customer_id AND u.changed_at::DATE <= d.day
+  GROUP BY ALL),
+states AS (
+  SELECT customer_id, NULL::DATE AS day, customer_name, segment, country, city FROM members
+  UNION ALL
+  SELECT d.customer_id, d.day,
+    coalesce(max(value) FILTER (attribute = 'customer_name'), any_value(m.customer_name)),
+    coalesce(max(value) FILTER (attribute = 'segment'), any_value(m.segment)),
+    coalesce(max(value) FILTER (attribute = 'country'), any_value(m.country)),
+    coalesce(max(value) FILTER (attribute = 'city'), any_value(m.city))
+  FROM days d JOIN members m USING (customer_id) LEFT JOIN latest l ON l.customer_id = d.customer_id AND l.day = d.day
+  GROUP BY d.customer_id, d.day),
+starts AS (
+  SELECT * FROM states QUALIFY day IS NULL OR (customer_name, segment, country, city) IS DISTINCT FROM
+    lag((customer_name, segment, country, city)) OVER (PARTITION BY customer_id ORDER BY day NULLS FIRST)),
+dated AS (
+  SELECT *, row_number() OVER w AS version, lead(day) OVER w AS until FROM starts
+  WINDOW w AS (PARTITION BY customer_id ORDER BY day NULLS FIRST))
+SELECT v.customer_id, v.version::INTEGER AS version, v.day AS valid_from, v.until AS valid_to, v.customer_name, v.segment,
+       v.country, v.city, count(f.order_id) AS fact_count, coalesce(sum(f.total_amount), 0)::DECIMAL(22,2) AS revenue
+FROM dated v LEFT JOIN facts f ON f.customer_id = v.customer_id
+  AND (v.day IS NULL OR f.order_date >= v.day) AND (v.until IS NULL OR f.order_date < v.until)
+GROUP BY ALL
+"""
+
+
+def _over(sales: str) -> str:
+    """The shared definitions over an altered sales feed."""
+    return STAR_CTES.replace("WITH base_alias", f"WITH sales_feed AS ({sales}), base_alias", 1)
+
+
+REPLAY_REJECTED_SALES = f"""
+WITH before AS ({STAR_CTES} SELECT order_id FROM facts), after AS ({_over(
+    "SELECT * REPLACE (CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN strftime(try_strptime(order_date, '%d/%m/%Y'), '%Y-%m-%d') ELSE order_date END AS order_date) FROM main.sales_feed")}
+  SELECT * FROM facts)
+SELECT {FACT_LIST} FROM after WHERE order_id NOT IN (SELECT order_id FROM before)
+"""
+
+WITHDRAW_SALES_FILES = f"""
+WITH before AS ({STAR_CTES} SELECT order_id, load_file FROM facts),
+withdrawn AS (SELECT DISTINCT load_file FROM sales_feed WHERE arrived_at::DATE BETWEEN '2025-03-01' AND '2025-03-31'),
+after AS ({_over("SELECT * FROM main.sales_feed WHERE load_file NOT IN (SELECT load_file FROM main.sales_feed "
+                 "WHERE arrived_at::DATE BETWEEN '2025-03-01' AND '2025-03-31')")}
+  SELECT * FROM facts)
+SELECT {FACT_LIST}, order_id IN (SELECT order_id FROM before WHERE load_file IN (SELECT load_file FROM withdrawn)) AS restored
+FROM after
+"""
+
+REALIGN_SALES_REGIONS = f"""
+WITH before AS ({STAR_CTES} SELECT order_id, region_name AS old_region FROM facts),
+after AS ({_over(f"""SELECT * REPLACE (CASE lower(regexp_replace(region, '^{_WS}+|{_WS}+$', '', 'g'))
+    WHEN 'southern europe' THEN 'Europe West' WHEN 'southeast asia' THEN 'Asia Pacific' WHEN 'apac' THEN 'Asia Pacific'
+    WHEN 'latam' THEN 'South America' WHEN 'nord-amerika' THEN 'North America' WHEN 'scandinavia' THEN 'Nordics'
+    ELSE region END AS region) FROM main.sales_feed""")}
+  SELECT * FROM facts)
+SELECT {FACT_LIST}, old_region FROM after LEFT JOIN before USING (order_id)
+"""
+
+
 SQL_BY_JOB = {
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
@@ -565,6 +647,11 @@ SQL_BY_JOB = {
     "sales_summary_view": SALES_SUMMARY_VIEW,
     "monthly_sales_summary": MONTHLY_SALES_SUMMARY,
     "warehouse_incremental_load": WAREHOUSE_INCREMENTAL_LOAD,
+    "apply_sale_corrections": APPLY_SALE_CORRECTIONS,
+    "customer_history_load": CUSTOMER_HISTORY_LOAD,
+    "replay_rejected_sales": REPLAY_REJECTED_SALES,
+    "withdraw_sales_files": WITHDRAW_SALES_FILES,
+    "realign_sales_regions": REALIGN_SALES_REGIONS,
     "load_fact_sales": LOAD_FACT_SALES,
     "split_rejected_sales": SPLIT_REJECTED_SALES,
     "load_audit_counts": LOAD_AUDIT_COUNTS,

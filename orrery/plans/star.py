@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orrery.operators import dimensions as dims
 from orrery.operators.facts import (
+    LoadOptions,
     Lookups,
     accepted_facts,
     evaluate_lines,
@@ -34,6 +35,7 @@ class Conformed:
 
     sources: Sources
     partial_regions: bool = True  # whether region labels may match by containment
+    options: LoadOptions = LoadOptions()
 
     @cached_property
     def aliases(self) -> AliasMap | JoinedAliases:
@@ -54,7 +56,7 @@ class Conformed:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return dims.date_candidates(self.sources.sales)
+        return dims.date_candidates(self.sources.sales, self.options.date_layouts)
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -62,6 +64,7 @@ class Conformed:
             product_ids=self.sources.products.select("product_id").distinct(),
             customer_ids=self.sources.customers.select("customer_id").distinct(),
             aliases=self.aliases,
+            options=self.options,
         )
 
     def evaluated(self, keep: tuple[str, ...] = ("arrived_at",)) -> DataFrame:

@@ -8,7 +8,10 @@ is a view over its current physical snapshot ``<name>__v<N>``:
   snapshot;
 * rewrites (a refreshed summary, an updated dimension, a re-clustered fact
   table) write snapshot ``N+1`` in full and only then repoint the view, so
-  readers keep seeing the complete old table until the new one is complete.
+  readers keep seeing the complete old table until the new one is complete;
+* changes to stored sales write only the months they touch. The other months
+  of snapshot ``N+1`` are the folders they were in before, which a small table
+  beside the snapshot (``_folders/<name>__v<N+1>``) lists.
 
 The fact table is partitioned by order month (``year_month``) and each
 month's files are sorted by customer and product key, so month filters prune
@@ -25,14 +28,16 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.labels import date_key, year_month_label
 from orrery.operators import dimensions as dims
+from orrery.operators import history
 from orrery.operators.facts import (
     FACT_COLUMNS,
     RAW_SALES_COLUMNS,
+    LoadOptions,
     Lookups,
     accepted_facts,
     evaluate_lines,
@@ -56,6 +61,8 @@ TABLE_COMMENTS = {
     "sales_rejects": "Sale lines that broke a load rule, with the first broken rule",
     "load_log": "Landed sales files already loaded, with their line counts",
     "monthly_sales": "Revenue, distinct customers and lines per order month",
+    "added_dimensions": "Dimensions added to the star, and the fact column that each describes",
+    "withdrawn_files": "Landed sales files taken back out of the warehouse, which no load takes again",
 }
 
 REQUIRED_SOURCE_COLUMNS = {
@@ -123,15 +130,18 @@ class Warehouse:
         known = {r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN {self.db}").collect()}
         latest: dict[str, int] = {}
         for table, version, path, finished in self._stored():
-            if not finished or f"{table}__v{version}" in known:
+            if not finished:
+                continue
+            latest[table] = max(latest.get(table, 0), version)
+            if f"{table}__v{version}" in known:
                 continue
             name = f"{self.db}.{table}__v{version}"
             self.spark.catalog.createTable(name, path, "parquet")
             if self.spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
                 self.spark.catalog.recoverPartitions(name)
-            latest[table] = max(latest.get(table, 0), version)
+                self._link_partitions(table, version)
         for name, version in latest.items():
-            if name not in known:
+            if name not in known or version > 1:  # a stopped job may have left readers at an older snapshot
                 self._point(name, f"{self.db}.{name}__v{version}")
 
     # ------------------------------------------------------------ snapshots
@@ -171,6 +181,40 @@ class Warehouse:
         self._point(name, physical)
         return physical
 
+    def _folders(self, name: str, version: int) -> dict[str, int]:
+        """The partitions of a snapshot that lie in an older one's folder, and that one's version."""
+        path = f"{self.location}/_folders/{name}__v{version}"
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if not paths.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(paths):
+            return {}
+        return {r["partition"]: r["version"] for r in self.spark.read.parquet(path).collect()}
+
+    def _link_partitions(self, name: str, version: int) -> None:
+        """Add the partitions that a snapshot shares with older ones to its table."""
+        shared = " ".join(f"PARTITION ({part}) LOCATION '{self.location}/{name}__v{of}/{part.replace(chr(39), '')}'"
+                          for part, of in self._folders(name, version).items())
+        if shared:
+            self.spark.sql(f"ALTER TABLE {self.db}.{name}__v{version} ADD IF NOT EXISTS {shared}")
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: list[str]) -> str:
+        """Write the next snapshot of a table, in which ``rows`` replace the partitions ``values`` of ``column``.
+
+        All other partitions stay in the folders where they are. Readers see the
+        snapshot once the caller points the view to it; the list of shared folders
+        is written first, so a finished snapshot is always complete.
+        """
+        current = self._versions(name)[-1]
+        version = 1 + max(v for table, v, *_ in self._stored() if table == name)
+        older = self._folders(name, current)
+        parts = [r["partition"].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.db}.{name}__v{current}").collect()]
+        kept = [f"{column}='{p}'" for p in parts if p not in values]
+        self.spark.createDataFrame([(p, older.get(p, current)) for p in kept], "partition string, version int") \
+            .coalesce(1).write.parquet(f"{self.location}/_folders/{name}__v{version}")
+        physical = f"{self.db}.{name}__v{version}"
+        rows.write.format("parquet").mode("errorifexists").partitionBy(column).saveAsTable(physical)
+        self._link_partitions(name, version)
+        return physical
+
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append rows to the current snapshot (creating the first one if needed)."""
         physical = self.physical(name)
@@ -264,10 +308,15 @@ class Warehouse:
         c = self.table("dim_customer").select("customer_id", "customer_key")
         r = self.table("dim_region").select("region_name", "region_key")
         keyed = facts.join(p, "product_id").join(c, "customer_id").join(r, "region_name")
+        added = self.added_dimensions()
+        for name, column in added.items():
+            members = self.table(f"dim_{name}").select(F.col(column).alias(f"_{name}"), f"{name}_key")
+            keyed = keyed.join(members, keyed[column].eqNullSafe(F.col(f"_{name}")), "left")
         return keyed.select(
             "order_id", "product_key", "customer_key", "region_key",
             date_key(F.col("order_date")).alias("date_key"),
             "quantity", "unit_price", "discount", "total_amount", "load_file",
+            *[f"{name}_key" for name in added],
             year_month_label(F.year("order_date"), F.month("order_date")).alias("year_month"),
         )
 
@@ -310,11 +359,18 @@ class Warehouse:
         else:
             if not touched_months:
                 return
-            recomputed = monthly_summary(
-                self._facts_in_months(touched_months))
-            kept = self.table("monthly_sales").where(
-                ~year_month_label(F.col("year"), F.col("month")).isin(*touched_months))
-            fresh = kept.unionByName(recomputed)
+            fresh = self._summary_with(touched_months, self.table("fact_sales").where(F.col("year_month").isin(*touched_months)))
+        self._write_summary(fresh)
+
+    def _summary_with(self, months: list[str], facts: DataFrame) -> DataFrame:
+        """The stored monthly summary with ``months`` summed up anew from their stored facts."""
+        c = self.table("dim_customer").select("customer_key", "customer_id")
+        d = self.table("dim_date").select("date_key", F.col("full_date").alias("order_date"))
+        named = facts.join(c, "customer_key").join(d, "date_key").select("order_date", "customer_id", "total_amount")
+        kept = self.table("monthly_sales").where(~year_month_label(F.col("year"), F.col("month")).isin(*months))
+        return kept.unionByName(monthly_summary(named))
+
+    def _write_summary(self, fresh: DataFrame) -> None:
         self.summaries.append(self.write_snapshot("monthly_sales", fresh.coalesce(1)))
         if len(self.summaries) > 2:
             self.spark.sql(f"DROP TABLE {self.summaries.pop(0)}")
@@ -323,80 +379,70 @@ class Warehouse:
         """Create the view ``vw_sales_summary``: sales by month, region, category and segment, always of the stored facts."""
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.db}.vw_sales_summary AS
-            SELECT d.year, d.month, r.region_name, p.category, c.segment,
-                   count(*) AS total_orders,
-                   sum(f.quantity) AS total_quantity,
-                   CAST(sum(f.total_amount) AS {REVENUE_TYPE}) AS total_revenue,
-                   try_divide(CAST(sum(f.total_amount) AS double), CAST(count(DISTINCT f.customer_key) AS double))
-                       AS avg_revenue_per_customer
-            FROM {self.db}.fact_sales f
-            JOIN {self.db}.dim_date d ON f.date_key = d.date_key
-            JOIN {self.db}.dim_region r ON f.region_key = r.region_key
-            JOIN {self.db}.dim_product p ON f.product_key = p.product_key
-            JOIN {self.db}.dim_customer c ON f.customer_key = c.customer_key
-            GROUP BY d.year, d.month, r.region_name, p.category, c.segment""")
-
-    def _facts_in_months(self, months: list[str]) -> DataFrame:
-        f = self.table("fact_sales").where(F.col("year_month").isin(*months))
-        c = self.table("dim_customer").select("customer_key", "customer_id")
-        d = self.table("dim_date").select("date_key", F.col("full_date").alias("order_date"))
-        return f.join(c, "customer_key").join(d, "date_key").select("order_date", "customer_id", "total_amount")
+            WITH bought AS (
+              SELECT year_month, region_key, product_key, customer_key,
+                     count(*) AS lines, sum(quantity) AS units, sum(total_amount) AS amount
+              FROM {self.db}.fact_sales GROUP BY ALL),
+            summed AS (
+              SELECT year_month, region_key, category, segment, sum(lines) AS lines, sum(units) AS units,
+                     CAST(sum(amount) AS {REVENUE_TYPE}) AS amount, count(DISTINCT customer_key) AS buyers
+              FROM bought JOIN {self.db}.dim_product USING (product_key) JOIN {self.db}.dim_customer USING (customer_key)
+              GROUP BY ALL)
+            SELECT CAST(left(year_month, 4) AS int) AS year, CAST(right(year_month, 2) AS int) AS month, region_name, category,
+                   segment, lines AS total_orders, units AS total_quantity, amount AS total_revenue,
+                   CAST(amount AS double) / buyers AS avg_revenue_per_customer
+            FROM summed JOIN {self.db}.dim_region USING (region_key)""")
 
     # ------------------------------------------------------------ loads
 
-    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str, dict[str, int]]:
         """Write ``df`` once as a new staging table and read it back.
 
         Facts, rejects and counts are all taken from the staged lines, so the
         line checks run once, and a lost executor re-reads the staged files
-        instead of recomputing the checks. Returns the rows and the table's
-        name, which the caller drops once the lines are stored.
+        instead of recomputing the checks. Returns the rows, the table's name,
+        which the caller drops once the lines are stored, and the numbers of
+        accepted (``ok``) and rejected (``bad``) lines, counted while writing.
 
         The lines are partitioned by whether they were rejected, so the fact
         pass reads only accepted lines and the reject pass only rejected ones.
         """
         name = f"{self.db}.staged_{label}_{uuid.uuid4().hex[:8]}"
-        df.withColumn("rejected", F.col("reject_reason").isNotNull()).write.format("parquet") \
-            .mode("errorifexists").partitionBy("rejected").saveAsTable(name)
-        return self.spark.table(name), name
+        counts = Observation()
+        bad = F.col("reject_reason").isNotNull()
+        df.observe(counts, F.count_if(~bad).alias("ok"), F.count_if(bad).alias("bad")).withColumn("rejected", bad) \
+            .write.format("parquet").mode("errorifexists").partitionBy("rejected").saveAsTable(name)
+        return self.spark.table(name), name, counts.get
 
     def unstage(self, name: str) -> None:
         """Drop a staging table this run created."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def full_load(self, sources: Sources, load_ts: dt.datetime, partial_regions: bool = True) -> LoadReport:
+    def full_load(self, sources: Sources, load_ts: dt.datetime, partial_regions: bool = True,
+                  options: LoadOptions = LoadOptions()) -> LoadReport:
         """Read all four sources, load dimensions, then every accepted line as a fact.
 
         Lines are checked against this run's product catalog, as the
         original load does; every passing line is appended, repeats included.
         """
         require_columns(sources)
-        conformed = Conformed(sources, partial_regions)
+        conformed = Conformed(sources, partial_regions, options)
         inserted = self.load_dimensions(conformed, load_ts)
-        lines, staged = self.stage(conformed.evaluated(keep=("arrived_at",)), "lines")
-        loaded, rejected = self._store_lines(lines, load_ts, dedupe=False)
+        lines, staged, counts = self.stage(conformed.evaluated(keep=("arrived_at",)), "lines")
+        self._store_lines(lines, load_ts, dedupe=False)
         self.unstage(staged)
         self.refresh_monthly_sales()
         self.show_sales_summary()
-        report = LoadReport(inserted, loaded, rejected)
+        report = LoadReport(inserted, counts["ok"], counts["bad"])
         log.info("full load: %s", report)
         return report
 
-    def _store_lines(self, lines: DataFrame, load_ts: dt.datetime, dedupe: bool) -> tuple[int, int]:
-        counts = lines.agg(F.count_if(F.col("reject_reason").isNull()).alias("ok"),
-                           F.count_if(F.col("reject_reason").isNotNull()).alias("bad")).first()
-        accepted = lines.where(~F.col("rejected")) if "rejected" in lines.columns else lines
-        if dedupe:
-            facts = first_accepted_per_order(accepted)
-            if self.exists("fact_sales"):
-                # only the batch's own ids are looked for, so the stored facts are read but not shuffled for a small batch
-                ids = accepted.select(F.col("sale_id").alias("order_id")).distinct()
-                stored = self.table("fact_sales").select("order_id").join(ids, "order_id", "left_semi")
-                facts = facts.join(stored, "order_id", "left_anti")
-        else:
-            facts = accepted_facts(accepted)
+    def _store_lines(self, lines: DataFrame, load_ts: dt.datetime, dedupe: bool) -> None:
+        accepted = lines.where(~F.col("rejected"))
+        facts = self.not_stored(first_accepted_per_order(accepted)) if dedupe else accepted_facts(accepted)
+        self.add_members(facts)
         self.write_facts(self.keyed_facts(facts), load_ts)
-        refused = lines.where(F.col("rejected")) if "rejected" in lines.columns else lines
+        refused = lines.where(F.col("rejected"))
         rejects = rejected_lines(refused, keep=("arrived_at",)).withColumn(
             "rejected_at", F.lit(load_ts).cast("timestamp"))
         if dedupe and self.exists("sales_rejects"):
@@ -404,7 +450,16 @@ class Warehouse:
             rejects = rejects.join(stored_files, "load_file", "left_anti")
         self.append("sales_rejects", rejects.select(
             *RAW_SALES_COLUMNS, "arrived_at", "reject_reason", "rejected_at"))
-        return int(counts["ok"]), int(counts["bad"])
+
+    def not_stored(self, facts: DataFrame) -> DataFrame:
+        """Those of ``facts`` whose sale has no stored fact.
+
+        Only their own ids are looked for, so the stored facts are read but not shuffled for a small batch.
+        """
+        if not self.exists("fact_sales"):
+            return facts
+        stored = self.table("fact_sales").select("order_id").join(facts.select("order_id"), "order_id", "left_semi")
+        return facts.join(stored, "order_id", "left_anti")
 
     def pending_files(self, sales: DataFrame) -> list[tuple[str, dt.datetime]]:
         """Landed files not yet in the load log, in arrival order.
@@ -412,8 +467,9 @@ class Warehouse:
         One row per file reaches the driver, never a sale line.
         """
         files = sales.select("load_file", "arrived_at").distinct()
-        if self.exists("load_log"):
-            files = files.join(self.table("load_log").select("load_file"), "load_file", "left_anti")
+        for done in ("load_log", "withdrawn_files"):
+            if self.exists(done):
+                files = files.join(self.table(done).select("load_file"), "load_file", "left_anti")
         return [(r["load_file"], r["arrived_at"]) for r in files.orderBy("arrived_at", "load_file").collect()]
 
     def load_sales_batch(self, batch: DataFrame, lookups: Lookups, load_ts: dt.datetime) -> list[str]:
@@ -425,10 +481,13 @@ class Warehouse:
         rejects are written in one job, and files whose rejects are stored are
         skipped. The monthly summary is refreshed for the batch's months, and
         the load log is written last, so a batch that was stopped anywhere is
-        repeated in full and changes nothing twice. Returns those months.
+        repeated in full and changes nothing twice. Withdrawn files are passed
+        by. Returns those months.
         """
-        lines, staged = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")
-        self._add_dates(lines, load_ts)
+        if self.exists("withdrawn_files"):
+            batch = batch.join(self.table("withdrawn_files"), "load_file", "left_anti")
+        lines, staged, _ = self.stage(evaluate_lines(batch, lookups, keep=("arrived_at",)), "batch_lines")
+        self.add_dates(lines.select(F.col("_date").alias("full_date")), load_ts)
         touched = sorted(self.touched_months(lines))
         self._store_lines(lines, load_ts, dedupe=True)
         self.refresh_monthly_sales(touched)
@@ -444,9 +503,9 @@ class Warehouse:
         self.unstage(staged)
         return touched
 
-    def _add_dates(self, lines: DataFrame, load_ts: dt.datetime) -> None:
-        """Insert the calendar days of a batch's lines that dim_date lacks."""
-        days = dims.date_candidates(lines.select("order_date"))
+    def add_dates(self, dates: DataFrame, load_ts: dt.datetime) -> None:
+        """Insert the calendar days of ``full_date`` that dim_date lacks."""
+        days = dims.calendar_days(dates)
         existing = self.table("dim_date") if self.exists("dim_date") else None
         fresh = dims.new_members(dims.DATE, days, existing)
         ts = F.lit(load_ts).cast("timestamp")
@@ -460,7 +519,7 @@ class Warehouse:
         return [r["m"] for r in months.collect()]
 
     def incremental_load(self, sources: Sources, load_ts: dt.datetime, files_per_batch: int = 10_000,
-                         partial_regions: bool = True) -> int:
+                         partial_regions: bool = True, options: LoadOptions = LoadOptions()) -> int:
         """Repeatable load: new dimension members, then pending files in arrival order.
 
         Lines are checked against the stored dimensions, so a sales-only run
@@ -470,9 +529,9 @@ class Warehouse:
         ``files_per_batch`` files. Returns the number of files loaded.
         """
         require_columns(sources)
-        conformed = Conformed(sources, partial_regions)
+        conformed = Conformed(sources, partial_regions, options)
         self.load_dimensions(conformed, load_ts, only=(dims.PRODUCT.name, dims.CUSTOMER.name, dims.REGION.name))
-        lookups = self.stored_lookups(conformed.aliases)
+        lookups = self.stored_lookups(conformed.aliases, options)
         pending = self.pending_files(sources.sales)
         if not pending:
             return 0
@@ -484,13 +543,47 @@ class Warehouse:
         self.show_sales_summary()
         return len(pending)
 
-    def stored_lookups(self, aliases: AliasMap | JoinedAliases) -> Lookups:
+    def stored_lookups(self, aliases: AliasMap | JoinedAliases, options: LoadOptions = LoadOptions()) -> Lookups:
         return Lookups(
             product_ids=self.table("dim_product").select("product_id"),
             customer_ids=self.table("dim_customer").select("customer_id"),
             aliases=aliases,
+            options=options,
         )
 
+    def restate(self, wanted: DataFrame, load_ts: dt.datetime) -> list[str]:
+        """Bring the stored facts of some sales to the state in ``wanted``; returns the touched months.
+
+        ``wanted`` has one row per sale, in the columns of a fact load; a sale
+        without ``order_date`` loses its fact. Only months that hold a changed
+        fact, before or after, are written anew. The monthly summary of the new
+        state is written before the facts: a job that is stopped in between finds
+        the same differences again. Running again changes nothing.
+        """
+        self.add_members(wanted.where(F.col("order_date").isNotNull()))
+        measures = ["product_key", "customer_key", "region_key", "date_key", "quantity", "unit_price", "discount",
+                    "total_amount", "load_file", *[f"{name}_key" for name in self.added_dimensions()]]
+        after = self.keyed_facts(wanted.where(F.col("order_date").isNotNull())).select(
+            "order_id", F.struct(*measures).alias("after"), F.col("year_month").alias("month_after"))
+        facts = self.table("fact_sales")
+        before = facts.join(wanted.select("order_id"), "order_id", "left_semi").select(
+            "order_id", F.struct(*measures).alias("before"), F.col("year_month").alias("month_before"), "created_at")
+        changed = materialize(after.join(before, "order_id", "full").where(~F.col("after").eqNullSafe(F.col("before"))), "changed")
+        months = changed.select(F.explode(F.array("month_before", "month_after")).alias("m")).where("m IS NOT NULL").distinct()
+        touched = sorted(r["m"] for r in months.collect())
+        if not touched:
+            return []
+        new = changed.where(F.col("after").isNotNull()).select(
+            "order_id", "after.*", F.coalesce("created_at", F.lit(load_ts).cast("timestamp")).alias("created_at"),
+            F.col("month_after").alias("year_month"))
+        kept = facts.where(F.col("year_month").isin(*touched)).join(changed.select("order_id"), "order_id", "left_anti")
+        months_anew = materialize(kept.unionByName(new), "months")
+        self._write_summary(self._summary_with(touched, months_anew))
+        laid_out = months_anew.select(*facts.columns).repartitionByRange("year_month", "customer_key", "product_key") \
+            .sortWithinPartitions("year_month", "customer_key", "product_key")
+        self._point("fact_sales", self.replace_partitions("fact_sales", laid_out, "year_month", touched))
+        return touched
+
     # ------------------------------------------------------------ maintenance
 
     def update_dimension(self, spec: dims.DimensionSpec, changes: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -506,6 +599,16 @@ class Warehouse:
         self.write_snapshot(spec.name, updated.drop("changed"))
         return updated
 
+    def load_history(self, spec: dims.DimensionSpec, changes: DataFrame) -> DataFrame:
+        """Write ``<dimension>_history``, the dated versions of a stored dimension's members, from a log of changes.
+
+        The stored members are the first versions, so the log is applied to a
+        dimension as it was loaded, before :meth:`update_dimension`.
+        """
+        name = f"{spec.name}_history"
+        self.write_snapshot(name, history.versions(spec, self.table(spec.name), changes))
+        return self.table(name)
+
     def cluster_facts(self) -> None:
         """Rewrite the fact table as a new snapshot: one folder per month,
         rows range-partitioned and sorted by customer and product key."""
@@ -520,45 +623,59 @@ class Warehouse:
         for name in names:
             self.spark.sql(f"ANALYZE TABLE {self.physical(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-
-    def add_load_file_dimension(self, sales: DataFrame) -> None:
-        """Add a landed-file dimension and backfill its key on the stored facts.
-
-        ``dim_load_file`` gets one member per landed file, numbered in arrival
-        order. The fact table gains ``load_file_key``: for a table that
-        accepts it, ``ALTER TABLE ... ADD COLUMNS`` first (older files read it
-        as null), then the backfill writes a new fact snapshot with the key
-        resolved, so readers never see a half-filled column.
+    def added_dimensions(self) -> dict[str, str]:
+        """Names of the dimensions added to the star, each with the fact column that it describes."""
+        if not self.exists("added_dimensions"):
+            return {}
+        return {r["name"]: r["fact_column"] for r in self.table("added_dimensions").distinct().orderBy("name").collect()}
+
+    def add_dimension(self, name: str, members: DataFrame, fact_column: str) -> None:
+        """Add the dimension ``dim_<name>`` and its key to the stored facts.
+
+        ``members`` describes values of ``fact_column``, one of the columns of a
+        fact load, once each; its other columns become attributes. Members are
+        numbered from 1 in ascending order. Facts with a value that no member
+        describes get a member without attributes, and so do those that later
+        loads bring. Adding the dimension again describes such members and adds
+        new ones; keys never change.
         """
-        files = sales.groupBy("load_file").agg(F.min("arrived_at").alias("arrived_at"))
-        existing = self.table("dim_load_file") if self.exists("dim_load_file") else None
-        if existing is not None:
-            files = files.join(existing.select("load_file"), "load_file", "left_anti")
-            start = int(existing.agg(F.max("load_file_key")).first()[0] or 0)
-        else:
-            start = 0
-        ordered = files.select("load_file", "arrived_at",
-                               F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("_arrival"))
-        keyed = self._key_files(ordered, start)
-        self.append("dim_load_file", keyed.select("load_file_key", "load_file", "arrived_at"))
-        physical = self.physical("fact_sales")
-        if "load_file_key" not in self.spark.table(physical).columns:
-            self.spark.sql(f"ALTER TABLE {physical} ADD COLUMNS (load_file_key BIGINT)")
-        facts = self.table("fact_sales").drop("load_file_key")
-        dim = self.table("dim_load_file").select("load_file", "load_file_key")
-        backfilled = facts.join(dim, "load_file", "left")
-        cols = [c for c in self.spark.table(physical).columns if c != "year_month"] + ["year_month"]
-        self.write_snapshot("fact_sales", backfilled.select(*cols), partition_by=("year_month",))
-
-    @staticmethod
-    def _key_files(files: DataFrame, start: int) -> DataFrame:
-        """Number files ``start + 1 ...`` in (arrival, name) order.
-
-        There is one row per landed file, so a single ordered window over the
-        file list is small by construction.
-        """
-        w = Window.orderBy("_arrival", "load_file")
-        return files.withColumn("load_file_key", (F.lit(start) + F.row_number().over(w)).cast("long"))
+        table, key = f"dim_{name}", f"{name}_key"
+        attributes = [c for c in members.columns if c != fact_column]
+        if self.exists(table):
+            stored = self.table(table)
+            described = members.select(F.col(fact_column).alias("_value"), F.struct(*attributes).alias("_new"))
+            known = stored.join(described, F.col(fact_column).eqNullSafe(F.col("_value")), "left")
+            self.write_snapshot(table, materialize(known.select(
+                key, fact_column, *[F.coalesce(F.col(a), F.col(f"_new.{a}")).alias(a) for a in attributes]), "members"))
+        self._append_members(table, key, fact_column, members)
+        if name not in self.added_dimensions():
+            self.append("added_dimensions", self.spark.createDataFrame([(name, fact_column)], "name string, fact_column string"))
+        self.add_members(self.fact_rows(), only=name)
+        facts = self.table("fact_sales")
+        if key in facts.columns and not facts.where(F.col(key).isNull()).limit(1).count():
+            return
+        keys = self.table(table).select(F.col(fact_column).alias("_value"), key)
+        values = self.fact_rows().select("order_id", F.col(fact_column).alias("_of")) if fact_column not in facts.columns else None
+        of = facts.drop(key) if values is None else facts.drop(key).join(values, "order_id")
+        filled = of.join(keys, F.col(fact_column if values is None else "_of").eqNullSafe(F.col("_value")), "left")
+        columns = [c for c in facts.columns if c not in (key, "year_month")]
+        self.write_snapshot("fact_sales", filled.select(*columns, key, "year_month"), partition_by=("year_month",))
+
+    def add_members(self, facts: DataFrame, only: str | None = None) -> None:
+        """Give values of ``facts`` that an added dimension doesn't know a member without attributes."""
+        for name, column in self.added_dimensions().items():
+            if only in (None, name):
+                self._append_members(f"dim_{name}", f"{name}_key", column, facts.select(column).distinct())
+
+    def _append_members(self, table: str, key: str, column: str, members: DataFrame) -> None:
+        start = 0
+        if self.exists(table):
+            stored = self.table(table)
+            members = members.join(stored.select(F.col(column).alias("_known")), F.col(column).eqNullSafe(F.col("_known")), "left_anti")
+            start = int(stored.agg(F.max(key)).first()[0] or 0)
+        # one row per member; a dimension is small beside the facts
+        number = F.row_number().over(Window.orderBy(column)) + start
+        self.append(table, members.withColumn(key, number.cast("long")).select(key, column, *[c for c in members.columns if c != column]))
 
 
 def apply_changes(spec: dims.DimensionSpec, current: DataFrame, changes: DataFrame,
