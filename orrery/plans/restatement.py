@@ -47,8 +47,7 @@ def apply_corrections(wh: Warehouse, sales: DataFrame, aliases: AliasMap | Joine
     """
     lines = evaluate_lines(loaded_lines(wh, sales), wh.stored_lookups(aliases, options), keep=("arrived_at",))
     latest = materialize(last_accepted_per_order(lines), "latest")
-    stored = wh.table("fact_sales").select("order_id")
-    wh.restate(latest.select(*FACT_COLUMNS).join(stored, "order_id", "left_semi"), load_ts)
+    wh.restate(latest.select(*FACT_COLUMNS).join(wh.stored_sales(latest), "order_id", "left_semi"), load_ts)
     return latest.select("order_id", "revised")
 
 
@@ -78,9 +77,7 @@ def _finish_replay(wh: Warehouse, load_ts: dt.datetime) -> None:
     moved = wh.table("replayed_lines")
     facts = moved.select("fact.*").distinct()
     wh.add_dates(facts.select(F.col("order_date").alias("full_date")), load_ts)
-    new = wh.not_stored(facts)
-    wh.add_members(new)
-    wh.write_facts(wh.keyed_facts(new), load_ts)
+    wh.store_facts(wh.not_stored(facts), load_ts)
     months = facts.select(F.date_format("order_date", "yyyy-MM").alias("m")).distinct().collect()
     wh.refresh_monthly_sales(sorted(r["m"] for r in months))
     rejects, gone = wh.table("sales_rejects"), moved.select(*[F.col(c).alias(f"_{c}") for c in RAW_SALES_COLUMNS])

@@ -25,7 +25,9 @@ import hashlib
 import logging
 import re
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -59,6 +61,7 @@ TABLE_COMMENTS = {
     "dim_date": "Calendar days that have order lines, keyed yyyyMMdd",
     "fact_sales": "Sale lines: four dimension keys and the line measures, partitioned by order month",
     "sales_rejects": "Sale lines that broke a load rule, with the first broken rule",
+    "sale_index": "Ids of all stored sales, partitioned by a hash, so that a load finds its own without reading facts",
     "load_log": "Landed sales files already loaded, with their line counts",
     "monthly_sales": "Revenue, distinct customers and lines per order month",
     "added_dimensions": "Dimensions added to the star, and the fact column that each describes",
@@ -74,6 +77,9 @@ REQUIRED_SOURCE_COLUMNS = {
 }
 
 
+INDEX_PARTS = 64
+
+
 class MissingColumnsError(ValueError):
     """Raised before any row is processed when a source lacks required columns."""
 
@@ -196,7 +202,7 @@ class Warehouse:
         if shared:
             self.spark.sql(f"ALTER TABLE {self.db}.{name}__v{version} ADD IF NOT EXISTS {shared}")
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: list[str]) -> str:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: list) -> str:
         """Write the next snapshot of a table, in which ``rows`` replace the partitions ``values`` of ``column``.
 
         All other partitions stay in the folders where they are. Readers see the
@@ -207,7 +213,7 @@ class Warehouse:
         version = 1 + max(v for table, v, *_ in self._stored() if table == name)
         older = self._folders(name, current)
         parts = [r["partition"].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.db}.{name}__v{current}").collect()]
-        kept = [f"{column}='{p}'" for p in parts if p not in values]
+        kept = [f"{column}='{p}'" for p in parts if p not in map(str, values)]
         self.spark.createDataFrame([(p, older.get(p, current)) for p in kept], "partition string, version int") \
             .coalesce(1).write.parquet(f"{self.location}/_folders/{name}__v{version}")
         physical = f"{self.db}.{name}__v{version}"
@@ -230,6 +236,47 @@ class Warehouse:
         writer.saveAsTable(physical)
         self._point(name, physical)  # a rewrite may have been stopped before readers were sent to it
 
+    # ------------------------------------------------------------ index of stored sales
+
+    @contextmanager
+    def _changing_sales(self) -> Iterator[None]:
+        """Mark the index of stored sales as unsure until facts and index are both written.
+
+        The mark is a file of its own. If the job stops it stays, and the next job
+        builds the index anew and notes that under the mark's name.
+        """
+        mark = uuid.uuid4().hex
+        self._mark("open", mark)
+        yield
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        path = paths(f"{self.location}/_open/{mark}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
+
+    def _mark(self, kind: str, name: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/_{kind}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+    def _marks(self, kind: str) -> set[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/_{kind}")
+        store = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return {f.getPath().getName() for f in store.listStatus(path)} if store.exists(path) else set()
+
+    @staticmethod
+    def _index_rows(ids: DataFrame) -> DataFrame:
+        rows = ids.select("order_id", F.pmod(F.xxhash64("order_id"), F.lit(INDEX_PARTS)).cast("int").alias("part"))
+        return rows.repartition("part").sortWithinPartitions("part", "order_id")
+
+    def stored_sales(self, ids: DataFrame) -> DataFrame:
+        """Those of the ``order_id`` in ``ids`` that have a fact; reads only the parts of the index that can hold them."""
+        stopped = self._marks("open") - self._marks("settled")
+        if stopped or not self.exists("sale_index"):
+            self.write_snapshot("sale_index", self._index_rows(self.table("fact_sales")), partition_by=("part",))
+            for mark in stopped:
+                self._mark("settled", mark)
+        wanted = self._index_rows(ids)
+        parts = [r["part"] for r in wanted.select("part").distinct().collect()]  # at most INDEX_PARTS
+        return self.table("sale_index").where(F.col("part").isin(parts)).select("order_id").join(ids.select("order_id"), "order_id", "left_semi")
+
     # ------------------------------------------------------------ schema
 
     STAR_SCHEMA = {
@@ -440,8 +487,7 @@ class Warehouse:
     def _store_lines(self, lines: DataFrame, load_ts: dt.datetime, dedupe: bool) -> None:
         accepted = lines.where(~F.col("rejected"))
         facts = self.not_stored(first_accepted_per_order(accepted)) if dedupe else accepted_facts(accepted)
-        self.add_members(facts)
-        self.write_facts(self.keyed_facts(facts), load_ts)
+        self.store_facts(facts, load_ts)
         refused = lines.where(F.col("rejected"))
         rejects = rejected_lines(refused, keep=("arrived_at",)).withColumn(
             "rejected_at", F.lit(load_ts).cast("timestamp"))
@@ -451,15 +497,20 @@ class Warehouse:
         self.append("sales_rejects", rejects.select(
             *RAW_SALES_COLUMNS, "arrived_at", "reject_reason", "rejected_at"))
 
-    def not_stored(self, facts: DataFrame) -> DataFrame:
-        """Those of ``facts`` whose sale has no stored fact.
+    def store_facts(self, facts: DataFrame, load_ts: dt.datetime) -> None:
+        """Append facts with their keys, and their sales to the index."""
+        facts = materialize(facts, "facts")
+        self.add_members(facts)
+        with self._changing_sales():
+            self.write_facts(self.keyed_facts(facts), load_ts)
+            self.append("sale_index", self._index_rows(facts), partition_by=("part",))
 
-        Only their own ids are looked for, so the stored facts are read but not shuffled for a small batch.
-        """
+    def not_stored(self, facts: DataFrame) -> DataFrame:
+        """Those of ``facts`` whose sale has no stored fact."""
         if not self.exists("fact_sales"):
             return facts
-        stored = self.table("fact_sales").select("order_id").join(facts.select("order_id"), "order_id", "left_semi")
-        return facts.join(stored, "order_id", "left_anti")
+        facts = materialize(facts, "candidates")
+        return facts.join(self.stored_sales(facts), "order_id", "left_anti")
 
     def pending_files(self, sales: DataFrame) -> list[tuple[str, dt.datetime]]:
         """Landed files not yet in the load log, in arrival order.
@@ -581,9 +632,20 @@ class Warehouse:
         self._write_summary(self._summary_with(touched, months_anew))
         laid_out = months_anew.select(*facts.columns).repartitionByRange("year_month", "customer_key", "product_key") \
             .sortWithinPartitions("year_month", "customer_key", "product_key")
-        self._point("fact_sales", self.replace_partitions("fact_sales", laid_out, "year_month", touched))
+        with self._changing_sales():
+            self._point("fact_sales", self.replace_partitions("fact_sales", laid_out, "year_month", touched))
+            self._index_again(changed.where("before IS NULL"), changed.where("after IS NULL"))
         return touched
 
+    def _index_again(self, new: DataFrame, gone: DataFrame) -> None:
+        """Add sales to the index and take others out; only their parts of it are written."""
+        new, gone = self._index_rows(new), self._index_rows(gone)
+        parts = [r["part"] for r in new.union(gone).select("part").distinct().collect()]
+        if parts:
+            kept = self.table("sale_index").where(F.col("part").isin(parts)).join(gone.select("order_id"), "order_id", "left_anti")
+            rows = self._index_rows(kept.unionByName(new))
+            self._point("sale_index", self.replace_partitions("sale_index", rows, "part", parts))
+
     # ------------------------------------------------------------ maintenance
 
     def update_dimension(self, spec: dims.DimensionSpec, changes: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -135,6 +135,27 @@ def test_replay_moves_lines_once_wherever_it_stops(sources, loaded, monkeypatch,
         assert restatement.replay_rejects(loaded, aliases, options, TS).count() == 0 and facts(loaded) == after
 
 
+@pytest.mark.parametrize("stop", [("write_facts", 1), ("append", 3), ("append", 4), ("refresh_monthly_sales", 1)])
+def test_a_stopped_load_repeats_nothing(spark, sources, monkeypatch, stop):
+    """However far a batch came, the index of stored sales fits the facts when it runs again."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    first = sources.sales.where("load_file = 'sales_20250110_000.csv'")
+    wh.incremental_load(Sources(first, sources.customers, sources.products, sources.regions), TS)
+    stop_at(monkeypatch, wh, *stop)
+    with pytest.raises(Stopped):
+        wh.incremental_load(sources, TS)
+    wh.incremental_load(sources, TS)
+    assert facts(wh) == BEFORE and rejects(wh) == REFUSED
+    assert sorted(r["order_id"] for r in wh.table("sale_index").collect()) == sorted(BEFORE)
+
+
+def test_a_small_batch_reads_few_parts_of_the_index_and_no_facts(spark, loaded):
+    batch = spark.createDataFrame([("S1",), ("S7",)], "order_id string")
+    found = loaded.stored_sales(batch)
+    assert [r["order_id"] for r in found.collect()] == ["S1"]
+    assert all("/sale_index" in f for f in found.inputFiles()) and len(found.inputFiles()) <= 2
+
+
 def test_date_layouts_are_an_option_of_any_load(spark, sources):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     wh.incremental_load(sources, TS, options=LoadOptions(date_layouts=("dd/MM/yyyy",)))
