@@ -123,3 +123,11 @@ def test_chat_parts_and_escapes(spark):
     turns = spark.createDataFrame([(1, 0, "user", tricky), (1, 1, "assistant", tricky), (2, 0, None, None)], "conv_id long, turn long, role string, text string")
     found = {r["conv_id"]: r for r in chat.transcript_digests(chat.format_turns(turns)).collect()}
     assert found[1]["n_turns"] == 2 and found[1]["loss_chars"] == len(tricky) and found[2]["loss_chars"] == 0
+
+
+def test_a_view_that_knows_nothing_counts_for_nothing():
+    source = np.random.default_rng(3)
+    label = (source.random(4000) < 0.8).astype(float)
+    telling = 3 * (label - 0.5) + source.normal(0, 1, 4000)
+    shares = quality.view_shares(np.column_stack([source.normal(0, 2, 4000), telling]), label, np.ones(4000))
+    assert shares[0] < 0.1 and shares[1] > 1
