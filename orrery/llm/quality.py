@@ -33,7 +33,7 @@ WORD_BITS, PAGE_BITS = 18, 12
 ROUNDS = 2
 CONFIDENT = 0.95
 PRIORS = 30.0, 5.0  # texts that a feature's prior counts for, by view
-SIGNS = re.compile(r"[^\w\s]+")  # runs of signs between words tell as much as words
+SIGNS = re.compile(r"[^\w\s.,;:!?'\"()-]+")  # signs that aren't usual between words tell as much as words
 BINS = 80
 JUDGED = 5  # one labelled text of so many only tells what the views are worth
 
