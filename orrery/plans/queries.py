@@ -183,6 +183,17 @@ def hot_key_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.hot_key_revenue_split(_star(spark, source_dir).facts)
 
 
+def price_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product from list price, as it was on the order date, to net."""
+    s = _star(spark, source_dir)
+    return analytics.price_waterfall(s.facts, s.dimension_rows(dims.PRODUCT), read_table(spark, source_dir, "product_updates"))
+
+
+def suspicious_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales with an amount far beyond what is usual for their product."""
+    return analytics.suspicious_sales(_star(spark, source_dir).facts)
+
+
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales totals at every level of time, region and category, subtotals included."""
     s = _star(spark, source_dir)

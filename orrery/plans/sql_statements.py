@@ -553,6 +553,30 @@ UNION ALL SELECT 'fact_sales', 'unit_price', count(*) FILTER (WHERE unit_price I
           FROM sales_feed
 """
 
+PRICE_WATERFALL = STAR_CTES + """,
+priced AS (
+  SELECT f.*, coalesce(
+    (SELECT arg_max(u.unit_price, (u.changed_at, u.unit_price)) FROM product_updates u
+     WHERE u.product_id = f.product_id AND u.unit_price IS NOT NULL AND u.changed_at::DATE <= f.order_date),
+    (SELECT round_even(try_cast(p.unit_price AS DECIMAL(18,6)), 2)::DECIMAL(10,2) FROM product_feed p
+     WHERE p.product_id = f.product_id ORDER BY load_file, record_no LIMIT 1)) AS list_price,
+    round(quantity * unit_price * (1 - discount), 2) AS net
+  FROM facts f)
+SELECT product_id, sum(quantity * list_price)::DECIMAL(22,2) AS list_amount,
+       (sum(total_amount) - sum(quantity * list_price))::DECIMAL(22,2) AS price_effect, sum(total_amount)::DECIMAL(22,2) AS sold_amount,
+       (sum(total_amount) - sum(net))::DECIMAL(22,2) AS discount_amount, sum(net)::DECIMAL(22,2) AS net_amount
+FROM priced GROUP BY product_id
+"""
+
+SUSPICIOUS_SALES = STAR_CTES + """,
+limits AS (
+  SELECT product_id, (q3 + 3 * (q3 - q1))::DECIMAL(14,2) AS limit_amount FROM (
+    SELECT product_id, quantile_disc(total_amount, 0.25) AS q1, quantile_disc(total_amount, 0.75) AS q3 FROM facts GROUP BY product_id))
+SELECT order_id, product_id, customer_id, order_date, quantity, unit_price, total_amount, limit_amount,
+       total_amount::DOUBLE / (SELECT sum(total_amount)::DOUBLE FROM facts) AS revenue_share
+FROM facts JOIN limits USING (product_id) WHERE total_amount > limit_amount
+"""
+
 FACT_LIST = ("order_id, order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount, "
              "load_file")
 
@@ -647,6 +671,8 @@ SQL_BY_JOB = {
     "sales_summary_view": SALES_SUMMARY_VIEW,
     "monthly_sales_summary": MONTHLY_SALES_SUMMARY,
     "warehouse_incremental_load": WAREHOUSE_INCREMENTAL_LOAD,
+    "price_waterfall": PRICE_WATERFALL,
+    "suspicious_sales": SUSPICIOUS_SALES,
     "apply_sale_corrections": APPLY_SALE_CORRECTIONS,
     "customer_history_load": CUSTOMER_HISTORY_LOAD,
     "replay_rejected_sales": REPLAY_REJECTED_SALES,
