@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from orrery.session import materialize
 
 PLACE_BITS = 60
-LEVEL_BITS = 12
-LEVELS = 4
+LEVEL_BITS = 16
+LEVELS = 3
 FINEST_BITS = PLACE_BITS - LEVELS * LEVEL_BITS
-PASSES = 4
+PASSES = 2
 WORD = r"[^\x20\x09-\x0D]+"
 
 
