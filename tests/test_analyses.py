@@ -46,7 +46,7 @@ def test_forecast_goes_on_along_the_line(spark):
                                           "quantity int, unit_price decimal(10,2), discount decimal(4,2), total_amount decimal(12,2), load_file string")
     found = analytics.monthly_revenue_forecast(made_up).toPandas()
     assert [(int(r.year), int(r.month)) for r in found.itertuples()] == [(2024, 7), (2024, 8), (2024, 9)]
-    assert all(math.isclose(float(r[3]), 100 * r.month, rel_tol=1e-6) for r in found.itertuples())
+    assert found.forecast.round(6).tolist() == [700, 800, 900]
 
 
 def test_every_buyer_is_in_one_cluster(spark, sf_small, facts):
