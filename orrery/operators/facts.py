@@ -16,6 +16,10 @@ The line total is gross: quantity times the unrounded price, rounded
 half-even to cents; the discount is stored but not applied. The check is a
 single projection over the sales lines plus two lookups (product and
 customer ids); one plan yields both the accepted facts and the rejects.
+
+A load may take sales of unknown products, customers and regions instead of
+rejecting them (``LoadOptions.country_regions``). They go to placeholder
+members, and each fact then tells in ``known`` whether it needed none.
 """
 
 from __future__ import annotations
@@ -54,6 +58,9 @@ FACT_COLUMNS = (
     "quantity", "unit_price", "discount", "total_amount", "load_file",
 )
 
+UNKNOWN = "Unknown"  # placeholder product and customer
+OTHER_REGION = "Other"  # placeholder region
+
 RAW_SALES_COLUMNS = (
     "sale_id", "order_date", "customer_id", "product_id", "region",
     "quantity", "unit_price", "discount", "load_file",
@@ -66,6 +73,9 @@ class LoadOptions:
 
     date_layouts: tuple[str, ...] = ()  # further layouts of order dates, such as dd/MM/yyyy
     region_corrections: tuple[tuple[str, str], ...] = ()  # labels (small letters, no outer white space) and their regions
+    # Regions by country (see money.country_regions). If given, no sale is rejected for an unknown product,
+    # customer or region: it gets a placeholder, or the region of its customer's country.
+    country_regions: DataFrame | None = None
 
     def corrected(self, region: Column) -> Column:
         """The region that a correction names for a label, else the label."""
@@ -84,7 +94,7 @@ class Lookups:
     """What the rules check sale lines against."""
 
     product_ids: DataFrame  # one column: product_id, distinct
-    customer_ids: DataFrame  # one column: customer_id, distinct
+    customer_ids: DataFrame  # customer_id, distinct; also country where the options give regions by country
     aliases: AliasMap | JoinedAliases
     options: LoadOptions = LoadOptions()
 
@@ -99,7 +109,8 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
 
     Output columns: the raw sale columns, ``keep`` extras, the parsed
     ``_date``, ``_qty``, ``_price``, ``_discount``, ``_region`` and
-    ``reject_reason``.
+    ``reject_reason``. Where unknown members get placeholders, ``_product``,
+    ``_customer`` and ``known`` are added.
 
     Product and customer ids are checked with left joins against the distinct
     id lists. Those lists are far smaller than the sales, so adaptive
@@ -114,6 +125,12 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
     parsed = lookups.aliases.annotate(base, label, "_region", loads="_region_loads", title_fallback=False)
     kp = _known(lookups.product_ids, "product_id", "_kp")
     kc = _known(lookups.customer_ids, "customer_id", "_kc")
+    placeholders = lookups.options.country_regions is not None
+    home = []
+    if placeholders:
+        kc = lookups.customer_ids.join(lookups.options.country_regions, "country", "left").select(
+            F.col("customer_id").alias("_kc_id"), F.lit(True).alias("_kc"), F.col("region_name").alias("_home"))
+        home = ["_home"]
     joined = parsed.join(kp, parsed["product_id"] == kp["_kp_id"], "left") \
         .join(kc, parsed["customer_id"] == kc["_kc_id"], "left")
 
@@ -124,51 +141,67 @@ def evaluate_lines(sales: DataFrame, lookups: Lookups, keep: tuple[str, ...] = (
     converted = joined.select(
         *parsed.columns, date.alias("_date"), qty.alias("_qty"), price.alias("_price"), disc.alias("_discount"),
         F.coalesce(F.col("_kp"), F.lit(False)).alias("_known_product"),
-        F.coalesce(F.col("_kc"), F.lit(False)).alias("_known_customer"),
+        F.coalesce(F.col("_kc"), F.lit(False)).alias("_known_customer"), *home,
     )
+    known_product, known_customer, region_loads = F.col("_known_product"), F.col("_known_customer"), F.col("_region_loads")
+    if placeholders:
+        converted = converted.withColumns({
+            "_product": F.when(known_product, F.col("product_id")).otherwise(UNKNOWN),
+            "_customer": F.when(known_customer, F.col("customer_id")).otherwise(UNKNOWN),
+            "_region": F.when(region_loads, F.col("_region")).otherwise(F.coalesce("_home", F.lit(OTHER_REGION))),
+            "known": known_product & known_customer & region_loads,
+        })
+        known_product = known_customer = region_loads = F.lit(True)
     qty, price, disc = F.col("_qty"), F.col("_price"), F.col("_discount")
     price_ok = price.isNotNull() & (price >= 0) & fits_cents(price, PRICE_LIMIT)
     total = qty.cast("decimal(10,0)") * price
     reason = (
         F.when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(~F.col("_known_product"), F.lit("unknown_product"))
-        .when(~F.col("_known_customer"), F.lit("unknown_customer"))
-        .when(~F.col("_region_loads"), F.lit("unknown_region"))
+        .when(~known_product, F.lit("unknown_product"))
+        .when(~known_customer, F.lit("unknown_customer"))
+        .when(~region_loads, F.lit("unknown_region"))
         .when(qty.isNull() | (qty <= 0), F.lit("bad_quantity"))
         .when(~price_ok, F.lit("bad_price"))
         .when(disc.isNull() | (disc < 0) | (disc > 1), F.lit("bad_discount"))
         .when(~fits_cents(total, TOTAL_LIMIT), F.lit("bad_total"))
     )
-    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer", "_region_loads", "_label")]
+    cols = [c for c in converted.columns if c not in ("_known_product", "_known_customer", "_region_loads", "_label", "_home")]
     return converted.select(*cols, reason.alias("reject_reason"))
 
 
-def _fact_values(keep: tuple[str, ...] = ()) -> list[Column]:
+def fact_columns(rows: DataFrame) -> list[str]:
+    """The fact columns that ``rows`` have: the usual ones, and ``known`` if a load used placeholders."""
+    return [*FACT_COLUMNS, *(["known"] if "known" in rows.columns else [])]
+
+
+def _fact_values(evaluated: DataFrame, keep: tuple[str, ...] = ()) -> list[Column]:
     """Fact columns computed from an evaluated line."""
+    placeholders = "known" in evaluated.columns
     qty, price = F.col("_qty"), F.col("_price")
     return [
         F.col("sale_id").alias("order_id"),
         F.col("_date").alias("order_date"),
-        F.col("product_id"),
-        F.col("customer_id"),
+        F.col("_product" if placeholders else "product_id").alias("product_id"),
+        F.col("_customer" if placeholders else "customer_id").alias("customer_id"),
         F.col("_region").alias("region_name"),
         qty.alias("quantity"),
         round_cents(price, 10).alias("unit_price"),
         round_cents(F.col("_discount"), 4).alias("discount"),
         round_cents(qty.cast("decimal(10,0)") * price, 12).alias("total_amount"),
         F.col("load_file"),
+        *([F.col("known")] if placeholders else []),
         *[F.col(c) for c in keep],
     ]
 
 
 def accepted_facts(evaluated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows of the lines that pass every rule, in the fact columns."""
-    return evaluated.where(F.col("reject_reason").isNull()).select(*_fact_values(keep))
+    return evaluated.where(F.col("reject_reason").isNull()).select(*_fact_values(evaluated, keep))
 
 
 def with_fact(evaluated: DataFrame) -> DataFrame:
     """Evaluated lines with the fact row that each would make, as a struct ``fact``."""
-    return evaluated.withColumn("fact", F.struct(*_fact_values()))
+    return evaluated.withColumn("fact", F.struct(*_fact_values(evaluated)))
 
 
 def first_accepted_per_order(evaluated: DataFrame, with_arrival: bool = False) -> DataFrame:
@@ -190,7 +223,7 @@ def first_accepted_per_order(evaluated: DataFrame, with_arrival: bool = False) -
     """
     backwards = F.concat(F.translate(F.hex("load_file"), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
     age = F.expr("timestamp_ntz'9999-12-31' - arrived_at")
-    names = [*FACT_COLUMNS, *(["arrived_at"] if with_arrival else [])]
+    names = [*fact_columns(evaluated), *(["arrived_at"] if with_arrival else [])]
     picked = _greatest_per_order(evaluated, [age.alias("_age"), backwards.alias("_backwards")])
     return picked.select(*[F.col(f"_f.{n}").alias(n) for n in names])
 
@@ -201,14 +234,14 @@ def last_accepted_per_order(evaluated: DataFrame) -> DataFrame:
     ``revised`` tells whether the order's accepted lines differ in anything but their file.
     """
     picked = _greatest_per_order(evaluated, [F.col("arrived_at").alias("_at"), F.col("load_file").alias("_file")])
-    return picked.select(*[F.col(f"_f.{n}").alias(n) for n in FACT_COLUMNS], (F.col("_low") != F.col("_high")).alias("revised"))
+    return picked.select(*[F.col(f"_f.{n}").alias(n) for n in fact_columns(evaluated)], (F.col("_low") != F.col("_high")).alias("revised"))
 
 
 def _greatest_per_order(evaluated: DataFrame, order: list[Column]) -> DataFrame:
     """Per order id the accepted line ``_f`` that is greatest by ``order`` and then by its values, and the
     least and greatest values of all its accepted lines."""
-    values, accepted = _fact_values(), F.col("reject_reason").isNull()
-    own = F.struct(*values[1:-1])
+    values, accepted = _fact_values(evaluated), F.col("reject_reason").isNull()
+    own = F.struct(*values[1:len(FACT_COLUMNS) - 1])
     return evaluated.groupBy("sale_id").agg(
         F.max(F.when(accepted, F.struct(*order, *values, F.col("arrived_at").alias("arrived_at")))).alias("_f"),
         F.min(F.when(accepted, own)).alias("_low"), F.max(F.when(accepted, own)).alias("_high"),

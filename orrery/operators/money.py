@@ -65,13 +65,18 @@ def star_join(facts: DataFrame, products: DataFrame, customers: DataFrame, regio
     )
 
 
-def customer_region_lookup(customers: DataFrame, region_sheet: DataFrame) -> DataFrame:
-    """Each customer's region: the sheet row for its exact country with the
-    lowest row number, else ``'Other'``."""
-    by_country = first_per_key(
+def country_regions(region_sheet: DataFrame) -> DataFrame:
+    """``country`` and ``region_name``: the region of each country's sheet row with the lowest row number."""
+    return first_per_key(
         region_sheet.where(F.col("country").isNotNull())
         .select("country", strip_unicode(F.col("region_name")).alias("region_name"), "row_no"),
         ["country"], ["row_no"],
-    ).select("country", F.col("region_name").alias("_region"))
+    ).select("country", "region_name")
+
+
+def customer_region_lookup(customers: DataFrame, region_sheet: DataFrame) -> DataFrame:
+    """Each customer's region: the sheet row for its exact country with the
+    lowest row number, else ``'Other'``."""
+    by_country = country_regions(region_sheet).withColumnRenamed("region_name", "_region")
     return customers.select("customer_id", "country").join(by_country, "country", "left").select(
         "customer_id", "country", F.coalesce(F.col("_region"), F.lit("Other")).alias("region_name"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.operators import analytics, history, money, profiling, quality, regions, reports
+from orrery.operators import analytics, buyers, history, money, profiling, quality, regions, reports
 from orrery.operators import dimensions as dims
 from orrery.operators.facts import FACT_COLUMNS, RAW_SALES_COLUMNS, LoadOptions, outcome
 from orrery.plans import restatement
@@ -128,9 +128,9 @@ def _load_ts() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _incremental(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
+def _incremental(spark: SparkSession, source_dir: str, label: str, options: LoadOptions = LoadOptions()) -> Warehouse:
     wh = _scratch_warehouse(spark, label)
-    wh.incremental_load(Sources.from_folder(spark, source_dir), _load_ts())
+    wh.incremental_load(Sources.from_folder(spark, source_dir), _load_ts(), options=options)
     return wh
 
 
@@ -425,6 +425,17 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     return _incremental(spark, source_dir, "incremental").fact_rows()
 
 
+def load_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load that takes sales of unknown products, customers and regions under placeholder members."""
+    by_country = money.country_regions(read_table(spark, source_dir, "region_sheet"))
+    return _incremental(spark, source_dir, "unknown-members", LoadOptions(country_regions=by_country)).fact_rows()
+
+
+def active_customer_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable load; active, new, returned and lapsed customers per month from the stored summary of buyers."""
+    return buyers.customer_balance(_incremental(spark, source_dir, "balance").keep_monthly_buyers())
+
+
 def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeatable load; the stored monthly summary, read by name."""
     return _incremental(spark, source_dir, "monthly").table("monthly_sales")

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.operators.facts import (
-    FACT_COLUMNS,
     RAW_SALES_COLUMNS,
     LoadOptions,
     evaluate_lines,
+    fact_columns,
     first_accepted_per_order,
     last_accepted_per_order,
     rejected_lines,
@@ -47,7 +47,7 @@ def apply_corrections(wh: Warehouse, sales: DataFrame, aliases: AliasMap | Joine
     """
     lines = evaluate_lines(loaded_lines(wh, sales), wh.stored_lookups(aliases, options), keep=("arrived_at",))
     latest = materialize(last_accepted_per_order(lines), "latest")
-    wh.restate(latest.select(*FACT_COLUMNS).join(wh.stored_sales(latest), "order_id", "left_semi"), load_ts)
+    wh.restate(latest.select(*fact_columns(latest)).join(wh.stored_sales(latest), "order_id", "left_semi"), load_ts)
     return latest.select("order_id", "revised")
 
 
@@ -62,7 +62,7 @@ def replay_rejects(wh: Warehouse, aliases: AliasMap | JoinedAliases, options: Lo
     lines = evaluate_lines(loaded_lines(wh, wh.table("sales_rejects")), wh.stored_lookups(aliases, options), keep=("arrived_at",))
     passing = materialize(with_fact(lines).where(F.col("reject_reason").isNull()), "passing")
     facts = wh.not_stored(first_accepted_per_order(passing))
-    stored = facts.select(F.col("order_id").alias("_sale"), F.struct(*FACT_COLUMNS).alias("_stored"))
+    stored = facts.select(F.col("order_id").alias("_sale"), F.struct(*fact_columns(facts)).alias("_stored"))
     moved = passing.join(stored, (F.col("sale_id") == F.col("_sale")) & (F.col("fact") == F.col("_stored")), "left_semi")
     wh.write_snapshot("replayed_lines", moved.select(*RAW_SALES_COLUMNS, "arrived_at", "fact"))
     replayed = materialize(wh.table("replayed_lines").select("fact.*").distinct(), "replayed")

@@ -155,6 +155,40 @@ SELECT order_id, order_date, product_id, customer_id, region_name, quantity, uni
 FROM facts
 """
 
+LOAD_UNKNOWN_MEMBERS = STAR_CTES + f"""
+, by_country AS (
+  SELECT country, regexp_replace(region_name, '^{_WS}+|{_WS}+$', '', 'g') AS home FROM region_sheet WHERE country IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY row_no) = 1),
+homes AS (SELECT customer_id, home FROM dim_customer LEFT JOIN by_country USING (country)),
+taken AS (
+  SELECT sale_id AS order_id, d AS order_date,
+         CASE WHEN known_product THEN e.product_id ELSE 'Unknown' END AS product_id,
+         CASE WHEN known_customer THEN e.customer_id ELSE 'Unknown' END AS customer_id,
+         CASE WHEN resolved_region IN (SELECT name FROM sheet_names) THEN resolved_region ELSE coalesce(home, 'Other') END AS region_name,
+         q AS quantity, round_even(p, 2)::DECIMAL(10,2) AS unit_price, round_even(disc, 2)::DECIMAL(4,2) AS discount,
+         round_even(q * p, 2)::DECIMAL(12,2) AS total_amount, load_file, reject_reason IS NULL AS known, arrived_at
+  FROM evaluated e LEFT JOIN homes h ON h.customer_id = e.customer_id
+  WHERE d IS NOT NULL AND q > 0 AND p >= 0 AND round_even(p, 2) < 100000000 AND disc BETWEEN 0 AND 1
+    AND round_even(q * p, 2) < 10000000000)
+SELECT * EXCLUDE (arrived_at) FROM taken
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, load_file, order_date DESC, product_id DESC,
+  customer_id DESC, region_name DESC, quantity DESC, unit_price DESC, discount DESC, total_amount DESC, known DESC) = 1
+"""
+
+ACTIVE_CUSTOMER_BALANCE = STAR_CTES + """
+, bought AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m FROM facts),
+months AS (SELECT unnest(generate_series(min(m), max(m))) AS m FROM bought),
+state AS (  -- one row per month and customer that bought in it or before
+  SELECT t.m, customer_id, max(b.m) = t.m AS buys, min(b.m) = t.m AS new, max(b.m) > t.m - 3 AS active,
+         coalesce(max(b.m) FILTER (b.m < t.m) > t.m - 4, false) AS was_active, max(b.m) > t.m - 12 AS yearly
+  FROM months t JOIN bought b ON b.m <= t.m GROUP BY t.m, customer_id)
+SELECT printf('%d-%02d', (m // 12)::BIGINT, (m % 12 + 1)::BIGINT) AS year_month,
+       count(*) FILTER (active) AS active_customers, count(*) FILTER (new) AS new_customers,
+       count(*) FILTER (buys AND NOT new AND NOT was_active) AS returned_customers,
+       count(*) FILTER (was_active AND NOT active) AS lapsed_customers, count(*) FILTER (yearly) AS yearly_customers
+FROM state GROUP BY m
+"""
+
 LOAD_FACT_SALES = STAR_CTES + """
 SELECT order_id, order_date, product_id, customer_id, region_name, quantity, unit_price, discount, total_amount, load_file
 FROM facts_full
@@ -660,6 +694,8 @@ SELECT {FACT_LIST}, old_region FROM after LEFT JOIN before USING (order_id)
 
 
 SQL_BY_JOB = {
+    "load_unknown_members": LOAD_UNKNOWN_MEMBERS,
+    "active_customer_balance": ACTIVE_CUSTOMER_BALANCE,
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "monthly_sales_trend": MONTHLY_SALES_TREND,
     "sales_by_region": SALES_BY_REGION,

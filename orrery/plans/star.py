@@ -62,7 +62,8 @@ class Conformed:
     def lookups(self) -> Lookups:
         return Lookups(
             product_ids=self.sources.products.select("product_id").distinct(),
-            customer_ids=self.sources.customers.select("customer_id").distinct(),
+            customer_ids=(self.sources.customers.select("customer_id").distinct() if self.options.country_regions is None
+                          else self.customers.select("customer_id", "country")),
             aliases=self.aliases,
             options=self.options,
         )

@@ -35,10 +35,12 @@ from pyspark.sql import functions as F
 
 from orrery.functions.labels import date_key, year_month_label
 from orrery.operators import dimensions as dims
-from orrery.operators import history
+from orrery.operators import buyers, history
 from orrery.operators.facts import (
     FACT_COLUMNS,
+    OTHER_REGION,
     RAW_SALES_COLUMNS,
+    UNKNOWN,
     LoadOptions,
     Lookups,
     accepted_facts,
@@ -64,6 +66,7 @@ TABLE_COMMENTS = {
     "sale_index": "Ids of all stored sales, partitioned by a hash, so that a load finds its own without reading facts",
     "load_log": "Landed sales files already loaded, with their line counts",
     "monthly_sales": "Revenue, distinct customers and lines per order month",
+    "monthly_buyers": "The customers that bought in each order month, as bitmaps that add up over any months",
     "added_dimensions": "Dimensions added to the star, and the fact column that each describes",
     "withdrawn_files": "Landed sales files taken back out of the warehouse, which no load takes again",
 }
@@ -364,6 +367,7 @@ class Warehouse:
             date_key(F.col("order_date")).alias("date_key"),
             "quantity", "unit_price", "discount", "total_amount", "load_file",
             *[f"{name}_key" for name in added],
+            *(["known"] if "known" in facts.columns else []),
             year_month_label(F.year("order_date"), F.month("order_date")).alias("year_month"),
         )
 
@@ -380,15 +384,41 @@ class Warehouse:
             .sortWithinPartitions("year_month", "customer_key", "product_key")
         self.append("fact_sales", laid_out, partition_by=("year_month",))
 
+    def _tell_known(self, facts: DataFrame) -> None:
+        """Let the stored facts tell whether their members are known, if ``facts`` do. Those stored so far are."""
+        if "known" in facts.columns and self.exists("fact_sales") and "known" not in self.table("fact_sales").columns:
+            stored = self.table("fact_sales")
+            columns = [c for c in stored.columns if c != "year_month"]
+            self.write_snapshot("fact_sales", stored.select(*columns, F.lit(True).alias("known"), "year_month"), partition_by=("year_month",))
+
+    def _add_placeholders(self) -> None:
+        """Insert the members, all with key 0, that stand for unknown products, customers and regions."""
+        now = F.current_timestamp()
+        members = {
+            "dim_product": {"product_id": UNKNOWN, "product_name": UNKNOWN, "category": UNKNOWN, "unit_price": 0},
+            "dim_customer": {"customer_id": UNKNOWN, "customer_name": UNKNOWN},
+            "dim_region": {"region_name": OTHER_REGION, "country": UNKNOWN, "continent": UNKNOWN},
+        }
+        for name, values in members.items():
+            natural_key, value = next(iter(values.items()))
+            if self.table(name).where(F.col(natural_key) == value).limit(1).count():
+                continue
+            columns = [F.lit(0 if f.name == f"{name[4:]}_key" else values.get(f.name)).cast(f.dataType).alias(f.name)
+                       if not f.name.endswith("ed_at") else now.cast(f.dataType).alias(f.name) for f in self.table(name).schema]
+            self.append(name, self.spark.range(1).select(*columns))
+
     def fact_rows(self) -> DataFrame:
-        """Stored facts with natural ids, in the columns of a fact load."""
+        """Stored facts with natural ids, in the columns of a fact load.
+
+        If a load used placeholders, ``known`` tells which facts needed none.
+        """
         f = self.table("fact_sales")
         p = self.table("dim_product").select("product_key", "product_id")
         c = self.table("dim_customer").select("customer_key", "customer_id")
         r = self.table("dim_region").select("region_key", "region_name")
         d = self.table("dim_date").select("date_key", F.col("full_date").alias("order_date"))
         joined = f.join(p, "product_key").join(c, "customer_key").join(r, "region_key").join(d, "date_key")
-        return joined.select(*FACT_COLUMNS)
+        return joined.select(*FACT_COLUMNS, *([F.coalesce("known", F.lit(True)).alias("known")] if "known" in f.columns else []))
 
     def refresh_monthly_sales(self, touched_months: list[str] | None = None) -> None:
         """Rebuild the monthly summary as a new snapshot.
@@ -408,6 +438,22 @@ class Warehouse:
                 return
             fresh = self._summary_with(touched_months, self.table("fact_sales").where(F.col("year_month").isin(*touched_months)))
         self._write_summary(fresh)
+        if self.exists("monthly_buyers"):
+            self._refresh_buyers(touched_months, self.table("fact_sales"))
+
+    def keep_monthly_buyers(self) -> DataFrame:
+        """The table ``monthly_buyers``; once it is there, every load and change to stored sales keeps it current."""
+        if not self.exists("monthly_buyers"):
+            self._refresh_buyers(None, self.table("fact_sales"))
+        return self.table("monthly_buyers")
+
+    def _refresh_buyers(self, months: list[str] | None, facts: DataFrame) -> None:
+        """Sum up the buyers of ``months`` anew from ``facts``, or those of all months."""
+        if months is None:
+            self.write_snapshot("monthly_buyers", buyers.monthly_buyers(facts).repartition("year_month"), partition_by=("year_month",))
+            return
+        fresh = buyers.monthly_buyers(facts.where(F.col("year_month").isin(*months))).repartition("year_month")
+        self._point("monthly_buyers", self.replace_partitions("monthly_buyers", fresh, "year_month", months))
 
     def _summary_with(self, months: list[str], facts: DataFrame) -> DataFrame:
         """The stored monthly summary with ``months`` summed up anew from their stored facts."""
@@ -475,6 +521,8 @@ class Warehouse:
         require_columns(sources)
         conformed = Conformed(sources, partial_regions, options)
         inserted = self.load_dimensions(conformed, load_ts)
+        if options.country_regions is not None:
+            self._add_placeholders()
         lines, staged, counts = self.stage(conformed.evaluated(keep=("arrived_at",)), "lines")
         self._store_lines(lines, load_ts, dedupe=False)
         self.unstage(staged)
@@ -500,6 +548,7 @@ class Warehouse:
     def store_facts(self, facts: DataFrame, load_ts: dt.datetime) -> None:
         """Append facts with their keys, and their sales to the index."""
         facts = materialize(facts, "facts")
+        self._tell_known(facts)
         self.add_members(facts)
         with self._changing_sales():
             self.write_facts(self.keyed_facts(facts), load_ts)
@@ -595,9 +644,13 @@ class Warehouse:
         return len(pending)
 
     def stored_lookups(self, aliases: AliasMap | JoinedAliases, options: LoadOptions = LoadOptions()) -> Lookups:
+        """What sale lines are checked against: the stored members. Placeholders are added if the options need them."""
+        products, customers = self.table("dim_product"), self.table("dim_customer")
+        if options.country_regions is not None:
+            self._add_placeholders()
         return Lookups(
-            product_ids=self.table("dim_product").select("product_id"),
-            customer_ids=self.table("dim_customer").select("customer_id"),
+            product_ids=products.where("product_key > 0").select("product_id"),
+            customer_ids=customers.where("customer_key > 0").select("customer_id", *(["country"] if options.country_regions is not None else [])),
             aliases=aliases,
             options=options,
         )
@@ -611,12 +664,17 @@ class Warehouse:
         state is written before the facts: a job that is stopped in between finds
         the same differences again. Running again changes nothing.
         """
+        self._tell_known(wanted)
         self.add_members(wanted.where(F.col("order_date").isNotNull()))
+        facts = self.table("fact_sales")
+        told = ["known"] if "known" in facts.columns else []
+        if told:
+            facts = facts.withColumn("known", F.coalesce("known", F.lit(True)))
+            wanted = wanted if "known" in wanted.columns else wanted.withColumn("known", F.lit(True))
         measures = ["product_key", "customer_key", "region_key", "date_key", "quantity", "unit_price", "discount",
-                    "total_amount", "load_file", *[f"{name}_key" for name in self.added_dimensions()]]
+                    "total_amount", "load_file", *[f"{name}_key" for name in self.added_dimensions()], *told]
         after = self.keyed_facts(wanted.where(F.col("order_date").isNotNull())).select(
             "order_id", F.struct(*measures).alias("after"), F.col("year_month").alias("month_after"))
-        facts = self.table("fact_sales")
         before = facts.join(wanted.select("order_id"), "order_id", "left_semi").select(
             "order_id", F.struct(*measures).alias("before"), F.col("year_month").alias("month_before"), "created_at")
         changed = materialize(after.join(before, "order_id", "full").where(~F.col("after").eqNullSafe(F.col("before"))), "changed")
@@ -630,6 +688,8 @@ class Warehouse:
         kept = facts.where(F.col("year_month").isin(*touched)).join(changed.select("order_id"), "order_id", "left_anti")
         months_anew = materialize(kept.unionByName(new), "months")
         self._write_summary(self._summary_with(touched, months_anew))
+        if self.exists("monthly_buyers"):
+            self._refresh_buyers(touched, months_anew)
         laid_out = months_anew.select(*facts.columns).repartitionByRange("year_month", "customer_key", "product_key") \
             .sortWithinPartitions("year_month", "customer_key", "product_key")
         with self._changing_sales():

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from orrery.operators import dimensions as dims
 from orrery.operators import history
+from orrery.operators.buyers import customer_balance, distinct_buyers
 from orrery.operators.facts import LoadOptions
+from orrery.operators.money import country_regions
 from orrery.operators.reports import monthly_summary
 from orrery.plans import restatement
 from orrery.plans.star import Conformed
@@ -227,3 +230,69 @@ def test_an_added_dimension_serves_later_loads(spark, sources):
     assert {r["load_file"]: r["landing_key"] for r in now} == keys and all(r["arrived_at"] for r in now)
     restatement.apply_corrections(wh, sources.sales, Conformed(sources).aliases, TS)
     assert wh.table("fact_sales").where("landing_key IS NULL OR area_key IS NULL").count() == 0 and len(facts(wh)) == 4
+
+
+# Made-up sales of members that no feed knows.
+STRANGE = [("S7", "2025-04-01", None, "P9", "Atlantis", "1", "3.00", "0", "0401"),
+           ("S8", "2025-04-01", "C2", "P1", "Atlantis", "1", "4.00", "0", "0401"),
+           ("S9", "2025-04-01", "C2", "P9", "Nordics", "0", "4.00", "0", "0401")]
+
+
+def members(wh):
+    return {r["order_id"]: (r["product_id"], r["customer_id"], r["region_name"], r["known"]) for r in wh.fact_rows().collect()}
+
+
+def test_unknown_members_get_placeholders(spark, sources):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    options = LoadOptions(country_regions=country_regions(sources.regions))
+    strange = replace(sources, sales=sales(spark, LINES + STRANGE))
+    wh.incremental_load(strange, TS, options=options)
+    assert members(wh) == {
+        "S1": ("P1", "C1", "North America", True), "S2": ("P1", "C2", "North America", True), "S3": ("P2", "C1", "Nordics", True),
+        "S6": ("P2", "C2", "Nordics", False), "S7": ("Unknown", "Unknown", "Other", False), "S8": ("P1", "C2", "Nordics", False)}
+    assert ("S9", "bad_quantity") in rejects(wh) and ("S7", "unknown_product") not in rejects(wh)
+    assert wh.table("dim_product").where("product_key = 0").count() == 1
+    # a later load without placeholders stores known members only, and a placeholder's id stays unknown
+    later = [("S10", "2025-04-02", "C1", "P1", "Nordics", "1", "4.00", "0", "0402"),
+             ("S11", "2025-04-02", "Unknown", "P1", "Nordics", "1", "4.00", "0", "0402")]
+    wh.incremental_load(replace(sources, sales=sales(spark, LINES + STRANGE + later)), TS)
+    assert members(wh)["S10"] == ("P1", "C1", "Nordics", True)
+    assert ("S11", "unknown_customer") in rejects(wh)
+
+
+def test_rejected_sales_replayed_under_placeholders(spark, sources):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.incremental_load(replace(sources, sales=sales(spark, LINES + STRANGE)), TS)
+    aliases = Conformed(sources).aliases
+    options = LoadOptions(country_regions=country_regions(sources.regions))
+    new = restatement.replay_rejects(wh, aliases, options, TS)
+    assert sorted(r["order_id"] for r in new.collect()) == ["S7", "S8"]
+    assert {k for k, v in members(wh).items() if not v[3]} == {"S7", "S8"}
+    assert members(wh)["S1"] == ("P1", "C1", "North America", True)
+    facts(wh)
+    # corrections leave what is known of the others alone
+    restatement.apply_corrections(wh, sales(spark, LINES + STRANGE), aliases, TS, options)
+    assert members(wh)["S7"] == ("Unknown", "Unknown", "Other", False) and members(wh)["S2"][3]
+
+
+def test_buyers_of_any_months_add_up(spark, sources, loaded):
+    def check():
+        rows = loaded.fact_rows().withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
+        for period in (F.col("year_month"), F.left("year_month", F.lit(4)), F.lit("all")):
+            again = rows.groupBy(period.alias("period")).agg(F.count_distinct("customer_id"))
+            summed = distinct_buyers(loaded.table("monthly_buyers"), period)
+            assert sorted(map(tuple, summed.collect())) == sorted(map(tuple, again.collect()))
+
+    assert customer_balance(loaded.keep_monthly_buyers().limit(0)).count() == 0
+    check()
+    restatement.apply_corrections(loaded, sources.sales, Conformed(sources).aliases, TS)  # moves a sale to another month
+    check()
+    later = [("S12", "2025-01-07", "C1", "P1", "Nordics", "1", "4.00", "0", "0801"),
+             ("S13", "2025-08-01", "C2", "P1", "Nordics", "1", "4.00", "0", "0801")]
+    loaded.incremental_load(replace(sources, sales=sales(spark, LINES + later)), TS)
+    check()
+    balance = {r[0]: tuple(r)[1:] for r in customer_balance(loaded.table("monthly_buyers")).collect()}
+    assert list(sorted(balance)) == [f"2025-0{m}" for m in range(1, 9)]
+    assert balance["2025-01"] == (2, 2, 0, 0, 2)
+    assert balance["2025-06"] == (0, 0, 0, 2, 2)  # both bought last in March
+    assert balance["2025-08"] == (1, 0, 1, 0, 2)

@@ -12,7 +12,7 @@ from tests.compare import assert_same
 
 SLOW = {"warehouse_incremental_load", "load_fact_sales", "split_rejected_sales", "monthly_sales_summary",
         "warehouse_full_load", "apply_sale_corrections", "customer_history_load", "replay_rejected_sales",
-        "withdraw_sales_files", "realign_sales_regions"}
+        "withdraw_sales_files", "realign_sales_regions", "load_unknown_members", "active_customer_balance"}
 # On the odd rows, chosen product and customer rows break the dimension rules,
 # so loading those dimensions must fail there instead of returning rows.
 REFUSED_ON_ODD = {"load_dim_product", "load_dim_customer", "warehouse_full_load"}
