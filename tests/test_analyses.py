@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.operators import analytics, profiling
 from orrery.plans import queries
@@ -73,3 +74,21 @@ def test_table_statistics_are_those_of_the_stored_columns(spark, sf_small, facts
     ids = rows["fact_sales", "order_id"]
     assert ids["row_count"] == len(facts) and ids["null_count"] == 0 and abs(ids["distinct_count"] / len(facts) - 1) < 0.1
     assert abs(rows["fact_sales", "customer_key"]["distinct_count"] / facts.customer_id.nunique() - 1) < 0.1
+
+
+def test_sales_cube_shuffles_totals_not_repeated_rows(spark):
+    day = dt.date(2025, 1, 31)
+    facts = spark.createDataFrame(
+        [("a", day, "p1", "c1", "North", 1, 2.0), ("b", day, "p2", "c1", "North", 2, 3.0), ("c", day, "p2", "c2", "South", 4, 5.0)],
+        "order_id string, order_date date, product_id string, customer_id string, region_name string, quantity int, total_amount double",
+    ).withColumn("total_amount", F.col("total_amount").cast("decimal(12,2)"))
+    products = spark.createDataFrame([("p1", "Toys"), ("p2", None)], "product_id string, category string")
+    cube = analytics.sales_cube(facts, products)
+    total = cube.where("year IS NULL AND all_regions AND all_categories").collect()
+    assert [(r["units"], r["lines"], r["customers"]) for r in total] == [(7, 3, 2)]
+    unnamed = cube.where("year IS NULL AND all_regions AND NOT all_categories AND category IS NULL").collect()
+    assert [(r["units"], r["customers"]) for r in unnamed] == [(6, 2)]
+    plan = cube._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    above, repeated, _ = plan.partition("Generate explode")
+    assert repeated and "Expand" not in plan
+    assert above.count("Exchange hashpartitioning") == 1
