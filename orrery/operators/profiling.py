@@ -103,9 +103,17 @@ def arrival_lag_profile(sales: DataFrame) -> DataFrame:
 BUSINESS_COLUMNS = ("sale_id", "order_date", "customer_id", "product_id", "region", "quantity", "unit_price", "discount")
 
 
+def repeated_sales(sales: DataFrame) -> DataFrame:
+    """All lines of the sales that have more than one; only ids are shuffled to find them."""
+    repeated = sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("sale_id")
+    return sales.join(repeated, "sale_id", "left_semi")
+
+
 def sale_version_conflicts(sales: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """Sales sent with two or more distinct contents, and which file's version was stored.
 
+    Sales with a single line can't conflict, so :func:`repeated_sales` will do for ``sales``.
+
     Versions are counted with ``count_distinct`` over a struct of the business
     columns, so nulls compare equal. The stored fact's file is attached with a
     join on the (few) conflicting sale ids.

@@ -92,3 +92,8 @@ def test_sales_cube_shuffles_totals_not_repeated_rows(spark):
     above, repeated, _ = plan.partition("Generate explode")
     assert repeated and "Expand" not in plan
     assert above.count("Exchange hashpartitioning") == 1
+
+
+def test_conflicts_look_at_repeated_sales_only(spark):
+    lines = spark.createDataFrame([("a", 1), ("b", 1), ("b", 1), ("c", 1), ("c", 2)], "sale_id string, quantity int")
+    assert sorted(map(tuple, profiling.repeated_sales(lines).collect())) == [("b", 1), ("b", 1), ("c", 1), ("c", 2)]
