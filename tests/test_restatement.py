@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from orrery.operators import dimensions as dims
 from orrery.operators import history
 from orrery.operators.buyers import customer_balance, distinct_buyers
-from orrery.operators.facts import LoadOptions
+from orrery.operators.facts import LoadOptions, evaluate_lines, first_accepted_of_files, first_accepted_per_order
 from orrery.operators.money import country_regions
 from orrery.operators.reports import monthly_summary
 from orrery.plans import restatement
 from orrery.plans.star import Conformed
 from orrery.plans.warehouse import Warehouse
+from orrery.session import materialize
 from orrery.sources.tables import Sources
 
 TS = dt.datetime(2026, 1, 1)
@@ -159,6 +160,18 @@ def test_a_small_batch_reads_few_parts_of_the_index_and_no_facts(spark, loaded):
     assert all("/sale_index" in f for f in found.inputFiles()) and len(found.inputFiles()) <= 2
 
 
+def test_checked_lines_bring_the_keys_of_their_members(sources, loaded):
+    """So that a load looks up customers and products once, not again for the facts."""
+    lines = evaluate_lines(sources.sales, loaded.stored_lookups(Conformed(sources).aliases), keep=("arrived_at",))
+    lines = materialize(lines, "lines")
+    found = first_accepted_of_files(lines)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, first_accepted_per_order(lines).collect()))
+    keyed = loaded.keyed_facts(found)
+    stored = loaded.table("fact_sales").select(*keyed.columns)
+    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, stored.collect()))
+    assert not any("/dim_customer" in f or "/dim_product" in f for f in keyed.inputFiles())
+
+
 def test_date_layouts_are_an_option_of_any_load(spark, sources):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     wh.incremental_load(sources, TS, options=LoadOptions(date_layouts=("dd/MM/yyyy",)))
