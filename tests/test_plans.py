@@ -33,6 +33,12 @@ def test_fact_dedupe_adds_no_second_shuffle_on_spread_input(spark, sf_small):
     assert plan.count("Exchange hashpartitioning(sale_id") == 1
 
 
+def test_star_join_reads_members_from_tables(spark, sf_small):
+    """A join can spread the sales of one large account over tasks only if no grouping lies between it and the members."""
+    read = queries.star_join_view(spark, sf_small).inputFiles()
+    assert any("/sales_feed" in f for f in read) and not any("/customer_feed" in f or "/product_feed" in f for f in read)
+
+
 @pytest.mark.parametrize("name", ["revenue_by_category", "sales_summary_view", "top_customers"])
 def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
     results = []
