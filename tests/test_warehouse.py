@@ -142,3 +142,14 @@ def test_summary_snapshots_do_not_pile_up(spark, sources):
         wh.refresh_monthly_sales()
     assert _rows(wh.table("monthly_sales")) == before
     assert spark.sql(f"SHOW TABLES IN {wh.db} LIKE 'monthly_sales__v*'").count() == 2
+
+
+def test_full_load_makes_no_copy_of_its_staged_facts(spark, sources, monkeypatch):
+    from orrery.plans import warehouse
+
+    written, real = [], warehouse.materialize
+    monkeypatch.setattr(warehouse, "materialize", lambda df, label="stage": written.append(label) or real(df, label))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    report = wh.full_load(sources, TS)
+    assert wh.table("fact_sales").count() == report.loaded_lines
+    assert not [label for label in written if "facts" in label]
