@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.operators.regions import AliasMap, normalize_region_labels
 
@@ -57,6 +62,16 @@ def test_fast_path_agrees_with_reported_resolution(spark, aliases):
         assert row["r"] == (resolved if kind in ("exact", "partial") else None)
 
 
+def test_many_region_names_leave_the_code_compiled(spark):
+    """The JVM only interprets a method of over 8,000 bytes, which made the checks of sale lines twice as slow."""
+    many = AliasMap.build([f"Region {i}" for i in range(200)])
+    labels = spark.range(1).select(F.concat(F.lit("region "), "id").alias("region"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        many.annotate(labels, "region", "r", loads="l", title_fallback=False).explain("codegen")
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue()))
+
+
 def test_exact_labels_only(spark, sf_small):
     """The load without partial matching stores what the exactly labelled lines alone would give."""
     import dataclasses
