@@ -16,7 +16,7 @@ from orrery.operators.buyers import customer_balance, distinct_buyers
 from orrery.operators.facts import LoadOptions, evaluate_lines, first_accepted_of_files, first_accepted_per_order
 from orrery.operators.money import country_regions
 from orrery.operators.reports import monthly_summary
-from orrery.plans import restatement
+from orrery.plans import restatement, warehouse
 from orrery.plans.star import Conformed
 from orrery.plans.warehouse import Warehouse
 from orrery.session import materialize
@@ -124,6 +124,14 @@ def test_corrections_move_a_sale_and_leave_other_months_alone(spark, sources, lo
     assert facts(again) == after | {"S9": ("2025-03-09", "Nordics", 1.0, "20250401")}
 
 
+def test_a_later_batch_writes_no_facts_of_stored_sales(spark, sources, loaded, monkeypatch):
+    labels = []
+    monkeypatch.setattr(warehouse, "materialize", lambda df, label: labels.append(label) or materialize(df, label))
+    later = sales(spark, LINES[:2] + [("S9", "2025-03-09", "C1", "P1", "Nordics", "1", "1.00", "0", "0401")])
+    loaded.incremental_load(replace(sources, sales=later), TS)
+    assert "candidates" not in labels and facts(loaded) == BEFORE | {"S9": ("2025-03-09", "Nordics", 1.0, "20250401")}
+
+
 @pytest.mark.parametrize("stop", [None, ("write_facts", 1), ("write_snapshot", 2), ("write_snapshot", 3), ("write_snapshot", 4)])
 def test_replay_moves_lines_once_wherever_it_stops(sources, loaded, monkeypatch, stop):
     aliases, options = Conformed(sources).aliases, LoadOptions(date_layouts=("dd/MM/yyyy",))
