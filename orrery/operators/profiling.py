@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.parse import parse_order_date
+from orrery.session import materialize
 
 
 def source_row_counts(sales: DataFrame, customers: DataFrame, products: DataFrame, regions: DataFrame) -> DataFrame:
@@ -104,9 +105,13 @@ BUSINESS_COLUMNS = ("sale_id", "order_date", "customer_id", "product_id", "regio
 
 
 def repeated_sales(sales: DataFrame) -> DataFrame:
-    """All lines of the sales that have more than one; only ids are shuffled to find them."""
+    """All lines of the sales that have more than one; only ids are shuffled to find them.
+
+    The ids are written down first. Their size is then known, so that the lines
+    aren't shuffled either while the ids are few enough for a broadcast.
+    """
     repeated = sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1").select("sale_id")
-    return sales.join(repeated, "sale_id", "left_semi")
+    return sales.join(materialize(repeated, "repeated-ids"), "sale_id", "left_semi")
 
 
 def sale_version_conflicts(sales: DataFrame, stored_facts: DataFrame) -> DataFrame:

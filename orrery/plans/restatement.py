@@ -27,6 +27,7 @@ from orrery.operators.facts import (
     rejected_lines,
     with_fact,
 )
+from orrery.operators.profiling import repeated_sales
 from orrery.operators.regions import AliasMap, JoinedAliases
 from orrery.plans.warehouse import Warehouse
 from orrery.session import materialize
@@ -43,12 +44,14 @@ def apply_corrections(wh: Warehouse, sales: DataFrame, aliases: AliasMap | Joine
                       options: LoadOptions = LoadOptions()) -> DataFrame:
     """Give every stored fact the values of its sale's accepted line from the latest file.
 
-    Returns ``order_id`` and ``revised``, whether the sale's accepted lines ever differed.
+    A sale with a single line has nothing to correct, so only the others are checked again.
+    Returns the stored facts and ``revised``, whether the sale's accepted lines ever differed.
     """
-    lines = evaluate_lines(loaded_lines(wh, sales), wh.stored_lookups(aliases, options), keep=("arrived_at",))
+    lines = evaluate_lines(repeated_sales(loaded_lines(wh, sales)), wh.stored_lookups(aliases, options), keep=("arrived_at",))
     latest = materialize(last_accepted_per_order(lines), "latest")
-    wh.restate(latest.select(*fact_columns(latest)).join(wh.stored_sales(latest), "order_id", "left_semi"), load_ts)
-    return latest.select("order_id", "revised")
+    wanted = latest.select(*fact_columns(latest)).join(wh.stored_sales(latest), "order_id", "left_semi")
+    wh.restate(materialize(wanted, "wanted"), load_ts)
+    return wh.fact_rows().join(latest.select("order_id", "revised"), "order_id", "left").fillna(False, ["revised"])
 
 
 def replay_rejects(wh: Warehouse, aliases: AliasMap | JoinedAliases, options: LoadOptions, load_ts: dt.datetime) -> DataFrame:

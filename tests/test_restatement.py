@@ -124,6 +124,13 @@ def test_corrections_move_a_sale_and_leave_other_months_alone(spark, sources, lo
     assert facts(again) == after | {"S9": ("2025-03-09", "Nordics", 1.0, "20250401")}
 
 
+def test_corrections_check_only_sales_with_several_lines(sources, loaded, monkeypatch):
+    checked = []
+    monkeypatch.setattr(restatement, "evaluate_lines", lambda lines, *args, **kwargs: checked.append(lines) or evaluate_lines(lines, *args, **kwargs))
+    restatement.apply_corrections(loaded, sources.sales, Conformed(sources).aliases, TS)
+    assert {r["sale_id"] for r in checked[0].collect()} == {"S1", "S2", "S3", "S4", "S6"}  # S5 has a single line
+
+
 def test_a_later_batch_writes_no_facts_of_stored_sales(spark, sources, loaded, monkeypatch):
     labels = []
     monkeypatch.setattr(warehouse, "materialize", lambda df, label: labels.append(label) or materialize(df, label))
