@@ -89,14 +89,14 @@ def _finish_replay(wh: Warehouse, load_ts: dt.datetime) -> None:
     wh.write_snapshot("replayed_lines", moved.limit(0))
 
 
-def _due(wh: Warehouse, sales: DataFrame, concerned: DataFrame, aliases: AliasMap | JoinedAliases, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
-    """All lines of the ``concerned`` sales, checked again, and the facts that these sales should have.
+def _due(wh: Warehouse, own: DataFrame, concerned: DataFrame, aliases: AliasMap | JoinedAliases, options: LoadOptions) -> tuple[DataFrame, DataFrame]:
+    """The ``concerned`` sales' ``own`` lines, checked again, and the facts that these sales should have.
 
     A sale without an accepted line has a row without values.
     """
-    own = loaded_lines(wh, sales).join(concerned.select(F.col("order_id").alias("sale_id")), "sale_id", "left_semi")
     lines = materialize(evaluate_lines(own, wh.stored_lookups(aliases, options), keep=("arrived_at",)), "concerned")
-    return lines, concerned.select("order_id").join(first_accepted_per_order(lines), "order_id", "left")
+    wanted = concerned.select("order_id").join(first_accepted_per_order(lines), "order_id", "left")
+    return lines, materialize(wanted, "wanted")
 
 
 def withdraw_files(wh: Warehouse, sales: DataFrame, files: DataFrame, aliases: AliasMap | JoinedAliases,
@@ -113,7 +113,11 @@ def withdraw_files(wh: Warehouse, sales: DataFrame, files: DataFrame, aliases: A
     wh.append("withdrawn_files", materialize(new, "withdrawn"))
     gone = wh.table("withdrawn_files")
     concerned = materialize(wh.table("fact_sales").join(gone, "load_file", "left_semi").select("order_id"), "concerned-sales")
-    _, wanted = _due(wh, sales, concerned, aliases, options)
+    # few of these sales have other lines: with their ids at hand, the feed's lines needn't be shuffled
+    left = loaded_lines(wh, sales)
+    ids = concerned.select(F.col("order_id").alias("sale_id"))
+    again = materialize(left.select("sale_id").join(ids, "sale_id", "left_semi").distinct(), "ids-with-lines")
+    _, wanted = _due(wh, left.join(again, "sale_id", "left_semi"), concerned, aliases, options)
     wh.restate(wanted, load_ts)
     wh.write_snapshot("sales_rejects", wh.table("sales_rejects").join(gone, "load_file", "left_anti"))
     return concerned
@@ -131,7 +135,8 @@ def realign_regions(wh: Warehouse, sales: DataFrame, aliases: AliasMap | JoinedA
     regions = wh.table("dim_region").select("region_key", F.col("region_name").alias("old_region"))
     stored = wh.table("fact_sales").select("order_id", "region_key").join(regions, "region_key").drop("region_key")
     before = materialize(concerned.join(stored, "order_id", "left"), "old-regions")
-    lines, wanted = _due(wh, sales, before, aliases, options)
+    own = loaded_lines(wh, sales).join(before.select(F.col("order_id").alias("sale_id")), "sale_id", "left_semi")
+    lines, wanted = _due(wh, own, before, aliases, options)
     wh.restate(wanted, load_ts)
     refused = rejected_lines(lines.where(corrected), keep=("arrived_at",)).withColumn("rejected_at", F.lit(load_ts).cast("timestamp"))
     others = wh.table("sales_rejects").where(~corrected)

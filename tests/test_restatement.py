@@ -131,6 +131,15 @@ def test_corrections_check_only_sales_with_several_lines(sources, loaded, monkey
     assert {r["sale_id"] for r in checked[0].collect()} == {"S1", "S2", "S3", "S4", "S6"}  # S5 has a single line
 
 
+def test_a_withdrawal_works_its_facts_out_once(spark, sources, loaded, monkeypatch):
+    given, restate = [], loaded.restate
+    monkeypatch.setattr(loaded, "restate", lambda wanted, ts: given.append(wanted) or restate(wanted, ts))
+    files = spark.createDataFrame([("sales_20250110_000.csv",)], "load_file string")
+    restatement.withdraw_files(loaded, sources.sales, files, Conformed(sources).aliases, TS)
+    assert given[0].inputFiles() and all("/wanted-" in f for f in given[0].inputFiles())
+    assert {k: v[3] for k, v in facts(loaded).items()} == {"S1": "20250210", "S2": "20250210", "S3": "20250310", "S6": "20250311"}
+
+
 def test_a_later_batch_writes_no_facts_of_stored_sales(spark, sources, loaded, monkeypatch):
     labels = []
     monkeypatch.setattr(warehouse, "materialize", lambda df, label: labels.append(label) or materialize(df, label))
