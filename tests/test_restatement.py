@@ -148,6 +148,14 @@ def test_a_later_batch_writes_no_facts_of_stored_sales(spark, sources, loaded, m
     assert "candidates" not in labels and facts(loaded) == BEFORE | {"S9": ("2025-03-09", "Nordics", 1.0, "20250401")}
 
 
+def test_a_first_load_writes_no_copy_of_its_facts(spark, sources, monkeypatch):
+    labels = []
+    monkeypatch.setattr(warehouse, "materialize", lambda df, label: labels.append(label) or materialize(df, label))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.incremental_load(sources, TS)
+    assert "keyed-facts" not in labels and facts(wh)
+
+
 @pytest.mark.parametrize("stop", [None, ("write_facts", 1), ("write_snapshot", 2), ("write_snapshot", 3), ("write_snapshot", 4)])
 def test_replay_moves_lines_once_wherever_it_stops(sources, loaded, monkeypatch, stop):
     aliases, options = Conformed(sources).aliases, LoadOptions(date_layouts=("dd/MM/yyyy",))
