@@ -131,11 +131,17 @@ def realign_regions(wh: Warehouse, sales: DataFrame, aliases: AliasMap | JoinedA
     ``old_region`` of their facts, null where they had none.
     """
     corrected = options.correction(F.col("region")).isNotNull()
-    concerned = loaded_lines(wh, sales).where(corrected).select(F.col("sale_id").alias("order_id")).distinct()
+    landed = loaded_lines(wh, sales)
+    labelled = materialize(landed.where(corrected), "corrected-labels")
+    concerned = labelled.select(F.col("sale_id").alias("order_id")).distinct()
     regions = wh.table("dim_region").select("region_key", F.col("region_name").alias("old_region"))
     stored = wh.table("fact_sales").select("order_id", "region_key").join(regions, "region_key").drop("region_key")
     before = materialize(concerned.join(stored, "order_id", "left"), "old-regions")
-    own = loaded_lines(wh, sales).join(before.select(F.col("order_id").alias("sale_id")), "sale_id", "left_semi")
+    # few of these sales have lines with other labels too: with their ids at hand, the feed's lines needn't be shuffled
+    others = landed.where(~corrected)
+    ids = before.select(F.col("order_id").alias("sale_id"))
+    mixed = materialize(others.select("sale_id").join(ids, "sale_id", "left_semi").distinct(), "ids-with-other-labels")
+    own = labelled.unionByName(others.join(mixed, "sale_id", "left_semi"))
     lines, wanted = _due(wh, own, before, aliases, options)
     wh.restate(wanted, load_ts)
     refused = rejected_lines(lines.where(corrected), keep=("arrived_at",)).withColumn("rejected_at", F.lit(load_ts).cast("timestamp"))

@@ -234,6 +234,17 @@ def test_corrected_regions_equal_a_load_with_them(spark, sources, loaded):
     assert rejects(loaded) == rejects(fresh)
 
 
+def test_realigned_regions_look_up_only_lines_with_other_labels(sources, loaded, monkeypatch):
+    written = {}
+    monkeypatch.setattr(restatement, "materialize", lambda df, label: written.setdefault(label, materialize(df, label)))
+    options = LoadOptions(region_corrections=(("scandinavia", "Nordics"),))
+    restatement.realign_regions(loaded, sources.sales, Conformed(sources).aliases, options, TS)
+    labels = {}
+    for line in sources.sales.collect():
+        labels.setdefault(line["sale_id"], set()).add((line["region"] or "").strip().lower() == "scandinavia")
+    assert {r["sale_id"] for r in written["ids-with-other-labels"].collect()} == {s for s, own in labels.items() if len(own) == 2} == {"S6"}
+
+
 def test_versions_follow_the_ends_of_days(spark, sources):
     members = Conformed(sources).dimension_rows(dims.CUSTOMER)
     day = dt.datetime
