@@ -39,6 +39,11 @@ def test_star_join_reads_members_from_tables(spark, sf_small):
     assert any("/sales_feed" in f for f in read) and not any("/customer_feed" in f or "/product_feed" in f for f in read)
 
 
+def test_customer_history_looks_up_no_customer_ids(spark, sf_small):
+    read = queries.customer_history_load(spark, sf_small).inputFiles()
+    assert any("/fact_sales__v" in f for f in read) and not any("/dim_customer__v" in f for f in read)
+
+
 @pytest.mark.parametrize("name", ["revenue_by_category", "sales_summary_view", "top_customers"])
 def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
     results = []
